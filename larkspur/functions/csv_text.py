@@ -26,8 +26,10 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
 # only when no LF follows it.
 RECORD_PATTERN = r'((?:[^"\r\n]++|\r(?!\n)|' + _QUOTED + r")*+)(\r?\n|\z)"
 
-# One field of a record, with the comma that precedes it.
-FIELD_PATTERN = r"(?:^|,)(" + _QUOTED + r"|[^,]*+)"
+# One field of a record, with the comma that precedes it.  Records are scanned with a comma
+# put in front, so every match consumes a comma and none is empty (an empty match would make
+# the scan step over the next character, losing a leading empty field).
+FIELD_PATTERN = r",(" + _QUOTED + r"|[^,]*+)"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,8 +54,11 @@ def split_lines(body: Column | str) -> Column:
 
 
 def split_fields(record: Column | str) -> Column:
-    """``array<string>`` of the raw field tokens of one record, quotes still in place."""
-    return F.regexp_extract_all(_col(record), F.lit(FIELD_PATTERN), 1)
+    """``array<string>`` of the raw field tokens of one record, quotes still in place.
+
+    An empty record is one empty field.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote_field(token: Column) -> Column:

@@ -271,13 +271,20 @@ def approx_quartiles(df: DataFrame, value: Column, group: str, accuracy: int = 1
 # Candidate types for inference, tried in this order; the first type every value casts to wins.
 INFERENCE_ORDER = ("boolean", "bigint", "double", "date", "timestamp")
 
+# Spark casts a bare number such as '07243' to a date (the year 7243), so date and timestamp
+# candidates must also look like ISO dates.
+_SHAPES = {
+    "date": r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$",
+    "timestamp": r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]",
+}
+
 
 def infer_types(df: DataFrame, columns=None) -> DataFrame:
     """Cast text columns to the narrowest type that every non-NULL value reads as.
 
     One aggregate counts, per column and candidate type, the values that do not cast.  A text
     with a leading zero (``'07243'``) keeps its column as text, so codes such as postcodes do not
-    lose digits.  Columns with no values stay text.
+    lose digits, and dates must be written as ISO dates.  Columns with no values stay text.
     """
     columns = list(columns) if columns is not None else [
         f.name for f in df.schema.fields if isinstance(f.dataType, StringType)
@@ -290,6 +297,8 @@ def infer_types(df: DataFrame, columns=None) -> DataFrame:
             bad = c.isNotNull() & c.try_cast(t).isNull()
             if t in ("bigint", "double"):
                 bad = bad | c.rlike(r"^[+-]?0[0-9]")
+            if t in _SHAPES:
+                bad = bad | (c.isNotNull() & ~c.rlike(_SHAPES[t]))
             aggs.append(F.count_if(bad).alias(f"_{t}{i}"))
     stats = df.agg(*aggs).first()
     chosen = {}

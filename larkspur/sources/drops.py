@@ -58,10 +58,12 @@ def parse_bodies(
     header (so columns may come in any order).  Fields of a malformed record (field count not
     equal to the header's) are NULL.  A header-only file yields no row.
     """
-    recs = bodies.select(*keep, split_records(body).alias("_records"))
+    recs = bodies.select(*keep, split_records(body).alias("_records")).withColumn(
+        "_header", parse_fields(F.try_element_at("_records", F.lit(1)))
+    )
     exploded = recs.select(
         *keep,
-        parse_fields(F.try_element_at("_records", F.lit(1))).alias("_header"),
+        "_header",
         F.posexplode(
             F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
         ).alias("_pos", "_record"),
@@ -99,10 +101,12 @@ def parse_lines(bodies: DataFrame, keep=("file_name",), columns=PERSON_FIELDS, b
     Output: ``keep``, ``line_no`` (1-based after the header), ``field_count``, ``header_count``
     and the named columns, matched by the first line's names, NULL where a line is malformed.
     """
-    lines = bodies.select(*keep, split_lines(body).alias("_lines"))
+    lines = bodies.select(*keep, split_lines(body).alias("_lines")).withColumn(
+        "_header", parse_fields(F.try_element_at("_lines", F.lit(1)))
+    )
     exploded = lines.select(
         *keep,
-        parse_fields(F.try_element_at("_lines", F.lit(1))).alias("_header"),
+        "_header",
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias(
             "_pos", "_line"
         ),
