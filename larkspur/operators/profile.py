@@ -21,7 +21,7 @@ from larkspur.operators.ranking import exact_quantiles, ordered_position
 
 # Text that reads as a decimal number: optional sign, digits with an optional fraction, an
 # optional exponent, and white space only around it.
-DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+DECIMAL_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*\z"
 
 
 def _inline(totals: DataFrame, structs: list[Column]) -> DataFrame:
@@ -128,7 +128,8 @@ def decimal_text_value(c: Column) -> Column:
 def describe(df: DataFrame, columns=None) -> DataFrame:
     """``column_name, count, mean, stddev, min, max`` per column, in one aggregate.
 
-    Integral columns give exact means (summed as decimals) and numeric extremes as text.
+    Integral columns are summed exactly as decimals before the one division, and give their
+    numeric extremes as text.
     Text columns give means and sample deviations over the values that read as decimal
     numbers, and extremes in code-point order.  Other numeric columns are summarised as
     numbers.  NULLs are ignored; deviation needs two values.
@@ -145,7 +146,7 @@ def describe(df: DataFrame, columns=None) -> DataFrame:
             mean = F.avg(num)
         elif isinstance(dtype, IntegralType):
             num = c.cast("double")
-            mean = F.avg(c.cast("decimal(38,0)")).cast("double")
+            mean = F.sum(c.cast("decimal(38,0)")).cast("double") / F.count(c)
         else:
             num = c.cast("double")
             mean = F.avg(num)

@@ -140,16 +140,14 @@ def malformed_records(parsed: DataFrame, keep=("file_name",)) -> DataFrame:
 def body_inventory(drops: DataFrame, expected=PERSON_FIELDS) -> DataFrame:
     """Per arrival row: line ends, header shape, record and malformed counts.
 
-    Everything is computed inside the row with array functions; no record is exploded.
+    Everything is computed inside the row with array functions; no record is exploded.  The
+    body is split once into a column of its own and the header count is its own column, so
+    the per-record check inside ``filter`` never re-reads the body.
     """
     body = F.col("body")
-    records = split_records(body)
-    header = parse_fields(F.try_element_at(records, F.lit(1)))
-    data = F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
-    header_count = F.coalesce(F.size(header), F.lit(0))
     expected_arr = F.array(*[F.lit(x) for x in expected])
     first_end = F.regexp_extract(body, r"(\r?)\n", 1)
-    return drops.select(
+    split = drops.select(
         "file_name",
         "arrived_at",
         "drop_month",
@@ -158,14 +156,31 @@ def body_inventory(drops: DataFrame, expected=PERSON_FIELDS) -> DataFrame:
         .otherwise(F.lit("LF"))
         .alias("line_ending"),
         body.endswith(F.lit("\n")).alias("ends_with_line_end"),
-        F.coalesce(header == expected_arr, F.lit(False)).alias("header_in_order"),
+        split_records(body).alias("_records"),
+    )
+    headed = split.withColumns(
+        {
+            "_header": parse_fields(F.try_element_at("_records", F.lit(1))),
+            "_data": F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))),
+        }
+    ).withColumn("_header_count", F.coalesce(F.size("_header"), F.lit(0)))
+    counted = headed.withColumn(
+        "_field_counts", F.transform("_data", lambda r: F.size(split_fields(r)))
+    )
+    return counted.select(
+        "file_name",
+        "arrived_at",
+        "drop_month",
+        "line_ending",
+        "ends_with_line_end",
+        F.coalesce(F.col("_header") == expected_arr, F.lit(False)).alias("header_in_order"),
         F.coalesce(
-            (F.size(header) == len(expected))
-            & (F.size(F.array_intersect(header, expected_arr)) == len(expected)),
+            (F.size("_header") == len(expected))
+            & (F.size(F.array_intersect("_header", expected_arr)) == len(expected)),
             F.lit(False),
         ).alias("header_complete"),
-        F.size(data).cast("bigint").alias("records"),
-        F.size(F.filter(data, lambda r: F.size(split_fields(r)) != header_count))
+        F.size("_data").cast("bigint").alias("records"),
+        F.size(F.filter("_field_counts", lambda n: n != F.col("_header_count")))
         .cast("bigint")
         .alias("malformed"),
     )
