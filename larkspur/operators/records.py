@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.functions.dates import parse_date_form
+from larkspur.functions.dates import parse_date_form, utc_date
 from larkspur.operators.cleansing import swap_codes
 from larkspur.functions.text import has_irregular_whitespace
 from larkspur.sources.dictionary import Dictionary
@@ -162,3 +162,21 @@ def quarantine_reasons(df: DataFrame, dictionary: Dictionary) -> DataFrame:
     bad_state = F.when(~F.col(_KNOWN), F.lit("unknown_state"))
     reasons = F.filter(F.array(bad_date, bad_state), lambda x: x.isNotNull())
     return flagged.withColumn("reasons", reasons).drop(_KNOWN)
+
+
+def late_files(df: DataFrame) -> DataFrame:
+    """Delivered files that landed after their delivery month ended, with the delay in days.
+
+    ``days_late`` counts days from the month's last day to the UTC date the file landed.  A
+    month that landed late must be reloaded, so this is the list of monthly reruns.
+    """
+    per_file = df.groupBy("source_file").agg(
+        F.min("drop_month").alias("drop_month"), F.min("received_at").alias("received_at")
+    )
+    month_end = F.last_day(F.to_date(F.concat(F.col("drop_month"), F.lit("-01")), "yyyy-MM-dd"))
+    delay = F.datediff(utc_date("received_at"), month_end)
+    return (
+        per_file.withColumn("days_late", delay)
+        .where(F.col("days_late") > 0)
+        .select("source_file", "drop_month", "received_at", F.col("days_late").cast("int"))
+    )

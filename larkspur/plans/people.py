@@ -364,3 +364,8 @@ def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, s
 def sample_n(spark: SparkSession, data_dir: str, n: int = 50, seed: int = 42) -> DataFrame:
     """A seeded, repeatable sample of exactly n records."""
     return sampling.sample_n(people(spark, data_dir), n, seed)
+
+
+def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed after their delivery month ended, and how many days late."""
+    return records.late_files(people(spark, data_dir))
