@@ -12,17 +12,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted input forms, in the order they are tried, each with the Spark pattern that
-# parses it and the full-match guard for the text (after trimming spaces).  No text fits two.
+# parses it and the full-match guard for the text (after trimming spaces).  The guards also
+# hold the year to four digits other than 0000, so every parsed date lies in years 1 to 9999.
+# No text fits two guards.
 ACCEPTED_FORMS = (
-    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
-    ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"),
-    ("MMMM d, yyyy", r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"),
+    ("yyyy-M-d", r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"),
+    ("MMMM d, yyyy", r"^[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}\z"),
 )
 FORM_GUARDS = dict(ACCEPTED_FORMS)
 
-# Strict ISO 8601 calendar date text: four-digit year, two-digit month and day.
+# Strict ISO 8601 calendar date text: four-digit year (not 0000), two-digit month and day.
 ISO_DATE_PATTERN = "yyyy-MM-dd"
-ISO_DATE_GUARD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE_GUARD = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,32 +47,29 @@ def parse_date(c: Column | str, pattern: str = "M/d/yyyy", trim: bool = True) ->
     parsed = F.try_to_date(text, pattern)
     guard = FORM_GUARDS.get(pattern, ISO_DATE_GUARD if pattern == ISO_DATE_PATTERN else None)
     if guard is not None:
-        parsed = F.when(text.rlike(guard), parsed)
+        return F.when(text.rlike(guard), parsed)
     return _in_year_range(parsed)
 
 
 def parse_date_form(c: Column | str, forms=ACCEPTED_FORMS) -> Column:
     """``struct<date: date, form: string>``: the date denoted in the first form that fits.
 
-    Both fields are NULL when no form fits.  Parse once into a column of its own and read
+    Both fields are NULL when no form fits.  Each form is parsed once: the form name is read
+    from the guards, which exclude one another.  Parse into a column of its own and read
     ``.date`` and ``.form`` from it, so the parse is not repeated per derived column.
     """
     text = F.trim(_col(c))
-    candidates = []
-    for form, guard in forms:
-        parsed = _in_year_range(F.when(text.rlike(guard), F.try_to_date(text, form)))
-        candidates.append((form, parsed))
-    date = F.coalesce(*[p for _, p in candidates])
-    form = F.coalesce(*[F.when(p.isNotNull(), F.lit(form)) for form, p in candidates])
-    return F.struct(date.alias("date"), form.alias("form"))
+    date = parse_date_multi(c, forms)
+    form = F.lit(None).cast("string")
+    for name, guard in reversed(forms):
+        form = F.when(text.rlike(guard), F.lit(name)).otherwise(form)
+    return F.struct(date.alias("date"), F.when(date.isNotNull(), form).alias("form"))
 
 
 def parse_date_multi(c: Column | str, forms=ACCEPTED_FORMS) -> Column:
     """The date denoted in the first accepted form that fits, else NULL."""
     text = F.trim(_col(c))
-    return F.coalesce(
-        *[_in_year_range(F.when(text.rlike(g), F.try_to_date(text, f))) for f, g in forms]
-    )
+    return F.coalesce(*[F.when(text.rlike(g), F.try_to_date(text, f)) for f, g in forms])
 
 
 def is_iso_date(c: Column | str) -> Column:
@@ -79,7 +78,7 @@ def is_iso_date(c: Column | str) -> Column:
     NULL input gives false, so the result can be compared with a flag directly.
     """
     c = _col(c)
-    parsed = _in_year_range(F.when(c.rlike(ISO_DATE_GUARD), F.try_to_date(c, ISO_DATE_PATTERN)))
+    parsed = F.when(c.rlike(ISO_DATE_GUARD), F.try_to_date(c, ISO_DATE_PATTERN))
     return F.coalesce(parsed.isNotNull(), F.lit(False))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.dates import date_to_iso as iso_date_text
 from larkspur.functions.dates import is_iso_date as iso_date_test
 from larkspur.functions.dates import parse_date as parse_one_pattern
-from larkspur.functions.dates import parse_date_form, parse_date_multi
+from larkspur.functions.dates import parse_date_form
 from larkspur.functions.text import (
     char_length,
     collapse_whitespace as collapse_ws,
@@ -211,7 +211,11 @@ def raw_vs_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_and_enriched(spark: SparkSession, data_dir: str):
-    """Landed rows carrying their raw check columns through the cleansing, for one-scan checks."""
+    """Landed rows carrying their raw check columns through the cleansing, for one-scan checks.
+
+    The raw stage's validity flag is the cleansed ``start_date_description`` (both come from
+    the same parse of the raw text), so the dates are parsed once for both stages.
+    """
     raw = people(spark, data_dir)
     staged = raw.select(
         "bio",
@@ -220,16 +224,13 @@ def _raw_and_enriched(spark: SparkSession, data_dir: str):
         F.col("bio").alias("_raw_bio"),
         F.col("state").alias("_raw_state"),
         F.col("start_date").alias("_raw_start"),
-        F.when(parse_date_multi("start_date").isNotNull(), F.lit("Valid"))
-        .otherwise(F.lit("Invalid"))
-        .alias("_raw_flag"),
     )
     enriched = enrich(staged, dictionary(spark, data_dir))
     raw_checks = [
         chk.whitespace_check("_raw_bio"),
         chk.min_length_check("_raw_state"),
         chk.type_check(raw, "start_date"),
-        chk.iso_dates_check("_raw_start", "_raw_flag"),
+        chk.iso_dates_check("_raw_start", "start_date_description"),
     ]
     return enriched, raw_checks, chk.cleansing_checks(enriched)
 
