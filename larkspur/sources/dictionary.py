@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary, in rows, that is broadcast to every task or inlined as a map literal.
+# Largest dictionary that is broadcast to every task (rows and UTF-8 bytes of its text), and
+# largest one inlined into the plan as a map literal.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 INLINE_ROW_LIMIT = 10_000
 
 
@@ -23,16 +25,17 @@ class DictionaryConflictError(ValueError):
 
 @dataclass(frozen=True)
 class Dictionary:
-    """A validated dictionary: one row per code, with its name, and the number of codes."""
+    """A validated dictionary: one row per code, with its name, its code count and text bytes."""
 
     table: DataFrame
     key: str
     value: str
     size: int
+    text_bytes: int = 0
 
     @property
     def broadcastable(self) -> bool:
-        return self.size <= BROADCAST_ROW_LIMIT
+        return self.size <= BROADCAST_ROW_LIMIT and self.text_bytes <= BROADCAST_BYTE_LIMIT
 
     def lookup_table(self, code_alias: str, name_alias: str) -> DataFrame:
         """The dictionary under private column names, broadcast when its size allows."""
@@ -66,14 +69,18 @@ def load_dictionary(df: DataFrame, key: str = "state_abbr", value: str = "state_
     different names; the job then produces nothing.
     """
     pairs = df.select(key, value).where(F.col(key).isNotNull()).distinct()
-    per_code = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("names"))
+    text = F.octet_length(F.col(key)) + F.coalesce(F.octet_length(F.col(value)), F.lit(0))
+    per_code = pairs.groupBy(key).agg(
+        F.count(F.lit(1)).alias("names"), F.sum(text).alias("bytes")
+    )
     stats = per_code.agg(
         F.count(F.lit(1)).alias("codes"),
         F.count_if(F.col("names") > 1).alias("conflicts"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
     ).first()
     if stats["conflicts"]:
         sample = [r[0] for r in per_code.where(F.col("names") > 1).orderBy(key).limit(5).collect()]
         raise DictionaryConflictError(
             f"{stats['conflicts']} code(s) have more than one name in column {value!r}, e.g. {sample}"
         )
-    return Dictionary(pairs, key, value, int(stats["codes"]))
+    return Dictionary(pairs, key, value, int(stats["codes"]), int(stats["bytes"]))

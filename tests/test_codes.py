@@ -52,3 +52,8 @@ def test_output_column(spark, lookup):
 def test_swap_is_broadcast_join(spark, lookup):
     plan = swap_codes(_people(spark), lookup, "state")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_dictionary_measures_its_size(spark, lookup):
+    assert lookup.size == 2 and lookup.text_bytes == len("OHOhio") + len("TXTexas")
+    assert lookup.broadcastable

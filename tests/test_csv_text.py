@@ -117,3 +117,12 @@ def test_leading_and_trailing_empty_fields(spark):
     df = spark.createDataFrame([(",F,x",), ("a,,",), ('"",',), ("",)], "r string")
     got = [r[0] for r in df.select(parse_fields("r")).collect()]
     assert got == [[None, "F", "x"], ["a", None, None], ["", None], [None]]
+
+
+def test_line_mode_cuts_quoted_line_breaks(spark):
+    from larkspur.sources.drops import parse_lines
+
+    lines = parse_lines(_drops(spark)).where(F.col("file_name") == "quoted.csv").orderBy("line_no").collect()
+    # The quoted bio spans two physical lines, so line mode sees three short lines, not two records.
+    assert [r.field_count for r in lines] == [6, 3, 7]
+    assert lines[2].name == "Cy"

@@ -110,3 +110,14 @@ def test_monthly_load_rerun_replaces_only_its_month(spark, scratch):
     with pytest.raises(EmptyMonthError):
         load_month(rows, codes, "2030-01", lake)
     assert spark.read.parquet(lake).count() == 3
+
+
+def test_read_csv_modes(spark, scratch):
+    path = f"{scratch}/in.csv"
+    with open(path, "w", newline="") as fh:
+        fh.write('id,zip,bio,when\n1,07243,"two\nlines",2004-02-09\n2,90210,plain,2004-02-10\n')
+    multi = read_csv(spark, path)
+    assert multi.count() == 2 and [f.dataType.simpleString() for f in multi.schema.fields] == ["string"] * 4
+    assert read_csv(spark, path, multiline=False).count() == 3
+    inferred = read_csv(spark, path, infer_types=True)
+    assert inferred.schema["id"].dataType.simpleString() == "int"
