@@ -15,7 +15,7 @@ from larkspur.operators.cleansing import enrich
 from larkspur.operators.profile import infer_types
 from larkspur.plans.people import dictionary
 from larkspur.sources import drops as dr
-from larkspur.sources.files import publish, work_area
+from larkspur.sources.files import publish, work_area, write_parquet
 from larkspur.sources.tables import CSV_DROPS, read_table
 
 OUTPUT_COLUMNS = (
@@ -84,25 +84,32 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.resent_files(deliveries(spark, data_dir))
 
 
-def cleanse_bodies(bodies: DataFrame, dictionary_) -> DataFrame:
-    """Parse delivered bodies, set malformed records aside and cleanse the rest."""
-    parsed = dr.parse_bodies(bodies, keep=("file_name", "drop_month"))
+def cleanse_parsed(parsed: DataFrame, dictionary_) -> DataFrame:
+    """Cleanse the well-formed records of parsed bodies (malformed ones are left out)."""
     good = parsed.where("well_formed").select("file_name", "record_no", *dr.PERSON_FIELDS, "drop_month")
     return enrich(good, dictionary_).select(*OUTPUT_COLUMNS)
 
 
+def cleanse_bodies(bodies: DataFrame, dictionary_) -> DataFrame:
+    """Parse delivered bodies, set malformed records aside and cleanse the rest."""
+    return cleanse_parsed(dr.parse_bodies(bodies, keep=("file_name", "drop_month")), dictionary_)
+
+
 def enrich_csv_to_lake(spark: SparkSession, data_dir: str, base_uri: str | None = None, name: str = "enriched") -> DataFrame:
     """The end-to-end job: parse the latest file bodies, cleanse, check, publish.
 
     The four checks run in one aggregate over the cleansed rows; only when all pass are the
-    rows published as ``<name>.snappy.parquet`` and ``<name>.csv``.  Returns the published
+    rows published as ``<name>.snappy.parquet`` and ``<name>.csv``, with the records set aside
+    for a wrong field count in ``<name>_set_aside.snappy.parquet``.  Returns the published
     Parquet rows.
     """
     latest = dr.latest_arrivals(deliveries(spark, data_dir))
-    cleansed = cleanse_bodies(latest, dictionary(spark, data_dir))
+    parsed = dr.parse_bodies(latest, keep=("file_name", "drop_month"))
+    cleansed = cleanse_parsed(parsed, dictionary(spark, data_dir))
     report = run_checks(cleansed, {"enriched": cleansing_checks(cleansed)}).collect()
     if not all(r["passed"] for r in report):
         raise ChecksFailed(report)
-    base = base_uri or work_area(spark, "lake")
+    base = (base_uri or work_area(spark, "lake")).rstrip("/")
     paths = publish(cleansed, base, name)
+    write_parquet(dr.malformed_records(parsed), f"{base}/{name}_set_aside.snappy.parquet")
     return spark.read.parquet(paths["parquet"])

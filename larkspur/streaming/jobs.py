@@ -10,7 +10,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from larkspur.functions.dates import parse_date_form
 from larkspur.operators.checks import cleansing_checks, run_checks
 from larkspur.operators.records import with_known_flag
-from larkspur.plans.deliveries import cleanse_bodies
+from larkspur.plans.deliveries import cleanse_parsed
+from larkspur.sources.drops import malformed_records, parse_bodies
 from larkspur.sources.dictionary import Dictionary
 
 PERSON_ROW_SCHEMA = StructType(
@@ -132,8 +133,9 @@ def incremental_load_stream(
     """Cleanse each delivered file once, at its earliest arrival, as arrivals stream in.
 
     Per micro-batch: the earliest arrival of each file name in the batch, minus names already
-    loaded by earlier batches, is parsed, cleansed and checked.  Records, loaded names and the
-    batch's check report are written under ``<output>/{records,names,checks}/batch_id=<n>``,
+    loaded by earlier batches, is parsed, cleansed and checked.  Records, records set aside for
+    a wrong field count, loaded names and the batch's check report are written under
+    ``<output>/{records,malformed,names,checks}/batch_id=<n>``,
     replacing any earlier attempt at the same batch, so a replay after a failure is harmless.
     """
     arrivals = _landed(spark, landing, ARRIVAL_SCHEMA, files_per_batch)
@@ -153,7 +155,9 @@ def incremental_load_stream(
             .agg(F.any_value(F.struct("drop_month", "body")).alias("_a"))
             .select("file_name", "_a.drop_month", "_a.body")
         )
-        cleanse_bodies(bodies, dictionary).write.mode("overwrite").parquet(
+        parsed = parse_bodies(bodies, keep=("file_name", "drop_month"))
+        malformed_records(parsed).write.mode("overwrite").parquet(f"{output}/malformed/batch_id={batch_id}")
+        cleanse_parsed(parsed, dictionary).write.mode("overwrite").parquet(
             f"{output}/records/batch_id={batch_id}"
         )
         stored = session.read.parquet(f"{output}/records/batch_id={batch_id}")
@@ -170,6 +174,11 @@ def read_incremental_records(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/records").drop("batch_id")
 
 
+def read_incremental_malformed(spark: SparkSession, output: str) -> DataFrame:
+    """Records set aside by :func:`incremental_load_stream` for a wrong field count."""
+    return spark.read.parquet(f"{output}/malformed").drop("batch_id")
+
+
 def read_incremental_checks(spark: SparkSession, output: str) -> DataFrame:
     """The per-batch check reports of :func:`incremental_load_stream`."""
     return spark.read.parquet(f"{output}/checks")

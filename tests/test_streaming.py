@@ -74,5 +74,7 @@ def test_incremental_load_takes_each_file_once(spark, scratch):
     jobs.incremental_load_stream(spark, landing, codes, out, ckpt)
     got = sorted((r.file_name, r.record_no, r.name, r.state, r.bio) for r in jobs.read_incremental_records(spark, out).collect())
     assert got == [("a.csv", 1, "Ann", "Ohio", "bio"), ("b.csv", 1, "Cy", None, "two lines")]
+    bad = [(r.file_name, r.record_no, r.field_count) for r in jobs.read_incremental_malformed(spark, out).collect()]
+    assert bad == [("b.csv", 2, 2)]
     checks = jobs.read_incremental_checks(spark, out)
     assert checks.where(F.col("check_name") == "all").count() >= 1
