@@ -83,3 +83,16 @@ def test_body_parser_matches_python_csv_on_deliveries(spark, sf):
 def test_malformed_plus_parsed_cover_all_records(spark, sf):
     inventory = deliveries.csv_drop_inventory(spark, sf)
     assert inventory.where(F.col("malformed") > F.col("records")).count() == 0
+
+
+@pytest.mark.parametrize("job", ["enrich_people", "check_suite", "monthly_quality_trend"])
+def test_jobs_agree_with_ansi_on_and_off(spark, sf, job):
+    fn = getattr(people, job)
+    results = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append(sorted(map(str, fn(spark, sf).collect())))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[1]
