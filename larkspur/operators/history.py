@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.operators.joins import broadcast_if_small
 from larkspur.operators.ranking import row_numbers
 from larkspur.operators.records import RECORD_KEY, dedupe_records
 
@@ -56,10 +57,11 @@ def merge_history(history: DataFrame, batch: DataFrame, key: str = "person_id",
     """The versioned history after merging a batch of records.
 
     Only keys present in the batch are renumbered; the other keys' versions are kept as they
-    are.  Both sides of the split are joins on the batch's distinct keys.
+    are.  Both sides of the split are joins on the batch's distinct keys, broadcast when their
+    measured number allows, so a person with a very long history never lands in one task.
     """
     columns = [c for c in history.columns if c not in HISTORY_COLUMNS]
-    touched = batch.select(key).distinct()
+    touched = broadcast_if_small(batch.select(key).distinct())
     untouched = history.join(touched, key, "left_anti")
     affected = history.join(touched, key, "left_semi").select(*columns)
     renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order)

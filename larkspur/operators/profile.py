@@ -193,10 +193,10 @@ def describe_numeric(df: DataFrame, series: dict[str, Column], qs=(0.25, 0.5, 0.
     quartiles = exact_quantiles(long, "value", qs, group=["column_name"]).drop("value_count")
     q_cols = [f"p{round(q * 100)}" for q in qs]
     listed = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    # Both summaries hold one row per series, a number fixed by the caller.
     return (
-        F.broadcast(listed)
-        .join(moments, "column_name", "left")
-        .join(quartiles, "column_name", "left")
+        listed.join(F.broadcast(moments), "column_name", "left")
+        .join(F.broadcast(quartiles), "column_name", "left")
         .select(
             "column_name",
             F.coalesce(F.col("count"), F.lit(0)).alias("count"),

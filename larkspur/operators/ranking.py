@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.dictionary import BROADCAST_ROW_LIMIT
 from larkspur.sources.files import ensure_checkpoint_dir
 
@@ -117,10 +118,12 @@ def exact_quantiles(df: DataFrame, value: str, qs, group=(), prefix: str = "p")
     )
     placed = ordered_position(counts, [value], within=group, weight="_n", output="_start")
     totals = counts.groupBy(*group).agg(F.sum("_n").alias("_total"))
+    # One row per group: broadcast it, so a group's many values are never gathered by key.
     if group:
-        joined = placed.join(totals, group)
+        joined = placed.join(broadcast_if_small(totals), group)
     else:
-        joined = placed.withColumn("_k", F.lit(0)).join(totals.withColumn("_k", F.lit(0)), "_k")
+        keyed = totals.withColumn("_k", F.lit(0))
+        joined = placed.withColumn("_k", F.lit(0)).join(F.broadcast(keyed), "_k")
     start, n = F.col("_start"), F.col("_n")
     v = F.col(value).cast("double")
     aggs, covers = [], []

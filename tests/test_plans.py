@@ -35,3 +35,8 @@ def test_filters_reach_the_scan(spark, data_root):
 def test_value_counts_has_no_single_partition_window(spark, data_root):
     plan = _plan(people.value_counts(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in plan.split("Window")[0] if "Window" in plan else True
+
+
+def test_quantiles_never_gather_a_group_by_key(spark, data_root):
+    plan = _plan(people.describe_numeric(spark, f"{data_root}/sf0.001"))
+    assert "SortMergeJoin" not in plan
