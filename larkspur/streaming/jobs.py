@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from larkspur.functions.dates import parse_date_form
 from larkspur.operators.checks import cleansing_checks, run_checks
+from larkspur.operators.joins import broadcast_if_small
 from larkspur.operators.records import with_known_flag
 from larkspur.plans.deliveries import cleanse_parsed
 from larkspur.sources.drops import malformed_records, parse_bodies
@@ -150,7 +151,7 @@ def incremental_load_stream(
         earliest.write.mode("overwrite").parquet(f"{names_path}/batch_id={batch_id}")
         loaded = session.read.parquet(f"{names_path}/batch_id={batch_id}")
         bodies = (
-            batch.join(loaded, ["file_name", "arrived_at"], "left_semi")
+            batch.join(broadcast_if_small(loaded), ["file_name", "arrived_at"], "left_semi")
             .groupBy("file_name")
             .agg(F.any_value(F.struct("drop_month", "body")).alias("_a"))
             .select("file_name", "_a.drop_month", "_a.body")
