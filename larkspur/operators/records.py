@@ -180,3 +180,58 @@ def late_files(df: DataFrame) -> DataFrame:
         .where(F.col("days_late") > 0)
         .select("source_file", "drop_month", "received_at", F.col("days_late").cast("int"))
     )
+
+
+# Postcode shapes, tested in this order on the raw text.  A value that only fits after its
+# surrounding spaces are removed is 'padded'.
+POSTCODE_SHAPES = (
+    ("five_digits", r"^[0-9]{5}\z"),
+    ("zip4_hyphen", r"^[0-9]{5}-[0-9]{4}\z"),
+    ("zip4_plain", r"^[0-9]{9}\z"),
+    ("short_digits", r"^[0-9]{1,4}\z"),
+)
+
+
+def postcode_shape(column: str = "zipcode") -> Column:
+    """The shape class of a postcode text: a digit shape, 'padded', 'empty', 'missing' or 'other'."""
+    c = F.col(column)
+    trimmed = F.trim(c)
+    shape = F.when(c.isNull(), F.lit("missing"))
+    for name, pattern in POSTCODE_SHAPES:
+        shape = shape.when(c.rlike(pattern), F.lit(name))
+    shape = shape.when(trimmed == F.lit(""), F.lit("empty"))
+    padded = None
+    for _, pattern in POSTCODE_SHAPES:
+        padded = trimmed.rlike(pattern) if padded is None else padded | trimmed.rlike(pattern)
+    return shape.when(padded, F.lit("padded")).otherwise(F.lit("other"))
+
+
+def postcode_shapes(df: DataFrame, column: str = "zipcode") -> DataFrame:
+    """Rows per delivery month and postcode shape."""
+    return df.groupBy("drop_month", postcode_shape(column).alias("shape")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+
+
+def person_redeliveries(cleansed: DataFrame, key: str = "person_id", compared=("name", "birthdate", "state")) -> DataFrame:
+    """Persons delivered in more than one record, with how many distinct values each compared
+    field took (NULL counting as a value) and whether any of them changed.
+
+    Repeats of one record count once.  Each count is a distinct aggregate keyed by person,
+    which Spark plans as two partial aggregations, so a person with very many deliveries is
+    reduced inside each task first.
+    """
+    records = dedupe_records(cleansed)
+    aggs = [F.count(F.lit(1)).alias("deliveries")]
+    aggs += [F.count_distinct(F.struct(F.col(c).alias("v"))).alias(f"{c}_values") for c in compared]
+    per_person = records.groupBy(key).agg(*aggs).where(F.col("deliveries") >= 2)
+    changed = None
+    for c in compared:
+        cond = F.col(f"{c}_values") > 1
+        changed = cond if changed is None else changed | cond
+    return per_person.select(
+        key,
+        "deliveries",
+        *[F.col(f"{c}_values").cast("int").alias(f"{c}_values") for c in compared],
+        changed.alias("changed"),
+    )

@@ -370,3 +370,13 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 50, seed: int = 42) ->
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that landed after their delivery month ended, and how many days late."""
     return records.late_files(people(spark, data_dir))
+
+
+def postcode_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per delivery month and postcode shape (five digits, ZIP+4, lost zeros, padded, ...)."""
+    return records.postcode_shapes(people(spark, data_dir))
+
+
+def person_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons delivered more than once, and whether their name, birthdate or state changed."""
+    return records.person_redeliveries(enrich(people(spark, data_dir), dictionary(spark, data_dir)))
