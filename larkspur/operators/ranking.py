@@ -12,8 +12,9 @@ task.  :func:`ordered_position` gets the same numbers with a range-partitioned s
    the carry-over of groups that span partitions is added up;
 4. a broadcast join of those per-partition offsets back onto the rows.
 
-The sorted, numbered rows are checkpointed to the shared folder once, so the summary and the
-final join read the same partitioning and a lost executor does not change the numbering.
+The sorted, numbered rows are written once as a table in the shared folder, which cuts the
+lineage: the summary and the final join read the same numbering, and a lost executor cannot
+change it.
 ``order_by`` must make rows unique within a group.
 """
 
@@ -25,13 +26,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.dictionary import BROADCAST_ROW_LIMIT
-from larkspur.sources.files import ensure_checkpoint_dir
+from larkspur.sources.files import work_area
 
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a table in a fresh folder of the shared folder and read it back."""
+    path = work_area(df.sparkSession, "positions")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ordered_position(
     df: DataFrame,
     order_by,
@@ -46,7 +54,6 @@ def ordered_position(
     starts.  ``within`` names the group columns; positions restart at 0 in every group.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     within = list(within)
     keys = [F.col(c) for c in within] + [_c(c) for c in order_by]
     w = (F.col(weight) if weight else F.lit(1)).cast("bigint")
@@ -56,7 +63,7 @@ def ordered_position(
         .withColumns({"_part": F.spark_partition_id(), "_rid": F.monotonically_increasing_id()})
     )
     run = Window.partitionBy("_part", *within).orderBy("_rid")
-    local = numbered.withColumn("_local", F.sum("_w").over(run) - F.col("_w")).checkpoint(eager=True)
+    local = _materialize(numbered.withColumn("_local", F.sum("_w").over(run) - F.col("_w")))
 
     group = F.struct(*[F.col(c) for c in within]) if within else F.lit(None)
     summary = (

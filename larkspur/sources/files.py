@@ -131,8 +131,3 @@ def work_area(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder, for one run of one job."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder if nothing set it yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/rdd-checkpoints")
