@@ -8,7 +8,6 @@ file's latest arrival and aggregates before moving a body.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larkspur.operators.checks import ChecksFailed, cleansing_checks, run_checks
 from larkspur.operators.cleansing import enrich

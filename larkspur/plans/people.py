@@ -329,9 +329,7 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of cleansed bio length per delivery month."""
-    df = people(spark, data_dir)
-    q = profile.approx_quartiles(df, F.length(normalize_ws("bio")), "drop_month")
-    return q
+    return profile.approx_quartiles(people(spark, data_dir), F.length(normalize_ws("bio")), "drop_month")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from larkspur.operators.checks import (
     iso_dates_check,

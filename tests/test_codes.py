@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from larkspur.operators.cleansing import swap_codes, swap_codes_map
 from larkspur.sources.dictionary import DictionaryConflictError, load_dictionary

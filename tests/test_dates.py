@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from larkspur.functions.dates import date_to_iso, is_iso_date, parse_date, parse_date_form, render_iso
 from larkspur.operators.cleansing import normalize_dates
