@@ -10,6 +10,9 @@ from larkspur.operators.checks import (
 )
 
 
+# All rows below are made up for the tests.
+
+
 def _report(df, checks):
     return {r.check_name: (r.violations, r.passed) for r in run_checks(df, {"s": checks}).collect()}
 

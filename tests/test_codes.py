@@ -3,6 +3,7 @@ import pytest
 from larkspur.operators.cleansing import swap_codes, swap_codes_map
 from larkspur.sources.dictionary import DictionaryConflictError, load_dictionary
 
+# Made-up codes and names for the test.
 CASES = [("OH", "Ohio", "Ohio"), ("DC", None, "DC"), ("oh", None, "oh"), (" OH", None, " OH"), (None, None, None)]
 
 

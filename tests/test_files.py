@@ -75,6 +75,7 @@ def test_publish_writes_both_formats(spark, scratch):
 
 
 def _people(spark):
+    # Made-up person records for the test.
     rows = [
         (1, "a  b", "OH", "5/11/1930", "2024-01"),
         (2, "c", "ZZ", "June 2018", "2024-01"),

@@ -10,6 +10,7 @@ SCHEMA = "person_id bigint, v string, source_file string, line_no bigint, drop_m
 
 
 def _rows():
+    """Made-up monthly deliveries for the test."""
     rng = random.Random(5)
     out = []
     for month in range(1, 4):

@@ -5,6 +5,7 @@ from larkspur.operators.sampling import head, sample_fraction, sample_n
 
 
 def _rows(n=2000):
+    """Made-up file lines for the test."""
     return [(f"in/{i % 7}.csv", i // 7 + 1, i) for i in range(n)] + [("in/0.csv", 1, 0)]
 
 
