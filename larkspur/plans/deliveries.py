@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkspur.operators.checks import ChecksFailed, cleansing_checks, run_checks
 from larkspur.operators.cleansing import enrich
 from larkspur.operators.profile import infer_types
 from larkspur.plans.people import dictionary
+from larkspur.plans.publishing import publish_if_clean
 from larkspur.sources import drops as dr
-from larkspur.sources.files import publish, work_area, write_parquet
+from larkspur.sources.files import work_area, write_parquet
 from larkspur.sources.tables import CSV_DROPS, read_table
 
 OUTPUT_COLUMNS = (
@@ -97,18 +97,15 @@ def cleanse_bodies(bodies: DataFrame, dictionary_) -> DataFrame:
 def enrich_csv_to_lake(spark: SparkSession, data_dir: str, base_uri: str | None = None, name: str = "enriched") -> DataFrame:
     """The end-to-end job: parse the latest file bodies, cleanse, check, publish.
 
-    The four checks run in one aggregate over the cleansed rows; only when all pass are the
-    rows published as ``<name>.snappy.parquet`` and ``<name>.csv``, with the records set aside
+    The bodies are parsed and cleansed once (see ``publish_if_clean``); the four checks run
+    in one aggregate over the cleansed rows, and only when all pass are the rows published as ``<name>.snappy.parquet`` and ``<name>.csv``, with the records set aside
     for a wrong field count in ``<name>_set_aside.snappy.parquet``.  Returns the published
     Parquet rows.
     """
     latest = dr.latest_arrivals(deliveries(spark, data_dir))
     parsed = dr.parse_bodies(latest, keep=("file_name", "drop_month"))
     cleansed = cleanse_parsed(parsed, dictionary(spark, data_dir))
-    report = run_checks(cleansed, {"enriched": cleansing_checks(cleansed)}).collect()
-    if not all(r["passed"] for r in report):
-        raise ChecksFailed(report)
     base = (base_uri or work_area(spark, "lake")).rstrip("/")
-    paths = publish(cleansed, base, name)
+    result = publish_if_clean(cleansed, base, name, on_failure="raise")
     write_parquet(dr.malformed_records(parsed), f"{base}/{name}_set_aside.snappy.parquet")
-    return spark.read.parquet(paths["parquet"])
+    return spark.read.parquet(result.paths["parquet"])
