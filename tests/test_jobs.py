@@ -96,3 +96,31 @@ def test_jobs_agree_with_ansi_on_and_off(spark, sf, job):
         finally:
             spark.conf.unset("spark.sql.ansi.enabled")
     assert results[0] == results[1]
+
+
+def test_file_reader_agrees_with_body_parser(spark, sf, tmp_path):
+    """Delivered bodies written out as files and read with the CSV file reader give the same
+    records as parsing the bodies in their rows (for files in header order, none malformed)."""
+    from larkspur.sources.drops import PERSON_FIELDS
+    from larkspur.sources.files import read_csv
+
+    inventory = {r.file_name: r for r in deliveries.csv_drop_inventory(spark, sf).collect()}
+    latest = {}
+    for r in deliveries.deliveries(spark, sf).collect():
+        if r.file_name not in latest or r.arrived_at > latest[r.file_name].arrived_at:
+            latest[r.file_name] = r
+    chosen = [
+        n for n, r in latest.items()
+        if inventory[n].arrived_at == r.arrived_at and inventory[n].header_in_order
+        and inventory[n].malformed == 0 and inventory[n].records > 0
+    ]
+    assert chosen
+    for i, name in enumerate(chosen):
+        with open(tmp_path / f"f{i}.csv", "w", newline="") as fh:
+            fh.write(latest[name].body)
+    from_files = read_csv(spark, str(tmp_path), schema=", ".join(f"{c} string" for c in PERSON_FIELDS))
+    parsed = deliveries.csv_scan_multiline(spark, sf).where(F.col("file_name").isin(chosen))
+    from collections import Counter
+
+    norm = lambda rows: Counter(tuple(None if v is None else v.replace("\r\n", "\n") for v in r) for r in rows)
+    assert norm(from_files.collect()) == norm(parsed.select(*PERSON_FIELDS).collect())
