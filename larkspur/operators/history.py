@@ -31,7 +31,9 @@ def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "person_id",
     return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
-def version_records(records: DataFrame, key: str = "person_id", order=LATEST_ORDER) -> DataFrame:
+def version_records(
+    records: DataFrame, key: str = "person_id", order=LATEST_ORDER, work_dir: str | None = None
+) -> DataFrame:
     """Number each key's records: ``version`` (1-based in ``order``), ``valid_to`` and ``is_current``.
 
     Repeats of one record collapse first.  Versions come from :func:`row_numbers`, which sorts
@@ -39,7 +41,7 @@ def version_records(records: DataFrame, key: str = "person_id", order=LATEST_ORD
     ``received_at``, found by joining on ``(key, version)``, a key no hot person can skew.
     """
     deduped = dedupe_records(records, RECORD_KEY)
-    numbered = row_numbers(deduped, list(order), within=[key], output="version").withColumn(
+    numbered = row_numbers(deduped, list(order), within=[key], output="version", work_dir=work_dir).withColumn(
         "version", F.col("version").cast("int")
     )
     following = numbered.select(
@@ -53,7 +55,9 @@ def version_records(records: DataFrame, key: str = "person_id", order=LATEST_ORD
     return joined.select(*records.columns, "version", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
-def merge_history(history: DataFrame, batch: DataFrame, key: str = "person_id", order=LATEST_ORDER) -> DataFrame:
+def merge_history(
+    history: DataFrame, batch: DataFrame, key: str = "person_id", order=LATEST_ORDER, work_dir: str | None = None
+) -> DataFrame:
     """The versioned history after merging a batch of records.
 
     Only keys present in the batch are renumbered; the other keys' versions are kept as they
@@ -64,5 +68,5 @@ def merge_history(history: DataFrame, batch: DataFrame, key: str = "person_id",
     touched = broadcast_if_small(batch.select(key).distinct())
     untouched = history.join(touched, key, "left_anti")
     affected = history.join(touched, key, "left_semi").select(*columns)
-    renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order)
+    renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order, work_dir)
     return untouched.unionByName(renumbered.select(*history.columns))

@@ -33,10 +33,14 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a table in a fresh folder of the shared folder and read it back."""
-    path = work_area(df.sparkSession, "positions")
-    df.write.parquet(path)
+def _materialize(df: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Write ``df`` once as a table and read it back: into ``work_dir`` (replacing it) when
+    given, else into a fresh folder of the shared folder."""
+    if work_dir is None:
+        path, mode = work_area(df.sparkSession, "positions"), "errorifexists"
+    else:
+        path, mode = work_dir, "overwrite"
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -46,12 +50,15 @@ def ordered_position(
     within=(),
     weight: str | None = None,
     output: str = "position",
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Add ``output``: the total weight of the rows before this one in its group's order.
 
     With no weight every row weighs 1, so the result is the 0-based row number.  With a weight
     column (for example a count of repeats) it is the 0-based index at which the row's run
     starts.  ``within`` names the group columns; positions restart at 0 in every group.
+    ``work_dir`` names a folder of the caller's own to hold the numbered rows, replaced on
+    every call; by default each call takes a fresh folder under the shared folder.
     """
     spark = df.sparkSession
     within = list(within)
@@ -63,7 +70,7 @@ def ordered_position(
         .withColumns({"_part": F.spark_partition_id(), "_rid": F.monotonically_increasing_id()})
     )
     run = Window.partitionBy("_part", *within).orderBy("_rid")
-    local = _materialize(numbered.withColumn("_local", F.sum("_w").over(run) - F.col("_w")))
+    local = _materialize(numbered.withColumn("_local", F.sum("_w").over(run) - F.col("_w")), work_dir)
 
     group = F.struct(*[F.col(c) for c in within]) if within else F.lit(None)
     summary = (
@@ -103,9 +110,9 @@ def ordered_position(
     return result.select(*df.columns, output)
 
 
-def row_numbers(df: DataFrame, order_by, within=(), output: str = "row_number") -> DataFrame:
+def row_numbers(df: DataFrame, order_by, within=(), output: str = "row_number", work_dir: str | None = None) -> DataFrame:
     """Add a 1-based row number in ``order_by`` order within each group of ``within``."""
-    pos = ordered_position(df, order_by, within, None, "_pos0")
+    pos = ordered_position(df, order_by, within, None, "_pos0", work_dir)
     return pos.withColumn(output, F.col("_pos0") + 1).drop("_pos0")
 
 

@@ -64,7 +64,12 @@ def monthly_load(spark: SparkSession, data_dir: str, lake_path: str | None = Non
 
 
 def _store(df: DataFrame, base: str, step: int) -> DataFrame:
-    path = write_parquet(df, f"{base}/v{step:05d}")
+    """Write one step's table into one of two alternating slots and read it back.
+
+    Step n reads step n-1's slot and replaces the slot of step n-2, which nothing reads any
+    more, so storage stays at two versions whatever the number of months.
+    """
+    path = write_parquet(df, f"{base}/slot{step % 2}", mode="overwrite")
     return df.sparkSession.read.parquet(path)
 
 
@@ -85,8 +90,9 @@ def person_history(spark: SparkSession, data_dir: str, base_path: str | None = N
     rows = people(spark, data_dir)
     codes = dictionary(spark, data_dir)
     base = base_path or work_area(spark, "person-history")
-    history = version_records(enrich(rows.limit(0), codes))
+    history = version_records(enrich(rows.limit(0), codes), work_dir=f"{base}/positions0")
     for step, month in enumerate(delivery_months(rows), start=1):
         batch = enrich(rows.where(F.col("drop_month") == month), codes)
-        history = _store(merge_history(history, batch), base, step)
+        merged = merge_history(history, batch, work_dir=f"{base}/positions{step % 2}")
+        history = _store(merged, base, step)
     return history
