@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,11 +157,14 @@ def incremental_load_stream(
             .agg(F.any_value(F.struct("drop_month", "body")).alias("_a"))
             .select("file_name", "_a.drop_month", "_a.body")
         )
-        parsed = parse_bodies(bodies, keep=("file_name", "drop_month"))
-        malformed_records(parsed).write.mode("overwrite").parquet(f"{output}/malformed/batch_id={batch_id}")
-        cleanse_parsed(parsed, dictionary).write.mode("overwrite").parquet(
-            f"{output}/records/batch_id={batch_id}"
-        )
+        parsed = parse_bodies(bodies, keep=("file_name", "drop_month")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            malformed_records(parsed).write.mode("overwrite").parquet(f"{output}/malformed/batch_id={batch_id}")
+            cleanse_parsed(parsed, dictionary).write.mode("overwrite").parquet(
+                f"{output}/records/batch_id={batch_id}"
+            )
+        finally:
+            parsed.unpersist()
         stored = session.read.parquet(f"{output}/records/batch_id={batch_id}")
         run_checks(stored, {"enriched": cleansing_checks(stored)}).write.mode("overwrite").parquet(
             f"{output}/checks/batch_id={batch_id}"
