@@ -12,31 +12,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.csv_text import parse_fields, split_fields, split_lines, split_records
+from larkspur.operators.joins import broadcast_if_small
 
 # The source fields of a delivered person file, in their documented header order.
 PERSON_FIELDS = ("name", "gender", "birthdate", "state", "zipcode", "bio", "start_date")
 
 
-def latest_arrivals(drops: DataFrame, carry=("drop_month",)) -> DataFrame:
-    """One row per ``file_name``: its latest arrival, with ``arrived_at``, ``carry`` and ``body``.
+def _pick_arrivals(drops: DataFrame, pick, carry) -> DataFrame:
+    """One row per ``file_name``: the arrival chosen by ``pick`` over its ``arrived_at`` values.
 
-    A single hash aggregate; partial aggregation keeps only one candidate per file and task
-    before the shuffle, so identical repeats and older copies never travel.
+    The choice is made on the narrow key columns only (a hash aggregate), and the bodies are
+    then kept by a join to the chosen keys, broadcast when their measured number allows, so
+    bodies are neither sorted nor shuffled.  Only files whose chosen arrival came as
+    identical copies go through a deduplication.
     """
-    fields = ["arrived_at", *carry, "body"]
-    latest = drops.groupBy("file_name").agg(
-        F.max_by(F.struct(*fields), F.col("arrived_at")).alias("latest")
+    per_arrival = drops.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("_copies"))
+    chosen = per_arrival.groupBy("file_name").agg(pick("arrived_at").alias("_chosen_at"))
+    keys = per_arrival.join(
+        chosen,
+        (per_arrival["file_name"] == chosen["file_name"]) & (F.col("arrived_at") == F.col("_chosen_at")),
+        "left_semi",
     )
-    return latest.select("file_name", *[F.col(f"latest.{f}").alias(f) for f in fields])
+    picked = drops.join(broadcast_if_small(keys), ["file_name", "arrived_at"])
+    fields = ["file_name", "arrived_at", *carry, "body"]
+    single = picked.where(F.col("_copies") == 1).select(*fields)
+    repeated = picked.where(F.col("_copies") > 1).select(*fields).dropDuplicates(["file_name", "arrived_at"])
+    return single.unionByName(repeated)
+
+
+def latest_arrivals(drops: DataFrame, carry=("drop_month",)) -> DataFrame:
+    """One row per ``file_name``: its latest arrival, with ``arrived_at``, ``carry`` and ``body``."""
+    return _pick_arrivals(drops, F.max, carry)
 
 
 def earliest_arrivals(drops: DataFrame, carry=("drop_month",)) -> DataFrame:
     """One row per ``file_name``: its earliest arrival (later re-sends are ignored)."""
-    fields = ["arrived_at", *carry, "body"]
-    first = drops.groupBy("file_name").agg(
-        F.min_by(F.struct(*fields), F.col("arrived_at")).alias("first")
-    )
-    return first.select("file_name", *[F.col(f"first.{f}").alias(f) for f in fields])
+    return _pick_arrivals(drops, F.min, carry)
 
 
 def _field_by_name(header: Column, fields: Column, name: str) -> Column:
