@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.csv_text import parse_fields, split_fields, split_lines, split_records
-from larkspur.operators.joins import broadcast_if_small
+from larkspur.operators.joins import BROADCAST_KEY_LIMIT
 
 # The source fields of a delivered person file, in their documented header order.
 PERSON_FIELDS = ("name", "gender", "birthdate", "state", "zipcode", "bio", "start_date")
@@ -23,8 +23,9 @@ def _pick_arrivals(drops: DataFrame, pick, carry) -> DataFrame:
 
     The choice is made on the narrow key columns only (a hash aggregate), and the bodies are
     then kept by a join to the chosen keys, broadcast when their measured number allows, so
-    bodies are neither sorted nor shuffled.  Only files whose chosen arrival came as
-    identical copies go through a deduplication.
+    bodies are neither sorted nor shuffled.  One small aggregate measures the chosen keys;
+    only when some chosen arrival came as identical copies do those files go through a
+    deduplication, in a second branch.
     """
     per_arrival = drops.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("_copies"))
     chosen = per_arrival.groupBy("file_name").agg(pick("arrived_at").alias("_chosen_at"))
@@ -33,8 +34,14 @@ def _pick_arrivals(drops: DataFrame, pick, carry) -> DataFrame:
         (per_arrival["file_name"] == chosen["file_name"]) & (F.col("arrived_at") == F.col("_chosen_at")),
         "left_semi",
     )
-    picked = drops.join(broadcast_if_small(keys), ["file_name", "arrived_at"])
+    stats = keys.agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("_copies") > 1).alias("repeated")
+    ).first()
+    side = F.broadcast(keys) if stats["files"] <= BROADCAST_KEY_LIMIT else keys
+    picked = drops.join(side, ["file_name", "arrived_at"])
     fields = ["file_name", "arrived_at", *carry, "body"]
+    if not stats["repeated"]:
+        return picked.select(*fields)
     single = picked.where(F.col("_copies") == 1).select(*fields)
     repeated = picked.where(F.col("_copies") > 1).select(*fields).dropDuplicates(["file_name", "arrived_at"])
     return single.unionByName(repeated)
