@@ -8,10 +8,11 @@ file's latest arrival and aggregates before moving a body.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.operators.cleansing import enrich
 from larkspur.operators.profile import infer_types
-from larkspur.plans.people import dictionary
+from larkspur.plans.people import dictionary, people
 from larkspur.plans.publishing import publish_if_clean
 from larkspur.sources import drops as dr
 from larkspur.sources.files import work_area, write_parquet
@@ -109,3 +110,27 @@ def enrich_csv_to_lake(spark: SparkSession, data_dir: str, base_uri: str | None
     result = publish_if_clean(cleansed, base, name, on_failure="raise")
     write_parquet(dr.malformed_records(parsed), f"{base}/{name}_set_aside.snappy.parquet")
     return spark.read.parquet(result.paths["parquet"])
+
+
+def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery month: landed person rows and records against the records parsed from
+    that month's delivered files (latest arrivals), with the records set aside.
+
+    Both sides are reduced to one row per month before a full outer join, so a month missing
+    on either side still shows, with zeros.
+    """
+    landed = people(spark, data_dir).groupBy("drop_month").agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_distinct("source_file", "line_no").alias("landed_records"),
+    )
+    parsed = _latest_records(spark, data_dir)
+    delivered = parsed.groupBy("drop_month").agg(
+        F.count_if("well_formed").alias("delivered_records"),
+        F.count_if(~F.col("well_formed")).alias("set_aside"),
+    )
+    joined = landed.join(delivered, "drop_month", "full")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    out = joined.select(
+        "drop_month", zero("landed_rows"), zero("landed_records"), zero("delivered_records"), zero("set_aside")
+    )
+    return out.withColumn("record_gap", F.col("delivered_records") - F.col("landed_records"))

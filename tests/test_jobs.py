@@ -124,3 +124,12 @@ def test_file_reader_agrees_with_body_parser(spark, sf, tmp_path):
 
     norm = lambda rows: Counter(tuple(None if v is None else v.replace("\r\n", "\n") for v in r) for r in rows)
     assert norm(from_files.collect()) == norm(parsed.select(*PERSON_FIELDS).collect())
+
+
+def test_month_reconciliation_adds_up(spark, sf):
+    rec = {r.drop_month: r for r in deliveries.month_reconciliation(spark, sf).collect()}
+    raw = people.people(spark, sf)
+    assert sum(r.landed_rows for r in rec.values()) == raw.count()
+    assert sum(r.delivered_records for r in rec.values()) == deliveries.csv_scan_multiline(spark, sf).count()
+    assert sum(r.set_aside for r in rec.values()) == deliveries.csv_malformed_records(spark, sf).count()
+    assert all(r.record_gap == r.delivered_records - r.landed_records for r in rec.values())
