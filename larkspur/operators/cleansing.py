@@ -13,6 +13,11 @@ from larkspur.functions.dates import ACCEPTED_FORMS, parse_date_form, render_iso
 from larkspur.functions.text import insert_separator, normalize_text
 from larkspur.sources.dictionary import Dictionary
 
+def _q(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 _CODE = "_lookup_code"
 _NAME = "_lookup_name"
 _PARSED = "_parsed_date"
@@ -20,7 +25,7 @@ _PARSED = "_parsed_date"
 
 def normalize_column(df: DataFrame, column: str = "bio", escapes: bool = False, unicode: bool = False) -> DataFrame:
     """Replace a text column, in place, by its normalized form (see ``normalize_text``)."""
-    return df.withColumn(column, normalize_text(column, escapes=escapes, unicode=unicode))
+    return df.withColumn(column, normalize_text(_q(column), escapes=escapes, unicode=unicode))
 
 
 def swap_codes(
@@ -41,8 +46,8 @@ def swap_codes(
     if on_missing not in ("null", "keep"):
         raise ValueError("on_missing must be 'null' or 'keep'")
     lookup = dictionary.lookup_table(_CODE, _NAME)
-    joined = df.join(lookup, F.col(column) == F.col(_CODE), "left")
-    name = F.col(_NAME) if on_missing == "null" else F.coalesce(F.col(_NAME), F.col(column))
+    joined = df.join(lookup, _q(column) == F.col(_CODE), "left")
+    name = F.col(_NAME) if on_missing == "null" else F.coalesce(F.col(_NAME), _q(column))
     return _place(joined, df.columns, column, name, output)
 
 
@@ -58,9 +63,9 @@ def swap_codes_map(
     For small dictionaries (see ``Dictionary.as_map``).  Same semantics as :func:`swap_codes`.
     """
     mapping = dictionary.as_map()
-    name = F.try_element_at(mapping, F.col(column))
+    name = F.try_element_at(mapping, _q(column))
     if on_missing == "keep":
-        name = F.coalesce(name, F.col(column))
+        name = F.coalesce(name, _q(column))
     elif on_missing != "null":
         raise ValueError("on_missing must be 'null' or 'keep'")
     return _place(df, df.columns, column, name, output)
@@ -68,8 +73,8 @@ def swap_codes_map(
 
 def _place(df: DataFrame, columns, column: str, value: Column, output: str | None) -> DataFrame:
     if output is None:
-        return df.select(*[value.alias(c) if c == column else F.col(c) for c in columns])
-    return df.select(*[F.col(c) for c in columns if c != output], value.alias(output))
+        return df.select(*[value.alias(c) if c == column else _q(c) for c in columns])
+    return df.select(*[_q(c) for c in columns if c != output], value.alias(output))
 
 
 def normalize_dates(
@@ -92,9 +97,9 @@ def normalize_dates(
     if invalid not in ("flag", "divert"):
         raise ValueError("invalid must be 'flag' or 'divert'")
     description = description or f"{column}_description"
-    staged = df.withColumn(_PARSED, parse_date_form(column, forms))
+    staged = df.withColumn(_PARSED, parse_date_form(_q(column), forms))
     date = F.col(f"{_PARSED}.date")
-    raw = F.col(column)
+    raw = _q(column)
     if invalid == "flag":
         new_value = F.coalesce(render_iso(date), raw)
         new_description = F.when(date.isNotNull(), F.lit("Valid")).otherwise(F.lit("Invalid"))
@@ -109,7 +114,7 @@ def normalize_dates(
         if c == column:
             out += added
         elif c not in (description, parsed):
-            out.append(F.col(c))
+            out.append(_q(c))
     return staged.select(*out)
 
 
@@ -138,4 +143,4 @@ def enrich(
 
 def reformat_postcode(df: DataFrame, column: str = "zipcode", output: str = "zipcode_pl", at: int = 2, sep: str = "-") -> DataFrame:
     """Add ``output``: the postcode text with ``sep`` after its first ``at`` characters."""
-    return df.withColumn(output, insert_separator(F.col(column).cast("string"), at, sep))
+    return df.withColumn(output, insert_separator(_q(column).cast("string"), at, sep))

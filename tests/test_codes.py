@@ -57,3 +57,14 @@ def test_swap_is_broadcast_join(spark, lookup):
 def test_dictionary_measures_its_size(spark, lookup):
     assert lookup.size == 2 and lookup.text_bytes == len("OHOhio") + len("TXTexas")
     assert lookup.broadcastable
+
+
+def test_enrich_keeps_awkward_column_names(spark, lookup):
+    from larkspur.operators.cleansing import enrich
+
+    rows = [("a  b", "OH", "5/11/1930", "x", "y")]
+    df = spark.createDataFrame(rows, "bio string, state string, start_date string, `first.name` string, `zip code` string")
+    out = enrich(df, lookup)
+    assert out.columns == ["bio", "state", "start_date", "start_date_description", "sd", "first.name", "zip code"]
+    row = out.collect()[0]
+    assert (row["bio"], row["state"], row["start_date"], row["first.name"]) == ("a b", "Ohio", "1930-05-11", "x")
