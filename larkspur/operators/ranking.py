@@ -136,8 +136,7 @@ def exact_quantiles(df: DataFrame, value: str, qs, group=(), prefix: str = "p")
     if group:
         joined = placed.join(broadcast_if_small(totals), group)
     else:
-        keyed = totals.withColumn("_k", F.lit(0))
-        joined = placed.withColumn("_k", F.lit(0)).join(F.broadcast(keyed), "_k")
+        joined = placed.withColumn("_total", totals.select("_total").scalar())
     start, n = F.col("_start"), F.col("_n")
     v = F.col(value).cast("double")
     aggs, covers = [], []
