@@ -6,7 +6,7 @@ twice, gives the same table, so a retried or replayed month is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.operators.joins import broadcast_if_small
@@ -15,32 +15,58 @@ from larkspur.operators.records import RECORD_KEY, dedupe_records
 
 LATEST_ORDER = ("received_at", "source_file", "line_no")
 HISTORY_COLUMNS = ("version", "valid_to", "is_current")
+# Most records one key may have for its versions to be numbered by a window in one task.
+WINDOW_GROUP_LIMIT = 1_000_000
 
 
 def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "person_id", order=LATEST_ORDER) -> DataFrame:
     """The keyed table after merging a batch: per key, the row greatest in ``order``.
 
-    One hash aggregate with ``max_by``; partial aggregation keeps one candidate per key and
-    task, so a key with very many deliveries does not overload a task.
+    Only keys present in the batch can change.  Their distinct list is joined against the
+    table, broadcast when its measured size allows, so the rows of keys the batch leaves alone
+    pass through without a shuffle; the month's work grows with the batch, not the table.
+    The touched keys' rows are merged with one hash aggregate using ``max_by``; partial
+    aggregation keeps one candidate per key and task, so a key with very many deliveries does
+    not overload a task.
     """
     columns = current.columns
-    both = current.unionByName(batch.select(*columns))
-    latest = both.groupBy(key).agg(
+    touched = broadcast_if_small(batch.select(key).distinct())
+    untouched = current.join(touched, key, "left_anti")
+    affected = current.join(touched, key, "left_semi").unionByName(batch.select(*columns))
+    latest = affected.groupBy(key).agg(
         F.max_by(F.struct(*columns), F.struct(*order)).alias("_latest")
     )
-    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
+    merged = latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
+    return untouched.unionByName(merged)
 
 
 def version_records(
-    records: DataFrame, key: str = "person_id", order=LATEST_ORDER, work_dir: str | None = None
+    records: DataFrame,
+    key: str = "person_id",
+    order=LATEST_ORDER,
+    work_dir: str | None = None,
+    window_limit: int = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
     """Number each key's records: ``version`` (1-based in ``order``), ``valid_to`` and ``is_current``.
 
-    Repeats of one record collapse first.  Versions come from :func:`row_numbers`, which sorts
-    by range rather than grouping a key into one task; ``valid_to`` is the next version's
-    ``received_at``, found by joining on ``(key, version)``, a key no hot person can skew.
+    Repeats of one record collapse first.  The largest key's record count is measured with
+    one aggregate (partial counts, so no key is gathered).  When it is at most
+    ``window_limit`` a window partitioned by the key numbers the records in one shuffle, each
+    task holding whole keys of bounded size.  Above it a single key could overload its task,
+    so versions come from :func:`row_numbers`, which sorts by range instead of grouping a key
+    into one task, and ``valid_to`` -- the next version's ``received_at`` -- is found by
+    joining on ``(key, version)``, a key no hot person can skew.
     """
     deduped = dedupe_records(records, RECORD_KEY)
+    largest = deduped.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_limit:
+        w = Window.partitionBy(key).orderBy(*order)
+        return deduped.select(
+            *records.columns,
+            F.row_number().over(w).cast("int").alias("version"),
+            F.lead("received_at").over(w).alias("valid_to"),
+            F.lead(F.lit(True)).over(w).isNull().alias("is_current"),
+        )
     numbered = row_numbers(deduped, list(order), within=[key], output="version", work_dir=work_dir).withColumn(
         "version", F.col("version").cast("int")
     )
@@ -52,11 +78,16 @@ def version_records(
     joined = numbered.join(
         following, (F.col(key) == F.col("_nk")) & (F.col("version") == F.col("_nv")), "left"
     )
-    return joined.select(*records.columns, "version", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    return joined.select(*records.columns, "version", "valid_to", F.col("_nk").isNull().alias("is_current"))
 
 
 def merge_history(
-    history: DataFrame, batch: DataFrame, key: str = "person_id", order=LATEST_ORDER, work_dir: str | None = None
+    history: DataFrame,
+    batch: DataFrame,
+    key: str = "person_id",
+    order=LATEST_ORDER,
+    work_dir: str | None = None,
+    window_limit: int = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
     """The versioned history after merging a batch of records.
 
@@ -68,5 +99,5 @@ def merge_history(
     touched = broadcast_if_small(batch.select(key).distinct())
     untouched = history.join(touched, key, "left_anti")
     affected = history.join(touched, key, "left_semi").select(*columns)
-    renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order, work_dir)
+    renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order, work_dir, window_limit)
     return untouched.unionByName(renumbered.select(*history.columns))

@@ -2,6 +2,7 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators.history import merge_history, upsert_latest, version_records
@@ -51,10 +52,16 @@ def test_upsert_order_insensitive_and_idempotent(spark):
     assert results[0] == sorted(latest.values())
 
 
-def test_history_versions_brute_force(spark):
+# A limit of 0 sends every key through the range-sorted numbering used for oversized keys.
+WINDOW_LIMITS = pytest.mark.parametrize("window_limit", [1_000_000, 0], ids=["window", "range"])
+
+
+@WINDOW_LIMITS
+def test_history_versions_brute_force(spark, window_limit):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.source_file, r.line_no): (r.version, r.valid_to, r.is_current) for r in version_records(df).collect()}
+    versioned = version_records(df, window_limit=window_limit)
+    got = {(r.source_file, r.line_no): (r.version, r.valid_to, r.is_current) for r in versioned.collect()}
     unique = sorted(set(rows), key=lambda r: (r[0], r[5], r[2], r[3]))
     expected = {}
     for pid, group in itertools.groupby(unique, key=lambda r: r[0]):
@@ -65,14 +72,15 @@ def test_history_versions_brute_force(spark):
     assert got == expected
 
 
-def test_history_merge_any_order(spark):
+@WINDOW_LIMITS
+def test_history_merge_any_order(spark, window_limit):
     batches = _months(spark, _rows())
-    empty = version_records(batches[0].limit(0))
+    empty = version_records(batches[0].limit(0), window_limit=window_limit)
     tables = []
     for order in [(0, 1, 2), (2, 0, 1), (1, 2, 0, 1)]:
         hist = empty
         for i in order:
-            hist = merge_history(hist, batches[i])
+            hist = merge_history(hist, batches[i], window_limit=window_limit)
         tables.append(_key(hist.collect()))
     assert tables[0] == tables[1] == tables[2]
     whole = version_records(batches[0].unionByName(batches[1]).unionByName(batches[2]))
