@@ -19,7 +19,13 @@ HISTORY_COLUMNS = ("version", "valid_to", "is_current")
 WINDOW_GROUP_LIMIT = 1_000_000
 
 
-def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "person_id", order=LATEST_ORDER) -> DataFrame:
+def upsert_latest(
+    current: DataFrame,
+    batch: DataFrame,
+    key: str = "person_id",
+    order=LATEST_ORDER,
+    batch_rows: int | None = None,
+) -> DataFrame:
     """The keyed table after merging a batch: per key, the row greatest in ``order``.
 
     Only keys present in the batch can change.  Their distinct list is joined against the
@@ -27,10 +33,11 @@ def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "person_id",
     pass through without a shuffle; the month's work grows with the batch, not the table.
     The touched keys' rows are merged with one hash aggregate using ``max_by``; partial
     aggregation keeps one candidate per key and task, so a key with very many deliveries does
-    not overload a task.
+    not overload a task.  ``batch_rows``, when the caller has measured it, bounds the number
+    of touched keys and spares the count.
     """
     columns = current.columns
-    touched = broadcast_if_small(batch.select(key).distinct())
+    touched = broadcast_if_small(batch.select(key).distinct(), known_bound=batch_rows)
     untouched = current.join(touched, key, "left_anti")
     affected = current.join(touched, key, "left_semi").unionByName(batch.select(*columns))
     latest = affected.groupBy(key).agg(
@@ -88,15 +95,17 @@ def merge_history(
     order=LATEST_ORDER,
     work_dir: str | None = None,
     window_limit: int = WINDOW_GROUP_LIMIT,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """The versioned history after merging a batch of records.
 
     Only keys present in the batch are renumbered; the other keys' versions are kept as they
     are.  Both sides of the split are joins on the batch's distinct keys, broadcast when their
     measured number allows, so a person with a very long history never lands in one task.
+    ``batch_rows``, when the caller has measured it, bounds that number and spares the count.
     """
     columns = [c for c in history.columns if c not in HISTORY_COLUMNS]
-    touched = broadcast_if_small(batch.select(key).distinct())
+    touched = broadcast_if_small(batch.select(key).distinct(), known_bound=batch_rows)
     untouched = history.join(touched, key, "left_anti")
     affected = history.join(touched, key, "left_semi").select(*columns)
     renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order, work_dir, window_limit)

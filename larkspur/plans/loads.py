@@ -27,6 +27,16 @@ def delivery_months(df: DataFrame) -> list[str]:
     return [r[0] for r in df.select("drop_month").distinct().orderBy("drop_month").collect()]
 
 
+def month_sizes(df: DataFrame) -> list[tuple[str, int]]:
+    """Each delivery month with its row count, ascending, from one aggregate.
+
+    A month's row count bounds the number of persons it touches, so each merge knows up front
+    whether the touched keys may be broadcast, without counting them month by month.
+    """
+    counts = df.groupBy("drop_month").count().orderBy("drop_month").collect()
+    return [(r["drop_month"], r["count"]) for r in counts]
+
+
 def load_month(rows: DataFrame, dictionary_: Dictionary, month: str, lake_path: str) -> None:
     """Cleanse one month's rows into the lake's ``load_month=<month>`` partition.
 
@@ -79,9 +89,9 @@ def people_upsert(spark: SparkSession, data_dir: str, base_path: str | None = No
     codes = dictionary(spark, data_dir)
     base = base_path or work_area(spark, "people-current")
     current = enrich(rows.limit(0), codes)
-    for step, month in enumerate(delivery_months(rows), start=1):
+    for step, (month, size) in enumerate(month_sizes(rows), start=1):
         batch = enrich(rows.where(F.col("drop_month") == month), codes)
-        current = _store(upsert_latest(current, batch), base, step)
+        current = _store(upsert_latest(current, batch, batch_rows=size), base, step)
     return current
 
 
@@ -91,8 +101,8 @@ def person_history(spark: SparkSession, data_dir: str, base_path: str | None = N
     codes = dictionary(spark, data_dir)
     base = base_path or work_area(spark, "person-history")
     history = version_records(enrich(rows.limit(0), codes), work_dir=f"{base}/positions0")
-    for step, month in enumerate(delivery_months(rows), start=1):
+    for step, (month, size) in enumerate(month_sizes(rows), start=1):
         batch = enrich(rows.where(F.col("drop_month") == month), codes)
-        merged = merge_history(history, batch, work_dir=f"{base}/positions{step % 2}")
+        merged = merge_history(history, batch, work_dir=f"{base}/positions{step % 2}", batch_rows=size)
         history = _store(merged, base, step)
     return history

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators.history import merge_history, upsert_latest, version_records
+from larkspur.operators.joins import broadcast_if_small
+from larkspur.plans.loads import month_sizes
 
 SCHEMA = "person_id bigint, v string, source_file string, line_no bigint, drop_month string, received_at timestamp"
 
@@ -85,3 +87,23 @@ def test_history_merge_any_order(spark, window_limit):
     assert tables[0] == tables[1] == tables[2]
     whole = version_records(batches[0].unionByName(batches[1]).unionByName(batches[2]))
     assert tables[0] == _key(whole.collect())
+
+
+def _hinted(df):
+    return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_broadcast_only_within_a_bound(spark):
+    keys = spark.range(10)
+    assert _hinted(broadcast_if_small(keys, limit=10))
+    assert _hinted(broadcast_if_small(keys, limit=5, known_bound=3))
+    assert not _hinted(broadcast_if_small(keys, limit=5))
+    assert not _hinted(broadcast_if_small(keys, limit=5, known_bound=50))
+
+
+def test_month_sizes(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    counts = {}
+    for r in _rows():
+        counts[r[4]] = counts.get(r[4], 0) + 1
+    assert month_sizes(df) == sorted(counts.items())
