@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.text import words
+from larkspur.llm.text import ascii_lower, cased_words, words
 from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.files import work_area
 from larkspur.sources.tables import read_table
 
 WINDOW_WORDS = 13
-RAREST_TERMS = 3
+RAREST_TERMS = 2
 # A document is contaminated when at least one word in so many lies in a benchmark window.
 HIT_SHARE = 20
 # Most meeting points that travel to every executor with their item's words, about 1 kB each.
@@ -45,25 +45,31 @@ def benchmark_phrases(items: DataFrame, window_words: int = WINDOW_WORDS) -> Dat
     )
 
 
-def write_postings(docs: DataFrame, phrases: DataFrame, path: str) -> DataFrame:
-    """Store the positional index of ``docs`` for the terms of ``phrases`` and return it.
+def write_terms(phrases: DataFrame, path: str) -> DataFrame:
+    """Number the terms of the phrases and the end mark, and store them as ``term, term_id``."""
+    terms = phrases.select(F.explode(F.array_append("item_words", END)).alias("term")).distinct()
+    terms.withColumn("term_id", F.monotonically_increasing_id()).write.parquet(path)
+    return phrases.sparkSession.read.parquet(path)
 
-    Columns: ``term``, ``doc_id``, ``position``.  The end posting of a document has the empty
-    term and the document's number of words as its position.
+
+def write_postings(docs: DataFrame, terms: DataFrame, path: str) -> DataFrame:
+    """Store the positional index of ``docs`` for ``terms`` and return it.
+
+    Columns: ``term_id``, ``doc_id``, ``position``.  The end posting of a document has the end
+    mark as its term and the document's number of words as its position.
     """
-    terms = phrases.select(F.explode("item_words").alias("term")).distinct()
-    terms = terms.unionByName(docs.sparkSession.createDataFrame([(END,)], "term string"))
-    postings = docs.select("doc_id", F.posexplode(F.array_append(words(F.col("text")), END)).alias("position", "term"))
-    postings.join(broadcast_if_small(terms), "term").write.parquet(path)
+    placed = docs.select("doc_id", F.posexplode(F.array_append(cased_words(F.col("text")), END)).alias("position", "word"))
+    postings = placed.withColumn("term", ascii_lower(F.col("word"))).join(broadcast_if_small(terms), "term")
+    postings.select("term_id", "doc_id", "position").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def search_windows(phrases: DataFrame, postings: DataFrame, rarest: int = RAREST_TERMS) -> DataFrame:
+def search_windows(phrases: DataFrame, terms: DataFrame, postings: DataFrame, rarest: int = RAREST_TERMS) -> DataFrame:
     """Add ``windows`` to the phrases: each window's start and the places of its rarest terms."""
-    counts = postings.where(F.col("term") != END).groupBy("term").count()
+    counts = terms.join(postings.groupBy("term_id").count(), "term_id", "left")
     placed = phrases.select("item_key", F.posexplode("item_words").alias("place", "term"))
     ranked = (
-        placed.join(counts, "term", "left")
+        placed.join(counts, "term")
         .groupBy("item_key")
         .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("count", F.lit(0)).alias("count")))).alias("ranked"))
     )
@@ -78,11 +84,12 @@ def search_windows(phrases: DataFrame, postings: DataFrame, rarest: int = RAREST
     return phrases.join(ranked, "item_key").withColumn("windows", F.transform(starts, window)).drop("ranked")
 
 
-def shifted_postings(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+def shifted_postings(phrases: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
     """Postings of the phrases' rarest terms with the document position at which the item would start."""
     places = phrases.select("item_key", "item_words", F.explode(F.array_distinct(F.flatten("windows.places"))).alias("place"))
     wanted = places.select("item_key", "place", F.get("item_words", F.col("place")).alias("term"))
-    return postings.join(broadcast_if_small(wanted), "term").select(
+    wanted = wanted.join(terms, "term").drop("term")
+    return postings.join(broadcast_if_small(wanted), "term_id").select(
         "doc_id", "item_key", "place", (F.col("position") - F.col("place")).alias("item_start")
     )
 
@@ -164,10 +171,11 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     folder = folder or work_area(spark, "decontamination")
     benchmark_phrases(items, window_words).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
-    postings = write_postings(docs, phrases, f"{folder}/postings")
-    search_windows(phrases, postings).write.parquet(f"{folder}/windows")
+    terms = write_terms(phrases, f"{folder}/terms")
+    postings = write_postings(docs, terms, f"{folder}/postings")
+    search_windows(phrases, terms, postings).write.parquet(f"{folder}/windows")
     phrases = spark.read.parquet(f"{folder}/windows")
-    exact_meetings(phrases, shifted_postings(phrases, postings)).write.parquet(f"{folder}/meetings")
+    exact_meetings(phrases, shifted_postings(phrases, terms, postings)).write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
     candidates = (
@@ -200,7 +208,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     )
     met_ids = broadcast_if_small(meetings.select(F.col("doc_id").alias("met_id")).distinct())
     clean = (
-        postings.where(F.col("term") == END)
+        postings.join(F.broadcast(terms.where(F.col("term") == END)), "term_id")
         .join(met_ids, F.col("doc_id").eqNullSafe(F.col("met_id")), "left_anti")
         .select(
             "doc_id",

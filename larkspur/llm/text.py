@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # ASCII characters other than letters and digits separate words; everything beyond ASCII belongs to one.
-WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SPACE_FREE = r"[^\x20\x09-\x0D]+"
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, _UPPER, _UPPER.lower())
+    """``text`` with A-Z in lower case; pure ASCII text takes Spark's faster ``lower``."""
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
+
+
+def cased_words(text: Column) -> Column:
+    """The words of a text as an array, in the case they have; NULL and empty text have none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
 
 
 def words(text: Column) -> Column:
     """The lower-cased words of a text as an array; NULL and empty text have none."""
-    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_BREAK), "")
+    return cased_words(ascii_lower(text))
 
 
 def spaced_word_count(text: Column) -> Column:
