@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,20 @@ class EliasFano:
         return np.where(there, start, -1)
 
 
+def squeeze(values: np.ndarray, rising: bool = False) -> bytes:
+    """An array of integers, compressed byte by byte of equal weight; rising ones by their steps."""
+    steps = np.diff(values, prepend=values.dtype.type(0)) if rising else values
+    planes = np.ascontiguousarray(steps).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def expand(data: bytes, kind: str, rising: bool = False) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(size, -1)
+    values = np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+    return np.cumsum(values, dtype=kind) if rising else values
+
+
 def quantise(shares: np.ndarray) -> np.ndarray:
     codes = 255 - np.ceil(-np.log10(np.maximum(shares, 1e-9)) / _STEP)
     return np.where(shares > 0, np.clip(codes, 1, 255), 0).astype(np.uint8)
@@ -115,7 +130,7 @@ def pack_blocks(docs: DataFrame, path: str) -> DataFrame:
                 hashes[order],
             ]
             number = (TaskContext.get().partitionId() << 32) + made
-            values = [[number], *([c.tobytes()] for c in columns), [len(tokens)]]
+            values = [[number], *([squeeze(c, rising=c is columns[-1])] for c in columns), [len(tokens)]]
             return pa.RecordBatch.from_arrays([pa.array(v) for v in values], [f.split()[0] for f in _BLOCK.split(", ")])
 
         for batch in batches:
@@ -136,7 +151,7 @@ def pack_blocks(docs: DataFrame, path: str) -> DataFrame:
 
 def _read(row, *names: str) -> list[np.ndarray]:
     kinds = {"ids": "i8", "known": "?", "held": "?", "lengths": "i4", "tokens": "i4", "hashes": "u8"}
-    return [np.frombuffer(row[n], dtype=kinds[n]) for n in names]
+    return [expand(row[n], kinds[n], rising=n == "hashes") for n in names]
 
 
 def _slices(shards: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
@@ -156,17 +171,17 @@ def count_words(blocks: DataFrame, n_shards: int, path: str) -> DataFrame:
                 held, lengths, tokens, hashes = _read(row, "held", "lengths", "tokens", "hashes")
                 counts = np.bincount(tokens[~np.repeat(held, lengths)], minlength=len(hashes)).astype(np.uint32)
                 shards = ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
-                parts = [(s, row["block"], hashes[p].tobytes(), counts[p].tobytes()) for s, p in _slices(shards, n_shards)]
+                parts = [(s, row["block"], squeeze(hashes[p], True), squeeze(counts[p])) for s, p in _slices(shards, n_shards)]
                 yield pd.DataFrame(parts, columns=["shard", "block", "hashes", "counts"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = [len(h) // 8 for h in rows["hashes"]]
-        words, place = np.unique(np.frombuffer(b"".join(rows["hashes"]), dtype=np.uint64), return_inverse=True)
-        totals = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), dtype=np.uint32)).astype(np.int64)
+        asked = [expand(h, "u8", True) for h in rows["hashes"]]
+        words, place = np.unique(np.concatenate(asked), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([expand(c, "u4") for c in rows["counts"]])).astype(np.int64)
         shard = int(rows["shard"].iloc[0])
-        numbers, cuts = (place + (shard << _RANK_BITS)).astype(np.uint32), np.cumsum(sizes)[:-1]
+        numbers, cuts = (place + (shard << _RANK_BITS)).astype(np.uint32), np.cumsum([len(a) for a in asked])[:-1]
         told = zip(rows["block"], np.split(numbers, cuts), np.split(totals[place], cuts), strict=True)
-        out = [(b, shard, n.tobytes(), c.tobytes(), 0, 0) for b, n, c in told]
+        out = [(b, shard, squeeze(n, True), squeeze(c), 0, 0) for b, n, c in told]
         out.append((None, shard, b"", b"", int(totals.sum()), int((totals > 0).sum())))
         frame = pd.DataFrame(out, columns=["block", "shard", "numbers", "counts", "n_tokens", "n_words"])
         return frame.astype({"block": "Int64"})
@@ -179,7 +194,7 @@ def count_words(blocks: DataFrame, n_shards: int, path: str) -> DataFrame:
 
 
 def _joined(rows: pd.DataFrame, column: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.sort_values("shard")[column]), dtype=kind)
+    return np.concatenate([expand(data, kind, rising=column == "numbers") for data in rows.sort_values("shard")[column]])
 
 
 def _pairs(row, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,9 +227,9 @@ def build_level(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 def answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     """Sum the pair counts of all blocks, build the level and look every asked pair up in it."""
-    pairs = np.frombuffer(b"".join(rows["pairs"]), dtype=np.uint64)
-    distinct, place = np.unique(pairs, return_inverse=True)
-    counts = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), dtype=np.uint32), len(distinct))
+    asked = [expand(p, "u8", True) for p in rows["pairs"]]
+    distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([expand(c, "u4") for c in rows["counts"]]), len(distinct))
     trained = counts > 0
     contexts, successors, entries, shares, rest = build_level(distinct[trained], counts[trained])
     told, left = np.zeros(len(distinct), dtype=np.uint8), np.full(len(distinct), 255, dtype=np.uint8)
@@ -226,10 +241,10 @@ def answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         found = entries.find(base * len(successors) + offset)
         told = np.where(known & (successors[offset] == after) & (found >= 0), shares[found], 0).astype(np.uint8)
         left = np.where(known, rest[base], 255).astype(np.uint8)
-    cuts = np.cumsum([len(p) // 8 for p in rows["pairs"]])[:-1]
+    cuts = np.cumsum([len(a) for a in asked])[:-1]
     split = zip(rows["block"], np.split(told[place], cuts), np.split(left[place], cuts), strict=True)
     shard = int(rows["shard"].iloc[0])
-    return pd.DataFrame([(b, shard, t.tobytes(), r.tobytes()) for b, t, r in split], columns=["block", "shard", "told", "rest"])
+    return pd.DataFrame([(b, shard, squeeze(t), squeeze(r)) for b, t, r in split], columns=["block", "shard", "told", "rest"])
 
 
 def score_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -257,8 +272,9 @@ def score_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
         counts = np.bincount(place[training], minlength=len(pairs)).astype(np.uint32)
         shards = _shard_of(pairs >> np.uint64(32), n_shards).astype(np.int64)
         order = np.argsort(shards, kind="stable")
+        pairs, counts, shards = pairs[order], counts[order], shards[order]
         parts = [
-            (s, row["block"], pairs[order][p].tobytes(), counts[order][p].tobytes()) for s, p in _slices(shards[order], n_shards)
+            (s, row["block"], squeeze(pairs[p], True), squeeze(counts[p])) for s, p in _slices(shards, n_shards)
         ]
         return pd.DataFrame(parts, columns=["shard", "block", "pairs", "counts"])
 
