@@ -47,7 +47,8 @@ def benchmark_phrases(items: DataFrame, window_words: int = WINDOW_WORDS) -> Dat
 
 def write_terms(phrases: DataFrame, path: str) -> DataFrame:
     """Number the terms of the phrases and the end mark, and store them as ``term, term_id``."""
-    terms = phrases.select(F.explode(F.array_append("item_words", END)).alias("term")).distinct()
+    end = phrases.sparkSession.range(1).select(F.lit(END).alias("term"))
+    terms = phrases.select(F.explode("item_words").alias("term")).distinct().unionByName(end)
     terms.withColumn("term_id", F.monotonically_increasing_id()).write.parquet(path)
     return phrases.sparkSession.read.parquet(path)
 
