@@ -39,10 +39,10 @@ def _col(c: Column | str) -> Column:
 def split_records(body: Column | str) -> Column:
     """``array<string>`` of the raw record texts of a body, header first, line ends removed.
 
-    The scan always ends with an empty match at the end of the text; it is dropped.
+    An empty line outside quotes is no record.  The scan always ends with an empty match at the
+    end of the text, which goes the same way.
     """
-    matches = F.regexp_extract_all(_col(body), F.lit(RECORD_PATTERN), 1)
-    return F.slice(matches, 1, F.greatest(F.size(matches) - 1, F.lit(0)))
+    return F.filter(F.regexp_extract_all(_col(body), F.lit(RECORD_PATTERN), 1), lambda record: record != "")
 
 
 def split_lines(body: Column | str) -> Column:

@@ -42,10 +42,14 @@ def min_length_check(
     return Check(name, F.count_if(cond))
 
 
+def has_type(df: DataFrame, column: str, expected: DataType = DateType()) -> bool:
+    """Whether the column exists with the expected type."""
+    return column in df.columns and df.schema[column].dataType == expected
+
+
 def type_check(df: DataFrame, column: str, expected: DataType = DateType(), name: str = "check_type") -> Check:
     """0 when the column has the expected type, else 1; read from the schema, no rows scanned."""
-    actual = df.schema[column].dataType if column in df.columns else None
-    return Check(name, F.lit(0 if actual == expected else 1).cast("bigint"))
+    return Check(name, F.lit(0 if has_type(df, column, expected) else 1).cast("bigint"))
 
 
 def iso_dates_check(

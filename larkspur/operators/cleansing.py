@@ -60,8 +60,11 @@ def swap_codes_map(
 ) -> DataFrame:
     """Replace codes by names through an in-plan map literal; no join at all.
 
-    For small dictionaries (see ``Dictionary.as_map``).  Same semantics as :func:`swap_codes`.
+    A dictionary too large for a literal (see ``Dictionary.as_map``) is joined instead, with the
+    same rows.  Same semantics as :func:`swap_codes`.
     """
+    if not dictionary.inlinable:
+        return swap_codes(df, dictionary, column, on_missing, output)
     mapping = dictionary.as_map()
     name = F.try_element_at(mapping, _q(column))
     if on_missing == "keep":

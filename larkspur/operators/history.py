@@ -1,7 +1,8 @@
 """Keyed merges of monthly batches: a current table and a versioned history.
 
 Both merges are order-insensitive and idempotent: merging batches in any order, or one batch
-twice, gives the same table, so a retried or replayed month is harmless.
+twice, gives the same table, so a retried or replayed month is harmless.  Records without a key
+share the NULL key.
 """
 
 from __future__ import annotations
@@ -31,15 +32,16 @@ def upsert_latest(
     Only keys present in the batch can change.  Their distinct list is joined against the
     table, broadcast when its measured size allows, so the rows of keys the batch leaves alone
     pass through without a shuffle; the month's work grows with the batch, not the table.
-    The touched keys' rows are merged with one hash aggregate using ``max_by``; partial
+    The touched keys' rows are merged with one aggregate using ``max_by``; partial
     aggregation keeps one candidate per key and task, so a key with very many deliveries does
     not overload a task.  ``batch_rows``, when the caller has measured it, bounds the number
     of touched keys and spares the count.
     """
     columns = current.columns
-    touched = broadcast_if_small(batch.select(key).distinct(), known_bound=batch_rows)
-    untouched = current.join(touched, key, "left_anti")
-    affected = current.join(touched, key, "left_semi").unionByName(batch.select(*columns))
+    touched = broadcast_if_small(batch.select(F.col(key).alias("_touched")).distinct(), known_bound=batch_rows)
+    same = F.col(key).eqNullSafe(F.col("_touched"))
+    untouched = current.join(touched, same, "left_anti")
+    affected = current.join(touched, same, "left_semi").unionByName(batch.select(*columns))
     latest = affected.groupBy(key).agg(
         F.max_by(F.struct(*columns), F.struct(*order)).alias("_latest")
     )
@@ -83,9 +85,9 @@ def version_records(
         F.col("received_at").alias("valid_to"),
     )
     joined = numbered.join(
-        following, (F.col(key) == F.col("_nk")) & (F.col("version") == F.col("_nv")), "left"
+        following, F.col(key).eqNullSafe(F.col("_nk")) & (F.col("version") == F.col("_nv")), "left"
     )
-    return joined.select(*records.columns, "version", "valid_to", F.col("_nk").isNull().alias("is_current"))
+    return joined.select(*records.columns, "version", "valid_to", F.col("_nv").isNull().alias("is_current"))
 
 
 def merge_history(
@@ -105,8 +107,9 @@ def merge_history(
     ``batch_rows``, when the caller has measured it, bounds that number and spares the count.
     """
     columns = [c for c in history.columns if c not in HISTORY_COLUMNS]
-    touched = broadcast_if_small(batch.select(key).distinct(), known_bound=batch_rows)
-    untouched = history.join(touched, key, "left_anti")
-    affected = history.join(touched, key, "left_semi").select(*columns)
+    touched = broadcast_if_small(batch.select(F.col(key).alias("_touched")).distinct(), known_bound=batch_rows)
+    same = F.col(key).eqNullSafe(F.col("_touched"))
+    untouched = history.join(touched, same, "left_anti")
+    affected = history.join(touched, same, "left_semi").select(*columns)
     renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order, work_dir, window_limit)
     return untouched.unionByName(renumbered.select(*history.columns))

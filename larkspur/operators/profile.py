@@ -272,9 +272,11 @@ def approx_quartiles(df: DataFrame, value: Column, group: str, accuracy: int = 1
 # Candidate types for inference, tried in this order; the first type every value casts to wins.
 INFERENCE_ORDER = ("boolean", "bigint", "double", "date", "timestamp")
 
-# Spark casts a bare number such as '07243' to a date (the year 7243), so date and timestamp
-# candidates must also look like ISO dates.
+# What Spark casts is wider than what a text means: 'F' and '1' cast to a boolean, '12D' to a
+# number and '07243' to a date (the year 7243).  So values must also be written as their type is.
 _SHAPES = {
+    "boolean": r"^(?i)\s*(?:true|false)\s*$",
+    "double": DECIMAL_TEXT,
     "date": r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$",
     "timestamp": r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]",
 }

@@ -98,13 +98,15 @@ def cleanse_bodies(bodies: DataFrame, dictionary_) -> DataFrame:
 def enrich_csv_to_lake(spark: SparkSession, data_dir: str, base_uri: str | None = None, name: str = "enriched") -> DataFrame:
     """The end-to-end job: parse the latest file bodies, cleanse, check, publish.
 
-    The bodies are parsed and cleansed once (see ``publish_if_clean``); the four checks run
-    in one aggregate over the cleansed rows, and only when all pass are the rows published as ``<name>.snappy.parquet`` and ``<name>.csv``, with the records set aside
+    The bodies are parsed once, into a table in the shared folder.  The four checks run in one
+    aggregate over the cleansed rows, and only when all pass are the rows published as ``<name>.snappy.parquet`` and ``<name>.csv``, with the records set aside
     for a wrong field count in ``<name>_set_aside.snappy.parquet``.  Returns the published
     Parquet rows.
     """
     latest = dr.latest_arrivals(deliveries(spark, data_dir))
-    parsed = dr.parse_bodies(latest, keep=("file_name", "drop_month"))
+    records = work_area(spark, "parsed")
+    dr.parse_bodies(latest, keep=("file_name", "drop_month")).write.parquet(records)
+    parsed = spark.read.parquet(records)
     cleansed = cleanse_parsed(parsed, dictionary(spark, data_dir))
     base = (base_uri or work_area(spark, "lake")).rstrip("/")
     result = publish_if_clean(cleansed, base, name, on_failure="raise")

@@ -248,8 +248,10 @@ def _single_check(spark: SparkSession, data_dir: str, index: int) -> DataFrame:
 
 
 def check_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bios holding a line feed, a tab or a double space, before and after cleansing."""
-    return _single_check(spark, data_dir, 0)
+    """Bios holding a line feed, a tab or a double space, before and after cleansing; reads bios only."""
+    bios = people(spark, data_dir).select(F.col("bio").alias("_raw_bio"), normalize_text("bio").alias("bio"))
+    stages = {"raw": [chk.whitespace_check("_raw_bio")], "enriched": [chk.whitespace_check("bio")]}
+    return chk.run_checks(bios, stages, verdict=False)
 
 
 def check_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,8 +260,13 @@ def check_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the date column has the DATE type, before and after cleansing."""
-    return _single_check(spark, data_dir, 2)
+    """Whether the date column has the DATE type, before and after cleansing; reads no rows."""
+    raw = people(spark, data_dir)
+    cleansed = normalize_dates(raw)
+    found = [("raw", raw, "start_date"), ("enriched", cleansed, "sd")]
+    rows = [(stage, "check_type", int(not chk.has_type(df, column))) for stage, df, column in found]
+    report = spark.createDataFrame(rows, "stage string, check_name string, violations bigint")
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 def check_iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +279,20 @@ def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.monthly_quality_trend(people(spark, data_dir), dictionary(spark, data_dir))
 
 
+def gender_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per delivery month and gender spelling, with the agreed code of the spelling.
+
+    Letter case and padding are ignored in the lookup.  The job fails when the table of
+    spellings gives one of them two codes.
+    """
+    agreed = read_table(spark, data_dir, "gender_spellings").withColumn("spelling", F.lower(F.trim("spelling")))
+    codes = load_dictionary(agreed, "spelling", "gender_code").lookup_table("_spelling", "gender_code")
+    counts = people(spark, data_dir).groupBy("drop_month", "gender").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(codes, F.lower(F.trim("gender")) == F.col("_spelling"), "left").select(
+        "drop_month", "gender", "gender_code", "row_count"
+    )
+
+
 # --- profiles ----------------------------------------------------------------------------
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,26 +84,21 @@ def publish_if_clean(
 ) -> PublishResult:
     """Run the four checks on cleansed rows, then publish only if every one passes.
 
-    The input is read and cleansed once: the rows are persisted (memory, spilling to disk)
-    while the checks' single aggregate fills the cache, and publishing writes from it.  A lost
-    executor only recomputes its own cached partitions.  When a check fails nothing is
-    written; with ``on_failure='raise'`` the job raises :class:`ChecksFailed` (which carries
-    the report), with ``'report'`` it returns the report and ``published=False``.
+    The checks' single aggregate reads only the columns that it needs, and the rows are cleansed
+    again for publishing, so nothing is written or cached before the verdict.  When a check
+    fails nothing is written; with ``on_failure='raise'`` the job raises :class:`ChecksFailed`
+    (which carries the report), with ``'report'`` it returns the report and ``published=False``.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = run_checks(cached, {"enriched": cleansing_checks(cached)}, verdict=False).collect()
-        report = df.sparkSession.createDataFrame(
-            [(r["check_name"], r["violations"], r["passed"]) for r in rows],
-            "check_name string, violations bigint, passed boolean",
-        )
-        if not all(r["passed"] for r in rows):
-            if on_failure == "raise":
-                raise ChecksFailed(rows)
-            return PublishResult(report, False, {})
-        return PublishResult(report, True, publish(cached, base_uri, name))
-    finally:
-        cached.unpersist()
+    rows = run_checks(df, {"enriched": cleansing_checks(df)}, verdict=False).collect()
+    report = df.sparkSession.createDataFrame(
+        [(r["check_name"], r["violations"], r["passed"]) for r in rows],
+        "check_name string, violations bigint, passed boolean",
+    )
+    if all(r["passed"] for r in rows):
+        return PublishResult(report, True, publish(df, base_uri, name))
+    if on_failure == "raise":
+        raise ChecksFailed(rows)
+    return PublishResult(report, False, {})
 
 
 def checked_publish(spark: SparkSession, data_dir: str, base_uri: str | None = None) -> DataFrame:
@@ -118,18 +112,15 @@ def split_quarantine(df: DataFrame, dictionary_, quarantine_path: str, clean_pat
     """Write rows with an unknown state or an invalid start date to a quarantine table, with
     their reasons, and cleanse the other rows into the clean table.
 
-    The tagged rows are persisted for the two writes, so the input is read once.
+    The quarantine table has a few narrow columns, so it is written by a narrow scan of its own.
     """
-    tagged = quarantine_reasons(df, dictionary_).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = tagged.where(F.size("reasons") > 0).select(
-            "person_id", "source_file", "line_no", "state", "start_date", "reasons"
-        )
-        good = enrich(tagged.where(F.size("reasons") == 0).drop("reasons"), dictionary_)
-        write_parquet(bad, quarantine_path, mode)
-        write_parquet(good, clean_path, mode)
-    finally:
-        tagged.unpersist()
+    tagged = quarantine_reasons(df, dictionary_)
+    bad = tagged.where(F.size("reasons") > 0).select(
+        "person_id", "source_file", "line_no", "state", "start_date", "reasons"
+    )
+    good = enrich(tagged.where(F.size("reasons") == 0).drop("reasons"), dictionary_)
+    write_parquet(bad, quarantine_path, mode)
+    write_parquet(good, clean_path, mode)
     return {"quarantine": quarantine_path, "clean": clean_path}
 
 

@@ -37,6 +37,10 @@ class Dictionary:
     def broadcastable(self) -> bool:
         return self.size <= BROADCAST_ROW_LIMIT and self.text_bytes <= BROADCAST_BYTE_LIMIT
 
+    @property
+    def inlinable(self) -> bool:
+        return self.size <= INLINE_ROW_LIMIT
+
     def lookup_table(self, code_alias: str, name_alias: str) -> DataFrame:
         """The dictionary under private column names, broadcast when its size allows."""
         t = self.table.select(F.col(self.key).alias(code_alias), F.col(self.value).alias(name_alias))
@@ -48,7 +52,7 @@ class Dictionary:
         Only for dictionaries of at most :data:`INLINE_ROW_LIMIT` codes, which are collected to
         the driver once to build the literal.
         """
-        if self.size > INLINE_ROW_LIMIT:
+        if not self.inlinable:
             raise ValueError(
                 f"dictionary has {self.size} codes; use a join for more than {INLINE_ROW_LIMIT}"
             )

@@ -117,7 +117,8 @@ def parse_lines(bodies: DataFrame, keep=("file_name",), columns=PERSON_FIELDS, b
     Quotes are honoured within a line only, so a quoted value that spans lines is cut into
     several short, malformed records; this is the reading that multi-line parsing corrects.
     Output: ``keep``, ``line_no`` (1-based after the header), ``field_count``, ``header_count``
-    and the named columns, matched by the first line's names, NULL where a line is malformed.
+    and the named columns, matched by the first line's names.  A short line keeps the fields it
+    has and the rest are NULL; the surplus fields of a long one are dropped.
     """
     lines = bodies.select(*keep, split_lines(body).alias("_lines")).withColumn(
         "_header", parse_fields(F.try_element_at("_lines", F.lit(1)))
@@ -135,13 +136,12 @@ def parse_lines(bodies: DataFrame, keep=("file_name",), columns=PERSON_FIELDS, b
         (F.col("_pos") + 1).cast("bigint").alias("line_no"),
         parse_fields("_line").alias("_fields"),
     ).withColumns({"field_count": F.size("_fields"), "header_count": F.size("_header")})
-    ok = F.col("field_count") == F.col("header_count")
     return parsed.select(
         *keep,
         "line_no",
         "field_count",
         "header_count",
-        *[F.when(ok, _field_by_name(F.col("_header"), F.col("_fields"), c)).alias(c) for c in columns],
+        *[_field_by_name(F.col("_header"), F.col("_fields"), c).alias(c) for c in columns],
     )
 
 

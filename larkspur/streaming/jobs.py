@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +41,9 @@ ARRIVAL_SCHEMA = StructType(
     ]
 )
 
+# Most landed files taken in one micro-batch.
+FILES_PER_BATCH = 1_000
+
 
 def _landed(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int) -> DataFrame:
     return (
@@ -101,7 +103,7 @@ def read_check_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def dedupe_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def dedupe_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Emit each landed record (``source_file``, ``line_no``) once, dropping later repeats.
 
     The seen keys are streaming state kept in the checkpoint, so a restart still drops
@@ -130,7 +132,7 @@ def incremental_load_stream(
     dictionary: Dictionary,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Cleanse each delivered file once, at its earliest arrival, as arrivals stream in.
 
@@ -157,14 +159,11 @@ def incremental_load_stream(
             .agg(F.any_value(F.struct("drop_month", "body")).alias("_a"))
             .select("file_name", "_a.drop_month", "_a.body")
         )
-        parsed = parse_bodies(bodies, keep=("file_name", "drop_month")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            malformed_records(parsed).write.mode("overwrite").parquet(f"{output}/malformed/batch_id={batch_id}")
-            cleanse_parsed(parsed, dictionary).write.mode("overwrite").parquet(
-                f"{output}/records/batch_id={batch_id}"
-            )
-        finally:
-            parsed.unpersist()
+        parsed_path = f"{output}/parsed/batch_id={batch_id}"
+        parse_bodies(bodies, keep=("file_name", "drop_month")).write.mode("overwrite").parquet(parsed_path)
+        parsed = session.read.parquet(parsed_path)
+        malformed_records(parsed).write.mode("overwrite").parquet(f"{output}/malformed/batch_id={batch_id}")
+        cleanse_parsed(parsed, dictionary).write.mode("overwrite").parquet(f"{output}/records/batch_id={batch_id}")
         stored = session.read.parquet(f"{output}/records/batch_id={batch_id}")
         run_checks(stored, {"enriched": cleansing_checks(stored)}).write.mode("overwrite").parquet(
             f"{output}/checks/batch_id={batch_id}"

@@ -68,3 +68,12 @@ def test_enrich_keeps_awkward_column_names(spark, lookup):
     assert out.columns == ["bio", "state", "start_date", "start_date_description", "sd", "first.name", "zip code"]
     row = out.collect()[0]
     assert (row["bio"], row["state"], row["start_date"], row["first.name"]) == ("a b", "Ohio", "1930-05-11", "x")
+
+
+@pytest.mark.parametrize("on_missing", ["null", "keep"])
+def test_map_swap_gives_the_same_rows_on_both_sides_of_its_limit(spark, monkeypatch, on_missing):
+    codes = load_dictionary(spark.createDataFrame([("CA", "California"), ("TX", "Texas")], "state_abbr string, state_name string"))
+    df = spark.createDataFrame([(1, "CA"), (2, "ca"), (3, None), (4, "TX")], "id int, state string")
+    inlined = sorted(map(tuple, swap_codes_map(df, codes, on_missing=on_missing).collect()))
+    monkeypatch.setattr("larkspur.sources.dictionary.INLINE_ROW_LIMIT", 1)
+    assert sorted(map(tuple, swap_codes_map(df, codes, on_missing=on_missing).collect())) == inlined

@@ -5,7 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from larkspur.sources.drops import PERSON_FIELDS, body_inventory, latest_arrivals, malformed_records, parse_bodies
+from larkspur.sources.drops import PERSON_FIELDS, body_inventory, latest_arrivals, malformed_records, parse_bodies, parse_lines
 
 HEADER = ",".join(PERSON_FIELDS)
 
@@ -120,9 +120,19 @@ def test_leading_and_trailing_empty_fields(spark):
 
 
 def test_line_mode_cuts_quoted_line_breaks(spark):
-    from larkspur.sources.drops import parse_lines
-
     lines = parse_lines(_drops(spark)).where(F.col("file_name") == "quoted.csv").orderBy("line_no").collect()
     # The quoted bio spans two physical lines, so line mode sees three short lines, not two records.
     assert [r.field_count for r in lines] == [6, 3, 7]
     assert lines[2].name == "Cy"
+
+
+def test_lines_keep_the_fields_they_have(spark):
+    body = "name,gender,birthdate\nAda,F\n\nBob,M,2001-02-03,extra\n"
+    rows = parse_lines(spark.createDataFrame([("a.csv", body)], "file_name string, body string")).orderBy("line_no").collect()
+    assert [(r.name, r.gender, r.birthdate) for r in rows] == [("Ada", "F", None), (None, None, None), ("Bob", "M", "2001-02-03")]
+
+
+def test_an_empty_line_is_no_record(spark):
+    body = 'name,gender\n\nAda,F\r\n\r\n"",M'
+    rows = parse_bodies(spark.createDataFrame([("a.csv", body)], "file_name string, body string")).orderBy("record_no").collect()
+    assert [(r.record_no, r.well_formed, r.name, r.gender) for r in rows] == [(1, True, "Ada", "F"), (2, True, "", "M")]

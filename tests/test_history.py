@@ -107,3 +107,16 @@ def test_month_sizes(spark):
     for r in _rows():
         counts[r[4]] = counts.get(r[4], 0) + 1
     assert month_sizes(df) == sorted(counts.items())
+
+
+def test_records_without_a_key_are_versioned_alike_on_both_paths(spark):
+    columns = "person_id long, source_file string, line_no long, received_at timestamp"
+    rows = [(k, "a.csv", n, dt.datetime(2024, 1, n)) for n, k in ((1, None), (2, None), (3, None), (4, 7))]
+    df = spark.createDataFrame(rows, columns)
+    by_window, by_range = (
+        sorted(map(repr, version_records(df, window_limit=limit).collect())) for limit in (1_000, 1)
+    )
+    assert by_window == by_range
+    history = version_records(df)
+    again = merge_history(history, df)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, history.collect()))

@@ -112,3 +112,19 @@ def test_shape_schema_and_infer(spark):
     assert [tuple(r) for r in profile.schema_report(df).collect()][0] == (1, "a", "string")
     typed = profile.infer_types(df)
     assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "string", "date", "string"]
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        (["F", "F"], "string"),
+        (["Y", "N"], "string"),
+        (["12D", "3"], "string"),
+        (["1", "0"], "bigint"),
+        (["1.5", "2"], "double"),
+        (["true", "False"], "boolean"),
+    ],
+)
+def test_types_are_inferred_only_from_values_written_that_way(spark, values, expected):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert profile.infer_types(df).schema["v"].dataType.simpleString() == expected
