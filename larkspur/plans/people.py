@@ -249,7 +249,7 @@ def _single_check(spark: SparkSession, data_dir: str, index: int) -> DataFrame:
 
 def check_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bios holding a line feed, a tab or a double space, before and after cleansing; reads bios only."""
-    bios = people(spark, data_dir).select(F.col("bio").alias("_raw_bio"), normalize_text("bio").alias("bio"))
+    bios = people(spark, data_dir).select(F.col("bio").alias("_raw_bio"), normalize_ws("bio").alias("bio"))
     stages = {"raw": [chk.whitespace_check("_raw_bio")], "enriched": [chk.whitespace_check("bio")]}
     return chk.run_checks(bios, stages, verdict=False)
 
