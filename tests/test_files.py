@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from larkspur.plans.loads import EmptyMonthError, load_month
+from larkspur.plans.deliveries import enrich_files
 from larkspur.plans.publishing import publish_if_clean
 from larkspur.operators.checks import ChecksFailed
 from larkspur.operators.cleansing import enrich
@@ -122,3 +123,21 @@ def test_read_csv_modes(spark, scratch):
     assert read_csv(spark, path, multiline=False).count() == 3
     inferred = read_csv(spark, path, infer_types=True)
     assert inferred.schema["id"].dataType.simpleString() == "int"
+
+
+def test_files_are_cleansed_and_published_from_their_paths(spark, tmp_path):
+    header = "name,gender,birthdate,state,zipcode,bio,start_date\n"
+    (tmp_path / "in/deeper").mkdir(parents=True)
+    (tmp_path / "in/a.csv").write_text(header + 'Ann,F,1950,OH,43004,"two\nlines, ""quoted""",5/11/1930\nshort,F\n')
+    (tmp_path / "in/deeper/b.csv").write_text('state,' + header.replace("state,", "") + 'XX,Bo,"",,07002, padded ,soon\n')
+    (tmp_path / "codes.csv").write_text("state_abbr,state_name\nOH,Ohio\n")
+    published = enrich_files(spark, f"{tmp_path}/in", f"{tmp_path}/codes.csv", f"{tmp_path}/out/people")
+    expected = [
+        ("Ann", "F", "1950", "Ohio", "43004", 'two lines, "quoted"', "1930-05-11", "Valid", dt.date(1930, 5, 11)),
+        ("Bo", "", None, None, "07002", "padded", "soon", "Invalid", None),
+    ]
+    columns = "name gender birthdate state zipcode bio start_date start_date_description sd".split()
+    assert [tuple(r) for r in published.select(*columns).orderBy("name").collect()] == expected
+    as_text = [(*row[:-1], row[-1] and row[-1].isoformat()) for row in expected]
+    assert [tuple(r) for r in read_csv(spark, f"{tmp_path}/out/people.csv").select(*columns).orderBy("name").collect()] == as_text
+    assert spark.read.parquet(f"{tmp_path}/out/people_set_aside.snappy.parquet").count() == 1
