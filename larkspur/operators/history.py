@@ -1,8 +1,7 @@
-"""Keyed merges of monthly batches: a current table and a versioned history.
+"""Keyed views of delivered records: the latest record per key, and every record as a version.
 
-Both merges are order-insensitive and idempotent: merging batches in any order, or one batch
-twice, gives the same table, so a retried or replayed month is harmless.  Records without a key
-share the NULL key.
+Both depend only on the set of records, so records may arrive in any order or more than once.
+Records without a key share the NULL key.
 """
 
 from __future__ import annotations
@@ -10,43 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.joins import broadcast_if_small
 from larkspur.operators.ranking import row_numbers
-from larkspur.operators.records import RECORD_KEY, dedupe_records
 
 LATEST_ORDER = ("received_at", "source_file", "line_no")
-HISTORY_COLUMNS = ("version", "valid_to", "is_current")
 # Most records one key may have for its versions to be numbered by a window in one task.
-WINDOW_GROUP_LIMIT = 1_000_000
+WINDOW_GROUP_LIMIT = 100_000
 
 
-def upsert_latest(
-    current: DataFrame,
-    batch: DataFrame,
-    key: str = "person_id",
-    order=LATEST_ORDER,
-    batch_rows: int | None = None,
-) -> DataFrame:
-    """The keyed table after merging a batch: per key, the row greatest in ``order``.
+def latest_records(records: DataFrame, keys=("person_id",), order=LATEST_ORDER) -> DataFrame:
+    """Per key, the record greatest in ``order``.
 
-    Only keys present in the batch can change.  Their distinct list is joined against the
-    table, broadcast when its measured size allows, so the rows of keys the batch leaves alone
-    pass through without a shuffle; the month's work grows with the batch, not the table.
-    The touched keys' rows are merged with one aggregate using ``max_by``; partial
-    aggregation keeps one candidate per key and task, so a key with very many deliveries does
-    not overload a task.  ``batch_rows``, when the caller has measured it, bounds the number
-    of touched keys and spares the count.
+    Each task first reduces its own records to one candidate per key, so a key with very many
+    records costs no more than others after the shuffle.
     """
-    columns = current.columns
-    touched = broadcast_if_small(batch.select(F.col(key).alias("_touched")).distinct(), known_bound=batch_rows)
-    same = F.col(key).eqNullSafe(F.col("_touched"))
-    untouched = current.join(touched, same, "left_anti")
-    affected = current.join(touched, same, "left_semi").unionByName(batch.select(*columns))
-    latest = affected.groupBy(key).agg(
-        F.max_by(F.struct(*columns), F.struct(*order)).alias("_latest")
-    )
-    merged = latest.select(*[F.col(f"_latest.{c}").alias(c) for c in columns])
-    return untouched.unionByName(merged)
+    chosen = records.groupBy(*keys).agg(F.max_by(F.struct(*records.columns), F.struct(*order)).alias("_latest"))
+    return chosen.select("_latest.*")
 
 
 def version_records(
@@ -58,25 +35,22 @@ def version_records(
 ) -> DataFrame:
     """Number each key's records: ``version`` (1-based in ``order``), ``valid_to`` and ``is_current``.
 
-    Repeats of one record collapse first.  The largest key's record count is measured with
-    one aggregate (partial counts, so no key is gathered).  When it is at most
-    ``window_limit`` a window partitioned by the key numbers the records in one shuffle, each
-    task holding whole keys of bounded size.  Above it a single key could overload its task,
-    so versions come from :func:`row_numbers`, which sorts by range instead of grouping a key
-    into one task, and ``valid_to`` -- the next version's ``received_at`` -- is found by
-    joining on ``(key, version)``, a key no hot person can skew.
+    ``records`` holds every record once.  When the largest key has at most ``window_limit``
+    records, a window partitioned by the key numbers them in one shuffle.  Above it a single key
+    could overload its task, so versions come from :func:`row_numbers`, which sorts by range,
+    and ``valid_to`` -- the next version's ``received_at`` -- is found by joining on
+    ``(key, version)``, a key no hot person can skew.  Both ways give the same rows.
     """
-    deduped = dedupe_records(records, RECORD_KEY)
-    largest = deduped.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    largest = records.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if largest <= window_limit:
         w = Window.partitionBy(key).orderBy(*order)
-        return deduped.select(
+        return records.select(
             *records.columns,
             F.row_number().over(w).cast("int").alias("version"),
             F.lead("received_at").over(w).alias("valid_to"),
             F.lead(F.lit(True)).over(w).isNull().alias("is_current"),
         )
-    numbered = row_numbers(deduped, list(order), within=[key], output="version", work_dir=work_dir).withColumn(
+    numbered = row_numbers(records, list(order), within=[key], output="version", work_dir=work_dir).withColumn(
         "version", F.col("version").cast("int")
     )
     following = numbered.select(
@@ -88,28 +62,3 @@ def version_records(
         following, F.col(key).eqNullSafe(F.col("_nk")) & (F.col("version") == F.col("_nv")), "left"
     )
     return joined.select(*records.columns, "version", "valid_to", F.col("_nv").isNull().alias("is_current"))
-
-
-def merge_history(
-    history: DataFrame,
-    batch: DataFrame,
-    key: str = "person_id",
-    order=LATEST_ORDER,
-    work_dir: str | None = None,
-    window_limit: int = WINDOW_GROUP_LIMIT,
-    batch_rows: int | None = None,
-) -> DataFrame:
-    """The versioned history after merging a batch of records.
-
-    Only keys present in the batch are renumbered; the other keys' versions are kept as they
-    are.  Both sides of the split are joins on the batch's distinct keys, broadcast when their
-    measured number allows, so a person with a very long history never lands in one task.
-    ``batch_rows``, when the caller has measured it, bounds that number and spares the count.
-    """
-    columns = [c for c in history.columns if c not in HISTORY_COLUMNS]
-    touched = broadcast_if_small(batch.select(F.col(key).alias("_touched")).distinct(), known_bound=batch_rows)
-    same = F.col(key).eqNullSafe(F.col("_touched"))
-    untouched = history.join(touched, same, "left_anti")
-    affected = history.join(touched, same, "left_semi").select(*columns)
-    renumbered = version_records(affected.unionByName(batch.select(*columns)), key, order, work_dir, window_limit)
-    return untouched.unionByName(renumbered.select(*history.columns))

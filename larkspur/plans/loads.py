@@ -1,108 +1,139 @@
-"""Recurring loads: monthly partitions, a current keyed table and a versioned history.
+"""Recurring loads: a monthly lake, a current table of persons, a versioned history, and erasure.
 
-Each run takes its month as a parameter and never reads the clock.  Every step writes its
-result as a table in the shared folder before the next month reads it, so lineage never grows
-with the number of months and a lost executor only repeats the current month's work.
+Landed rows are split by delivery month once.  A run takes its months as a parameter, reads only
+their partitions and replaces only their partitions of the target, so a run costs what its months
+hold, a rerun repairs a month, and the order of runs does not matter.  Tables with one row per
+person or version are then combined from the monthly partitions in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larkspur.operators.cleansing import enrich
-from larkspur.operators.history import merge_history, upsert_latest, version_records
+from larkspur.operators.history import latest_records, version_records
+from larkspur.operators.joins import broadcast_if_small
+from larkspur.operators.records import dedupe_records
 from larkspur.plans.people import dictionary, people
-from larkspur.sources.dictionary import Dictionary
-from larkspur.sources.files import work_area, write_parquet
+from larkspur.sources.files import work_area
+
+MONTH = "load_month"
 
 
 class EmptyMonthError(ValueError):
-    """A monthly run found no input rows; the lake is left unchanged."""
+    """A run was asked for a month without input rows; the target is left unchanged."""
 
 
-def delivery_months(df: DataFrame) -> list[str]:
-    """The distinct delivery months, ascending (one small aggregate; a handful of values)."""
-    return [r[0] for r in df.select("drop_month").distinct().orderBy("drop_month").collect()]
+def read_months(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A table partitioned by month; ``columns`` are those of its files."""
+    fields = [f for f in columns.fields if f.name != MONTH]
+    return spark.read.schema(StructType([*fields, StructField(MONTH, StringType())])).parquet(path)
 
 
-def month_sizes(df: DataFrame) -> list[tuple[str, int]]:
-    """Each delivery month with its row count, ascending, from one aggregate.
+def split_by_month(rows: DataFrame, path: str) -> DataFrame:
+    """Store landed rows in one partition per delivery month and return them.
 
-    A month's row count bounds the number of persons it touches, so each merge knows up front
-    whether the touched keys may be broadcast, without counting them month by month.
+    The rebalancing gives each month files of a good size: large months are spread over several
+    tasks and small ones share one.
     """
-    counts = df.groupBy("drop_month").count().orderBy("drop_month").collect()
-    return [(r["drop_month"], r["count"]) for r in counts]
+    monthly = rows.withColumn(MONTH, F.col("drop_month")).hint("rebalance", F.col(MONTH))
+    monthly.write.partitionBy(MONTH).parquet(path)
+    return read_months(rows.sparkSession, path, rows.schema)
+
+
+def delivery_months(landed: DataFrame) -> list[str]:
+    """The months that have rows, ascending."""
+    return sorted(r[0] for r in landed.select(MONTH).distinct().collect())
 
 
-def load_month(rows: DataFrame, dictionary_: Dictionary, month: str, lake_path: str) -> None:
-    """Cleanse one month's rows into the lake's ``load_month=<month>`` partition.
+def load_months(
+    landed: DataFrame, months: Iterable[str], path: str, prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace the partitions of ``months`` in the table at ``path`` by ``prepare`` of their rows.
 
-    Dynamic partition overwrite replaces that partition only, so a rerun of a month replaces
-    it and leaves every other month alone.  A month without rows is refused, because an empty
-    write would silently keep the old partition.
+    ``landed`` comes from :func:`split_by_month`.  Several months load in one job, with the same
+    result as one run for each.  A month without rows is refused before anything is written,
+    because writing no rows would silently keep its old partition.  Returns the whole table.
     """
-    batch = rows.where(F.col("drop_month") == month)
-    if not batch.limit(1).count():
-        raise EmptyMonthError(f"no input rows for month {month}")
-    cleansed = enrich(batch, dictionary_).withColumn("load_month", F.lit(month))
-    (
-        cleansed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("load_month")
-        .parquet(lake_path)
-    )
+    months = list(months)
+    batch = landed.where(F.col(MONTH).isin(months))
+    if missing := sorted(set(months) - set(delivery_months(batch))):
+        raise EmptyMonthError(f"no input rows for {', '.join(missing)}")
+    prepared = prepare(batch)
+    _replace_months(prepared, path)
+    return read_months(landed.sparkSession, path, prepared.schema)
 
 
-def lake_schema(rows: DataFrame, dictionary_: Dictionary) -> StructType:
-    cleansed = enrich(rows, dictionary_).schema
-    return StructType(cleansed.fields + [StructField("load_month", StringType(), True)])
+def _replace_months(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+
+
+def _load_all(spark: SparkSession, data_dir: str, path: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Load every delivery month, then run the latest one again."""
+    landed = split_by_month(people(spark, data_dir), work_area(spark, "landed"))
+    months = delivery_months(landed)
+    load_months(landed, months, path, prepare)
+    return load_months(landed, months[-1:], path, prepare)
 
 
 def monthly_load(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
-    """Load every delivery month in order, then rerun the latest; returns the lake's rows."""
-    rows = people(spark, data_dir)
+    """Cleanse every delivery month into the lake, then rerun the latest; returns the lake's rows."""
     codes = dictionary(spark, data_dir)
-    lake = lake_path or work_area(spark, "monthly-lake")
-    months = delivery_months(rows)
-    for month in months + months[-1:]:
-        load_month(rows, codes, month, lake)
-    return spark.read.schema(lake_schema(rows, codes)).parquet(lake)
+    return _load_all(spark, data_dir, lake_path or work_area(spark, "monthly-lake"), lambda rows: enrich(rows, codes))
 
 
-def _store(df: DataFrame, base: str, step: int) -> DataFrame:
-    """Write one step's table into one of two alternating slots and read it back.
+def people_upsert(spark: SparkSession, data_dir: str, monthly_path: str | None = None) -> DataFrame:
+    """One cleansed row per person, the latest delivery winning.
 
-    Step n reads step n-1's slot and replaces the slot of step n-2, which nothing reads any
-    more, so storage stays at two versions whatever the number of months.
+    Each month's partition keeps the latest row of every person in that month, and only rows that
+    won their month are cleansed.
     """
-    path = write_parquet(df, f"{base}/slot{step % 2}", mode="overwrite")
-    return df.sparkSession.read.parquet(path)
+    codes = dictionary(spark, data_dir)
 
+    def latest_of_month(rows: DataFrame) -> DataFrame:
+        return enrich(latest_records(rows, [MONTH, "person_id"]), codes).hint("rebalance", F.col(MONTH))
 
-def people_upsert(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
-    """Merge each month's cleansed rows into a current table keyed by person, latest winning."""
-    rows = people(spark, data_dir)
-    codes = dictionary(spark, data_dir)
-    base = base_path or work_area(spark, "people-current")
-    current = enrich(rows.limit(0), codes)
-    for step, (month, size) in enumerate(month_sizes(rows), start=1):
-        batch = enrich(rows.where(F.col("drop_month") == month), codes)
-        current = _store(upsert_latest(current, batch, batch_rows=size), base, step)
-    return current
+    monthly = _load_all(spark, data_dir, monthly_path or work_area(spark, "people-monthly"), latest_of_month)
+    return latest_records(monthly).drop(MONTH)
 
 
-def person_history(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
-    """Merge each month's cleansed records into a versioned history per person."""
-    rows = people(spark, data_dir)
+def person_history(spark: SparkSession, data_dir: str, monthly_path: str | None = None) -> DataFrame:
+    """Every cleansed record as a version of its person, with the time until which it was valid.
+
+    Repeats of a record have its delivery month, so each month's partition drops its own.
+    """
     codes = dictionary(spark, data_dir)
-    base = base_path or work_area(spark, "person-history")
-    history = version_records(enrich(rows.limit(0), codes), work_dir=f"{base}/positions0")
-    for step, (month, size) in enumerate(month_sizes(rows), start=1):
-        batch = enrich(rows.where(F.col("drop_month") == month), codes)
-        merged = merge_history(history, batch, work_dir=f"{base}/positions{step % 2}", batch_rows=size)
-        history = _store(merged, base, step)
-    return history
+
+    def records_of_month(rows: DataFrame) -> DataFrame:
+        return enrich(dedupe_records(rows), codes).hint("rebalance", F.col(MONTH))
+
+    monthly = _load_all(spark, data_dir, monthly_path or work_area(spark, "history-monthly"), records_of_month)
+    return version_records(monthly.drop(MONTH))
+
+
+def erase_persons(lake: DataFrame, path: str, requests: DataFrame, key: str = "person_id") -> DataFrame:
+    """Remove every row of the requested persons from the monthly lake at ``path``.
+
+    ``lake`` is the lake's table and ``requests`` holds ids in its column ``key``; repeated and
+    unknown ids do no harm.  Only months that hold a requested person are written again, from a
+    copy of their other rows, so a run that stops half-way is put right by running it again.  A
+    month left without rows keeps an empty folder, which readers do not see.
+    """
+    spark = lake.sparkSession
+    wanted = broadcast_if_small(requests.select(key).distinct())
+    held = delivery_months(lake.join(wanted, key, "left_semi"))
+    if not held:
+        return lake
+    kept_path = work_area(spark, "kept")
+    lake.where(F.col(MONTH).isin(held)).join(wanted, key, "left_anti").write.partitionBy(MONTH).parquet(kept_path)
+    kept = read_months(spark, kept_path, lake.schema)
+    _replace_months(kept, path)
+    for month in sorted(set(held) - set(delivery_months(kept))):
+        # Partitioned once more, because a plain write of no rows would leave a file without rows.
+        nothing = kept.limit(0).drop(MONTH)
+        nothing.write.mode("overwrite").partitionBy("drop_month").parquet(f"{path}/{MONTH}={month}")
+    return read_months(spark, path, lake.schema)

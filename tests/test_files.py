@@ -1,10 +1,11 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from larkspur.plans.loads import EmptyMonthError, load_month
+from larkspur.plans.loads import EmptyMonthError, erase_persons, load_months, split_by_month
 from larkspur.plans.deliveries import enrich_files
 from larkspur.plans.publishing import publish_if_clean
 from larkspur.operators.checks import ChecksFailed
@@ -102,16 +103,45 @@ def test_checked_publish_writes_nothing_on_failure(spark, scratch):
     assert result.published and spark.read.parquet(result.paths["parquet"]).count() == 3
 
 
+def _lake(spark, folder, months):
+    codes = _codes(spark)
+    landed = split_by_month(_people(spark), f"{folder}/landed")
+    for month in months:
+        lake = load_months(landed, [month], f"{folder}/lake", lambda rows: enrich(rows, codes))
+    return landed, lake
+
+
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
 def test_monthly_load_rerun_replaces_only_its_month(spark, scratch):
-    rows, codes, lake = _people(spark), _codes(spark), f"{scratch}/lake"
-    load_month(rows, codes, "2024-01", lake)
-    load_month(rows, codes, "2024-02", lake)
-    load_month(rows, codes, "2024-02", lake)
-    stored = spark.read.parquet(lake)
+    landed, lake = _lake(spark, scratch, ["2024-01", "2024-02"])
+    before = _files(f"{scratch}/lake/load_month=2024-01")
+    load_months(landed, ["2024-02"], f"{scratch}/lake", lambda rows: enrich(rows, _codes(spark)))
+    stored = spark.read.schema(lake.schema).parquet(f"{scratch}/lake")
     assert sorted((r.person_id, r.load_month) for r in stored.collect()) == [(1, "2024-01"), (2, "2024-01"), (3, "2024-02")]
+    assert before and _files(f"{scratch}/lake/load_month=2024-01") == before
     with pytest.raises(EmptyMonthError):
-        load_month(rows, codes, "2030-01", lake)
-    assert spark.read.parquet(lake).count() == 3
+        load_months(landed, ["2024-01", "2030-01"], f"{scratch}/lake", lambda rows: rows.limit(0))
+    assert spark.read.parquet(f"{scratch}/lake").count() == 3
+
+
+def test_erased_persons_leave_no_file_behind(spark, scratch):
+    _, lake = _lake(spark, scratch, ["2024-01", "2024-02"])
+    path = f"{scratch}/lake"
+    untouched = _files(f"{path}/load_month=2024-02")
+    left = erase_persons(lake, path, spark.createDataFrame([(1,), (1,), (99,), (None,)], "person_id long"))
+    assert sorted((r.person_id, r.load_month) for r in left.collect()) == [(2, "2024-01"), (3, "2024-02")]
+    assert untouched and _files(f"{path}/load_month=2024-02") == untouched
+    # The last person of a month takes the month along.
+    left = erase_persons(left, path, spark.createDataFrame([(3,)], "person_id long"))
+    assert [(r.person_id, r.load_month) for r in left.collect()] == [(2, "2024-01")]
+    assert not _files(f"{path}/load_month=2024-02")
+    stored = _files(path)
+    assert [r.person_id for f in stored for r in spark.read.parquet(str(f)).collect()] == [2]
+    erase_persons(left, path, spark.createDataFrame([(3,)], "person_id long"))
+    assert _files(path) == stored
 
 
 def test_read_csv_modes(spark, scratch):

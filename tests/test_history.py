@@ -3,11 +3,11 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from larkspur.operators.history import merge_history, upsert_latest, version_records
+from larkspur.operators.history import latest_records, version_records
 from larkspur.operators.joins import broadcast_if_small
-from larkspur.plans.loads import month_sizes
+from larkspur.operators.records import dedupe_records
+from larkspur.plans.loads import load_months, split_by_month
 
 SCHEMA = "person_id bigint, v string, source_file string, line_no bigint, drop_month string, received_at timestamp"
 
@@ -25,33 +25,40 @@ def _rows():
     return out
 
 
-def _months(spark, rows):
-    df = spark.createDataFrame(rows, SCHEMA)
-    return [df.where(F.col("drop_month") == m) for m in ("2024-01", "2024-02", "2024-03")]
-
-
 def _key(rows):
     return sorted(tuple(r) for r in rows)
 
 
-def test_upsert_order_insensitive_and_idempotent(spark):
-    rows = _rows()
-    batches = _months(spark, rows)
-    empty = batches[0].limit(0)
-    results = []
-    for order in itertools.permutations(range(3)):
-        current = empty
-        for i in order:
-            current = upsert_latest(current, batches[i])
-        results.append(_key(current.collect()))
-    again = upsert_latest(upsert_latest(empty, batches[0]), batches[0])
-    assert all(r == results[0] for r in results)
-    assert _key(again.collect()) == _key(upsert_latest(empty, batches[0]).collect())
+def _latest_by_hand(rows):
     latest = {}
     for r in rows:
         if r[0] not in latest or (r[5], r[2], r[3]) > (latest[r[0]][5], latest[r[0]][2], latest[r[0]][3]):
             latest[r[0]] = r
-    assert results[0] == sorted(latest.values())
+    return sorted(latest.values())
+
+
+def _loaded(spark, folder, runs, prepare):
+    """The monthly table after loading months in the order of ``runs``."""
+    landed = split_by_month(spark.createDataFrame(_rows(), SCHEMA), f"{folder}/landed")
+    for months in runs:
+        table = load_months(landed, months, f"{folder}/monthly", prepare)
+    return table
+
+
+RUNS = [
+    [["2024-01"], ["2024-02"], ["2024-03"]],
+    [["2024-03"], ["2024-01"], ["2024-02"], ["2024-01"]],
+    [["2024-01", "2024-02", "2024-03"], ["2024-03"]],
+]
+
+
+@pytest.mark.parametrize("runs", RUNS, ids=["in order", "out of order and twice", "together"])
+def test_latest_and_history_do_not_depend_on_the_order_of_runs(spark, scratch, runs):
+    monthly = _loaded(spark, f"{scratch}/latest", runs, lambda rows: latest_records(rows, ["load_month", "person_id"]))
+    assert _key(latest_records(monthly).drop("load_month").collect()) == _latest_by_hand(_rows())
+    monthly = _loaded(spark, f"{scratch}/history", runs, dedupe_records)
+    whole = version_records(dedupe_records(spark.createDataFrame(_rows(), SCHEMA)))
+    assert _key(version_records(monthly.drop("load_month")).collect()) == _key(whole.collect())
 
 
 # A limit of 0 sends every key through the range-sorted numbering used for oversized keys.
@@ -62,7 +69,7 @@ WINDOW_LIMITS = pytest.mark.parametrize("window_limit", [1_000_000, 0], ids=["wi
 def test_history_versions_brute_force(spark, window_limit):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
-    versioned = version_records(df, window_limit=window_limit)
+    versioned = version_records(dedupe_records(df), window_limit=window_limit)
     got = {(r.source_file, r.line_no): (r.version, r.valid_to, r.is_current) for r in versioned.collect()}
     unique = sorted(set(rows), key=lambda r: (r[0], r[5], r[2], r[3]))
     expected = {}
@@ -74,21 +81,6 @@ def test_history_versions_brute_force(spark, window_limit):
     assert got == expected
 
 
-@WINDOW_LIMITS
-def test_history_merge_any_order(spark, window_limit):
-    batches = _months(spark, _rows())
-    empty = version_records(batches[0].limit(0), window_limit=window_limit)
-    tables = []
-    for order in [(0, 1, 2), (2, 0, 1), (1, 2, 0, 1)]:
-        hist = empty
-        for i in order:
-            hist = merge_history(hist, batches[i], window_limit=window_limit)
-        tables.append(_key(hist.collect()))
-    assert tables[0] == tables[1] == tables[2]
-    whole = version_records(batches[0].unionByName(batches[1]).unionByName(batches[2]))
-    assert tables[0] == _key(whole.collect())
-
-
 def _hinted(df):
     return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
 
@@ -101,14 +93,6 @@ def test_broadcast_only_within_a_bound(spark):
     assert not _hinted(broadcast_if_small(keys, limit=5, known_bound=50))
 
 
-def test_month_sizes(spark):
-    df = spark.createDataFrame(_rows(), SCHEMA)
-    counts = {}
-    for r in _rows():
-        counts[r[4]] = counts.get(r[4], 0) + 1
-    assert month_sizes(df) == sorted(counts.items())
-
-
 def test_records_without_a_key_are_versioned_alike_on_both_paths(spark):
     columns = "person_id long, source_file string, line_no long, received_at timestamp"
     rows = [(k, "a.csv", n, dt.datetime(2024, 1, n)) for n, k in ((1, None), (2, None), (3, None), (4, 7))]
@@ -117,6 +101,4 @@ def test_records_without_a_key_are_versioned_alike_on_both_paths(spark):
         sorted(map(repr, version_records(df, window_limit=limit).collect())) for limit in (1_000, 1)
     )
     assert by_window == by_range
-    history = version_records(df)
-    again = merge_history(history, df)
-    assert sorted(map(repr, again.collect())) == sorted(map(repr, history.collect()))
+    assert [r.person_id for r in latest_records(df).orderBy("line_no").collect()] == [None, 7]
