@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.dates import parse_date_form, utc_date
 from larkspur.operators.cleansing import swap_codes
+from larkspur.operators.components import connected_components
 from larkspur.functions.text import has_irregular_whitespace
 from larkspur.sources.dictionary import Dictionary
 
@@ -33,10 +34,11 @@ def with_known_flag(df: DataFrame, dictionary: Dictionary, column: str = "state"
 
 
 def rows_per_file(df: DataFrame) -> DataFrame:
-    """Per source file: rows, distinct line numbers, repeats, highest line and missing lines."""
-    per_file = df.groupBy("source_file").agg(
-        F.min("drop_month").alias("drop_month"),
-        F.min("received_at").alias("received_at"),
+    """Per source file: rows, distinct line numbers, repeats, highest line and missing lines.
+
+    All rows of a file have its delivery month and arrival time.
+    """
+    per_file = df.groupBy("source_file", "drop_month", "received_at").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("line_no").alias("records"),
         F.max("line_no").alias("max_line_no"),
@@ -170,9 +172,7 @@ def late_files(df: DataFrame) -> DataFrame:
     ``days_late`` counts days from the month's last day to the UTC date the file landed.  A
     month that landed late must be reloaded, so this is the list of monthly reruns.
     """
-    per_file = df.groupBy("source_file").agg(
-        F.min("drop_month").alias("drop_month"), F.min("received_at").alias("received_at")
-    )
+    per_file = df.select("source_file", "drop_month", "received_at").distinct()
     month_end = F.last_day(F.to_date(F.concat(F.col("drop_month"), F.lit("-01")), "yyyy-MM-dd"))
     delay = F.datediff(utc_date("received_at"), month_end)
     return (
@@ -235,3 +235,29 @@ def person_redeliveries(cleansed: DataFrame, key: str = "person_id", compared=("
         *[F.col(f"{c}_values").cast("int").alias(f"{c}_values") for c in compared],
         changed.alias("changed"),
     )
+
+
+def name_key(column: str = "name") -> Column:
+    """The words of a name in alphabetical order and lower case, or NULL for a name without any."""
+    found = F.array_remove(F.split(F.lower(F.col(column)), r"[, \t\n\x0B\f\r]+"), "")
+    return F.when(F.size(found) > 0, F.array_join(F.array_sort(found), " "))
+
+
+def link_persons(df: DataFrame, folder: str, key: str = "person_id") -> DataFrame:
+    """Give persons delivered under several ids one identity.
+
+    Ids are linked when records of theirs have the same words in ``name``, in any order, and the
+    same ``birthdate``; links chain.  A record without a name or a readable birthdate links
+    nothing.  Returns one row per id: ``identity_id``, the smallest id it belongs together with,
+    and ``linked_ids``, how many ids share that identity.  ``folder`` holds the rounds of the search.
+    """
+    known = df.select(key, name_key().alias("_name"), parse_date_form("birthdate").getField("date").alias("_born"))
+    known = known.where(F.col("_name").isNotNull() & F.col("_born").isNotNull()).distinct()
+    # Linking every id to the smallest with the same name and birthdate says as much as all pairs.
+    smallest = known.groupBy("_name", "_born").agg(F.min(key).alias("b"))
+    links = known.join(smallest, ["_name", "_born"]).select(F.col(key).alias("a"), "b")
+    groups = connected_components(links, folder)
+    ids = df.select(key).distinct().join(groups, F.col(key) == F.col("node"), "left")
+    identified = ids.select(key, F.coalesce("component", key).alias("identity_id"))
+    sizes = identified.groupBy("identity_id").agg(F.count(F.lit(1)).alias("linked_ids"))
+    return identified.join(sizes, "identity_id").select(key, "identity_id", "linked_ids")

@@ -85,6 +85,11 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.resent_files(deliveries(spark, data_dir))
 
 
+def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that a re-sent file adds or removes against its previous arrival."""
+    return dr.resend_changes(deliveries(spark, data_dir))
+
+
 def cleanse_parsed(parsed: DataFrame, dictionary_) -> DataFrame:
     """Cleanse the well-formed records of parsed bodies (malformed ones are left out)."""
     good = parsed.where("well_formed").select("file_name", "record_no", *dr.PERSON_FIELDS, "drop_month")

@@ -28,6 +28,7 @@ from larkspur.operators import profile, records, sampling
 from larkspur.operators.cleansing import enrich, normalize_dates, swap_codes, swap_codes_map
 from larkspur.operators.cleansing import reformat_postcode as add_postcode_pl
 from larkspur.sources.dictionary import Dictionary, load_dictionary
+from larkspur.sources.files import work_area
 from larkspur.sources.tables import PERSON_ROWS, STATE_CODES, read_table
 
 ROW_KEY = ("person_id", "source_file", "line_no")
@@ -399,3 +400,8 @@ def postcode_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons delivered more than once, and whether their name, birthdate or state changed."""
     return records.person_redeliveries(enrich(people(spark, data_dir), dictionary(spark, data_dir)))
+
+
+def link_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One identity for all person ids that stand for the same name and birthdate."""
+    return records.link_persons(people(spark, data_dir), work_area(spark, "identities"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.checks import ChecksFailed, cleansing_checks, run_checks
 from larkspur.operators.cleansing import enrich
-from larkspur.operators.records import quarantine_reasons
+from larkspur.operators.joins import broadcast_if_small
+from larkspur.operators.records import RECORD_KEY, quarantine_reasons
 from larkspur.plans.people import dictionary, people
 from larkspur.sources.files import publish, read_csv, work_area, write_csv, write_parquet
 
@@ -131,3 +132,26 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, base_uri: str | None
         people(spark, data_dir), dictionary(spark, data_dir), f"{base}/quarantine", f"{base}/clean"
     )
     return spark.read.parquet(paths["quarantine"])
+
+
+def release_quarantine(landed: DataFrame, dictionary_, quarantine_path: str, clean_path: str) -> DataFrame:
+    """Judge quarantined rows again by a newer dictionary and move those now clean to the clean table.
+
+    The quarantine names records; their full rows come from ``landed``.  The new quarantine table
+    is stored beside the old one first, then the released rows are added, then the old table is
+    replaced.  A run that stopped in between is put right by running it again: records that the
+    clean table already holds are not added twice.  Returns the released rows, cleansed.
+    """
+    spark = landed.sparkSession
+    staged = work_area(spark, "release")
+    columns = spark.read.parquet(quarantine_path).columns
+    write_parquet(quarantine_reasons(spark.read.parquet(quarantine_path).drop("reasons"), dictionary_), f"{staged}/judged")
+    judged = spark.read.parquet(f"{staged}/judged").select(*columns)
+    free = judged.where(F.size("reasons") == 0).select(*RECORD_KEY).distinct()
+    new = free.join(spark.read.parquet(clean_path).select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
+    rows = landed.join(broadcast_if_small(new), list(RECORD_KEY), "left_semi").select(*landed.columns)
+    released = enrich(rows, dictionary_)
+    write_parquet(released, f"{staged}/released")
+    write_parquet(spark.read.parquet(f"{staged}/released"), clean_path, mode="append")
+    write_parquet(judged.where(F.size("reasons") > 0), quarantine_path, mode="overwrite")
+    return spark.read.parquet(f"{staged}/released")

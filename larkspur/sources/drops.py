@@ -8,11 +8,11 @@ they aggregate before moving bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.csv_text import parse_fields, split_fields, split_lines, split_records
-from larkspur.operators.joins import BROADCAST_KEY_LIMIT
+from larkspur.operators.joins import BROADCAST_KEY_LIMIT, broadcast_if_small
 
 # The source fields of a delivered person file, in their documented header order.
 PERSON_FIELDS = ("name", "gender", "birthdate", "state", "zipcode", "bio", "start_date")
@@ -76,38 +76,31 @@ def parse_bodies(
     header (so columns may come in any order).  Fields of a malformed record (field count not
     equal to the header's) are NULL.  A header-only file yields no row.
     """
-    recs = bodies.select(*keep, split_records(body).alias("_records")).withColumn(
-        "_header", parse_fields(F.try_element_at("_records", F.lit(1)))
-    )
-    exploded = recs.select(
-        *keep,
-        "_header",
-        F.posexplode(
-            F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-        ).alias("_pos", "_record"),
-    )
-    with_fields = exploded.select(
+    return _placed_fields(bodies, split_records(body), keep, columns, "record_no", strict=True)
+
+
+def _placed_fields(bodies: DataFrame, records: Column, keep, columns, number: str, strict: bool) -> DataFrame:
+    """One row per record after the first, with its fields placed by the first record's names.
+
+    Fields are parsed in the body's own row, before records become rows, so that a later filter
+    on the records cannot make Spark parse them again.  With ``strict`` the fields of a record
+    whose field count differs from the header's are NULL.
+    """
+    parsed = bodies.select(*keep, F.transform(records, parse_fields).alias("_parsed"))
+    rows = parsed.select(
         *keep,
-        "_header",
-        (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        parse_fields("_record").alias("_fields"),
-    ).withColumns(
-        {
-            "field_count": F.size("_fields"),
-            "header_count": F.coalesce(F.size("_header"), F.lit(0)),
-        }
+        F.try_element_at("_parsed", F.lit(1)).alias("_header"),
+        F.posexplode(F.slice("_parsed", 2, F.greatest(F.size("_parsed") - 1, F.lit(0)))).alias("_pos", "_fields"),
     )
-    well_formed = F.col("field_count") == F.col("header_count")
-    return with_fields.select(
+    well_formed = F.size("_fields") == F.size("_header")
+    values = [_field_by_name(F.col("_header"), F.col("_fields"), c) for c in columns]
+    return rows.select(
         *keep,
-        "record_no",
-        "field_count",
-        "header_count",
-        well_formed.alias("well_formed"),
-        *[
-            F.when(well_formed, _field_by_name(F.col("_header"), F.col("_fields"), c)).alias(c)
-            for c in columns
-        ],
+        (F.col("_pos") + 1).cast("bigint").alias(number),
+        F.size("_fields").alias("field_count"),
+        F.size("_header").alias("header_count"),
+        *([well_formed.alias("well_formed")] if strict else []),
+        *[(F.when(well_formed, v) if strict else v).alias(c) for v, c in zip(values, columns, strict=True)],
     )
 
 
@@ -120,29 +113,7 @@ def parse_lines(bodies: DataFrame, keep=("file_name",), columns=PERSON_FIELDS, b
     and the named columns, matched by the first line's names.  A short line keeps the fields it
     has and the rest are NULL; the surplus fields of a long one are dropped.
     """
-    lines = bodies.select(*keep, split_lines(body).alias("_lines")).withColumn(
-        "_header", parse_fields(F.try_element_at("_lines", F.lit(1)))
-    )
-    exploded = lines.select(
-        *keep,
-        "_header",
-        F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias(
-            "_pos", "_line"
-        ),
-    )
-    parsed = exploded.select(
-        *keep,
-        "_header",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        parse_fields("_line").alias("_fields"),
-    ).withColumns({"field_count": F.size("_fields"), "header_count": F.size("_header")})
-    return parsed.select(
-        *keep,
-        "line_no",
-        "field_count",
-        "header_count",
-        *[_field_by_name(F.col("_header"), F.col("_fields"), c).alias(c) for c in columns],
-    )
+    return _placed_fields(bodies, split_lines(body), keep, columns, "line_no", strict=False)
 
 
 def malformed_records(parsed: DataFrame, keep=("file_name",)) -> DataFrame:
@@ -226,3 +197,43 @@ def resent_files(drops: DataFrame) -> DataFrame:
         "last_arrival",
         (F.col("_min_digest") != F.col("_max_digest")).alias("body_changed"),
     )
+
+
+def resend_changes(drops: DataFrame, columns=PERSON_FIELDS) -> DataFrame:
+    """Records that a re-sent file has more or less often than its arrival before.
+
+    Returns ``file_name``, ``arrived_at`` (of the later arrival), ``change`` (``'added'`` or
+    ``'removed'``), ``copies`` and the record's fields.  Only files with several arrivals are
+    parsed, each arrival once: its records count for it and against the next one, so what does
+    not cancel out has changed.  Records with a wrong field count are left out, and a CR before
+    a line feed makes no difference.
+    """
+    arrivals = drops.select("file_name", "arrived_at").distinct()
+    in_order = Window.partitionBy("file_name").orderBy("arrived_at")
+    neighbours = arrivals.select(
+        "file_name",
+        "arrived_at",
+        F.lag("arrived_at").over(in_order).isNotNull().alias("_resent"),
+        F.lead("arrived_at").over(in_order).alias("_next_at"),
+    ).where(F.col("_resent") | F.col("_next_at").isNotNull())
+    bodies = drops.join(broadcast_if_small(neighbours), ["file_name", "arrived_at"]).dropDuplicates(["file_name", "arrived_at"])
+    records = parse_bodies(bodies, ("file_name", "arrived_at", "_resent", "_next_at"), columns).where("well_formed")
+    fields = [F.regexp_replace(c, "\r+\n", "\n").alias(c) for c in columns]
+    sides = F.array(
+        F.struct(F.when(F.col("_resent"), F.col("arrived_at")).alias("compared_at"), F.lit(1).alias("weight")),
+        F.struct(F.col("_next_at").alias("compared_at"), F.lit(-1).alias("weight")),
+    )
+    counted = (
+        records.select("file_name", *fields, F.inline(sides))
+        .where(F.col("compared_at").isNotNull())
+        .groupBy("file_name", "compared_at", *columns)
+        .agg(F.sum("weight").alias("difference"))
+        .where("difference != 0")
+    )
+    return counted.select(
+        "file_name",
+        F.col("compared_at").alias("arrived_at"),
+        F.when(F.col("difference") > 0, "added").otherwise("removed").alias("change"),
+        F.abs("difference").alias("copies"),
+        *columns,
+    )

@@ -81,8 +81,11 @@ def test_body_parser_matches_python_csv_on_deliveries(spark, sf):
 
 
 def test_malformed_plus_parsed_cover_all_records(spark, sf):
-    inventory = deliveries.csv_drop_inventory(spark, sf)
-    assert inventory.where(F.col("malformed") > F.col("records")).count() == 0
+    latest = deliveries.deliveries(spark, sf).groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    counted = deliveries.csv_drop_inventory(spark, sf).join(latest, ["file_name", "arrived_at"])
+    malformed, records = counted.agg(F.sum("malformed"), F.sum("records")).first()
+    assert malformed == deliveries.csv_malformed_records(spark, sf).count()
+    assert records - malformed == deliveries.csv_scan_multiline(spark, sf).count() > 0
 
 
 @pytest.mark.parametrize("job", ["enrich_people", "check_suite", "monthly_quality_trend"])

@@ -1,6 +1,6 @@
 """The physical plans keep their intended shape: broadcast lookups, one scan, pruned columns."""
 
-from larkspur.plans import people
+from larkspur.plans import deliveries, people
 
 
 def _plan(df):
@@ -32,9 +32,16 @@ def test_filters_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(drop_month), EqualTo(drop_month,2024-11)]" in plan
 
 
-def test_value_counts_has_no_single_partition_window(spark, data_root):
-    plan = _plan(people.value_counts(spark, f"{data_root}/sf0.001"))
-    assert "SinglePartition" not in plan.split("Window")[0] if "Window" in plan else True
+def test_bodies_are_parsed_once(spark, data_root):
+    plan = _plan(deliveries.csv_scan_multiline(spark, f"{data_root}/sf0.001"))
+    filters = [line for line in plan.split("\n") if "Filter" in line and "FileScan" not in line]
+    assert filters and not any("regexp_extract_all" in line for line in filters)
+    assert sum("regexp_extract_all" in line for line in plan.split("\n")) <= 2
+
+
+def test_single_checks_read_only_what_they_need(spark, data_root):
+    assert "person_rows" not in _plan(people.check_type(spark, f"{data_root}/sf0.001"))
+    assert "Join" not in _plan(people.check_whitespace(spark, f"{data_root}/sf0.001"))
 
 
 def test_quantiles_never_gather_a_group_by_key(spark, data_root):
