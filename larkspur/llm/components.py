@@ -1,10 +1,8 @@
-"""Connected components of links between rows, within a task and across the cluster."""
+"""Groups of linked rows within a task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -18,30 +16,3 @@ def merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         np.minimum.at(roots, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
         while not np.array_equal(above := roots[roots], roots):
             roots = above
-
-
-def connected_components(links: DataFrame, folder: str) -> DataFrame:
-    """The smallest id that each linked id can reach: ``node, component``.
-
-    ``links`` has two BIGINT columns ``a`` and ``b``; ids without links are not in the result.
-    Each round points an id's larger neighbours, then its smaller ones, at its smallest
-    neighbour.  The rounds take the logarithm of the longest path, and each is stored in
-    ``folder``, so a lost executor costs one round at most.
-    """
-    spark = links.sparkSession
-    links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().write.parquet(f"{folder}/0")
-    seen, turn = None, 0
-    while True:
-        edges = spark.read.parquet(f"{folder}/{turn}")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        seen, turn = state, turn + 1
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        outward = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-        lowest = outward.groupBy("a").agg(F.min("b").alias("low"))
-        inward = outward.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        inward.where("a != b").distinct().write.parquet(f"{folder}/{turn}")
