@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from larkspur.operators.ranking import exact_quantiles, ordered_position
+from larkspur.operators.ranking import ordered_position, placed_quantiles, placed_values
 
 # Text that reads as a decimal number: optional sign, digits with an optional fraction, an
 # optional exponent, and white space only around it.
@@ -174,8 +174,8 @@ def describe_numeric(df: DataFrame, series: dict[str, Column], qs=(0.25, 0.5, 0.
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per series.
 
     ``series`` maps an output name to a numeric expression over ``df``.  The table is
-    unpivoted to ``(column_name, value)`` once; moments come from one grouped aggregate and the
-    quantiles from :func:`exact_quantiles`.
+    unpivoted to ``(column_name, value)`` and reduced to stored counts of distinct values, from
+    which moments and quantiles are derived.
     """
     names = list(series)
     long = df.select(
@@ -183,14 +183,21 @@ def describe_numeric(df: DataFrame, series: dict[str, Column], qs=(0.25, 0.5, 0.
             F.array(*[F.struct(F.lit(n).alias("column_name"), series[n].cast("double").alias("value")) for n in names])
         )
     ).where(F.col("value").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
+    placed = placed_values(long, "value", ["column_name"])
+    sums = placed.groupBy("column_name").agg(
+        F.sum("_n").alias("count"),
+        (F.sum(F.col("value") * F.col("_n")) / F.sum("_n")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_quantiles(long, "value", qs, group=["column_name"]).drop("value_count")
+    apart = F.sum(F.col("_n") * F.pow(F.col("value") - F.col("mean"), 2))
+    moments = (
+        placed.join(F.broadcast(sums), "column_name")
+        .groupBy("column_name", "count", "mean", "min", "max")
+        .agg(apart.alias("_apart"))
+        .withColumn("stddev", F.sqrt(F.try_divide(F.col("_apart"), F.col("count") - 1)))
+    )
+    quartiles = placed_quantiles(placed, "value", qs, ["column_name"]).drop("value_count")
     q_cols = [f"p{round(q * 100)}" for q in qs]
     listed = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
     # Both summaries hold one row per series, a number fixed by the caller.

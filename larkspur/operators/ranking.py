@@ -116,22 +116,30 @@ def row_numbers(df: DataFrame, order_by, within=(), output: str = "row_number",
     return pos.withColumn(output, F.col("_pos0") + 1).drop("_pos0")
 
 
+def placed_values(df: DataFrame, value: str, group=()) -> DataFrame:
+    """Each distinct non-NULL value of a group, with its repeats ``_n`` and the position ``_start``
+    of its first occurrence in the sorted values.
+
+    Repeats are counted by partial aggregation and the result is stored, so everything derived
+    from it reads the input once.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    return ordered_position(counts, [value], within=group, weight="_n", output="_start")
+
+
 def exact_quantiles(df: DataFrame, value: str, qs, group=(), prefix: str = "p") -> DataFrame:
+    """Exact quantiles of the non-NULL values; see :func:`placed_quantiles`."""
+    return placed_quantiles(placed_values(df, value, list(group)), value, qs, list(group), prefix)
+
+
+def placed_quantiles(placed: DataFrame, value: str, qs, group=(), prefix: str = "p") -> DataFrame:
     """Exact quantiles by linear interpolation: the q-quantile is the value at 0-based
-    position ``q * (n - 1)`` of the sorted non-NULL values, interpolated between neighbours.
+    position ``q * (n - 1)`` of the sorted values, interpolated between neighbours.
 
-    Values are first counted per distinct value (partial aggregation), so repeats cost
-    nothing; positions come from :func:`ordered_position`, so no group is held in one task.
+    ``placed`` comes from :func:`placed_values`, so no group is held in one task.
     Output: ``group`` columns, ``value_count`` and one DOUBLE column ``<prefix><100q>`` per q.
     """
-    group = list(group)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    placed = ordered_position(counts, [value], within=group, weight="_n", output="_start")
-    totals = counts.groupBy(*group).agg(F.sum("_n").alias("_total"))
+    totals = placed.groupBy(*group).agg(F.sum("_n").alias("_total"))
     # One row per group: broadcast it, so a group's many values are never gathered by key.
     if group:
         joined = placed.join(broadcast_if_small(totals), group)
