@@ -73,20 +73,24 @@ def _overwrite_batch(path: str):
 
 
 def check_counts_stream(
-    spark: SparkSession, landing: str, dictionary: Dictionary, output: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    landing: str,
+    dictionary: Dictionary,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep running per-file dirt counts over landed person rows.
 
-    A stateful streaming aggregate keyed by ``source_file``; its state lives in the
+    A stateful streaming aggregate keyed by ``source_file``, with the delivery month and arrival
+    time that all rows of a file share; its state lives in the
     checkpoint, and each batch's updated totals go to the idempotent sink.  Read the result
     with :func:`read_check_counts`.
     """
     rows = _landed(spark, landing, PERSON_ROW_SCHEMA, files_per_batch)
     flagged = with_known_flag(rows, dictionary)
     parsed = parse_date_form("start_date").getField("date")
-    counts = flagged.groupBy("source_file").agg(
-        F.min("drop_month").alias("drop_month"),
-        F.min("received_at").alias("received_at"),
+    counts = flagged.groupBy("source_file", "drop_month", "received_at").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(~F.col("_known_code")).alias("unknown_states"),
         F.count_if(F.col("start_date").isNotNull() & parsed.isNull()).alias("invalid_dates"),

@@ -78,3 +78,12 @@ def test_incremental_load_takes_each_file_once(spark, scratch):
     assert bad == [("b.csv", 2, 2)]
     checks = jobs.read_incremental_checks(spark, out)
     assert checks.where(F.col("check_name") == "all").count() >= 1
+
+
+def test_earliest_arrival_wins_whatever_file_it_landed_in(spark, scratch):
+    late = ("a.csv", "2024-01", dt.datetime(2024, 3, 1), HEADER + "\nLate,F,x,OH,1,bio,\n")
+    early = ("a.csv", "2024-01", dt.datetime(2024, 2, 1), HEADER + "\nEarly,F,x,OH,1,bio,\n")
+    for arrival in (late, early):
+        spark.createDataFrame([arrival], jobs.ARRIVAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    jobs.incremental_load_stream(spark, f"{scratch}/landing", _codes(spark), f"{scratch}/out", f"{scratch}/ckpt")
+    assert [r.name for r in jobs.read_incremental_records(spark, f"{scratch}/out").collect()] == ["Early"]
