@@ -1,8 +1,9 @@
 """Find license texts and notices in documents, with how much of them is there and where.
 
-Templates are indexed by winnowed fingerprints: of every few neighbouring word triples the one
-with the lowest hash.  Document triples that hit the index name a template and the place where
-it would start; a banded alignment around that place then measures what really matches.
+A notice is told from its siblings by the license's name, variant and version alone, so these
+words have to be there exactly; their occurrences are the places where a notice can be.  Other
+templates are indexed by winnowed fingerprints: of every few neighbouring word triples the one
+with the lowest hash.  A banded alignment around each such place then measures what matches.
 """
 
 from __future__ import annotations
@@ -20,14 +21,58 @@ from pyspark.sql import functions as F
 
 from larkspur.sources.tables import read_table
 
-# Notices and opening passages of widely used public licenses.
-TEMPLATES = {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {"GPL": "GNU General", "LGPL": "GNU Lesser General", "AGPL": "GNU Affero General"}
+_VERSIONED = {
+    "Apache": ("Apache License", ("1.0", "1.1", "2.0")),
+    "MPL": ("Mozilla Public License", ("1.0", "1.1", "2.0")),
+    "EPL": ("Eclipse Public License", ("1.0", "2.0")),
+}
+
+
+def _versions(name: str, version: str) -> list[str]:
+    """The ways to write a license's name with its version."""
+    return [f"{name}, version {version}", f"{name} v{version}", f"{name} {version}"]
+
+
+def _notices() -> dict[str, tuple[str, ...]]:
+    """One-line notices of licenses that differ in name, variant or version only."""
+    found = {f"{n} notice": (f"Released under the {{{n} License}}.",) for n in ("MIT", "MIT-0", "ISC", "BSD")}
+    for clauses in "234":
+        found[f"BSD-{clauses}-Clause notice"] = (f"Released under the {{BSD {clauses}-Clause License}}.",)
+    for short, (name, versions) in _VERSIONED.items():
+        for version in versions:
+            found[f"{short}-{version} notice"] = tuple(f"Licensed under the {{{n}}}." for n in _versions(name, version))
+    for short, name in _GNU.items():
+        found[f"{short} notice"] = (f"This work is licensed under the {{{name} Public License}}.",)
+        for version in {"GPL": "123", "LGPL": ("2.1", "3"), "AGPL": "3"}[short]:
+            wordings = _versions(f"{name} Public License", version)
+            label = version if "." in version else f"{version}.0"
+            found[f"{short}-{label} notice"] = tuple(f"This work is licensed under the {{{n}}}." for n in wordings)
+    for code, name in _CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            full = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            found[f"CC-{code}-{version} notice"] = (
+                f"Licensed under {{CC {code} {version}}}.",
+                f"This work is licensed under a {{Creative Commons {full} {version}}} International License.",
+            )
+    return found
+
+
+# Notices and opening passages of widely used public licenses, in one or more wordings.  Braces
+# hold the words that tell a license from its siblings.
+TEMPLATES: dict[str, str | tuple[str, ...]] = _notices() | {
     "Apache-2.0 header": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
-    "MIT notice": "Released under the MIT License.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
@@ -37,13 +82,12 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
     ),
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation"
-    ),
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+} | {
+    f"{short} header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        f"{{{name} Public License}} as published by the Free Software Foundation"
+    )
+    for short, name in _GNU.items()
 }
 SHINGLE = 3
 WINNOW = 2
@@ -60,40 +104,60 @@ def license_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_SEPARATE).split()
 
 
+@dataclass(frozen=True)
+class Template:
+    """One wording as word numbers, and the range of the words that have to match exactly."""
+
+    license: str
+    words: list[int]
+    name: slice | None
+
+
 @dataclass(frozen=True)
 class TemplateIndex:
-    """Templates as word numbers, and the places of their fingerprints by triple."""
+    """Templates, and where each indexed run of words stands in them, by its length and number."""
 
     numbers: dict[bytes, int]
-    templates: dict[str, list[int]]
-    places: dict[int, list[tuple[str, int]]]
+    templates: list[Template]
+    places: dict[int, dict[int, list[tuple[int, int]]]]
 
 
-def _triples(numbers: np.ndarray) -> np.ndarray:
-    """One number for each three neighbouring words that all occur in templates, 0 elsewhere."""
-    if len(numbers) < SHINGLE:
+def _runs(numbers: np.ndarray, length: int) -> np.ndarray:
+    """One number for each ``length`` neighbouring words that all occur in templates, 0 elsewhere."""
+    if len(numbers) < length:
         return np.zeros(0, dtype=np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(numbers, SHINGLE)
-    return np.where((windows > 0).all(axis=1), windows @ _FACTORS, 0)
+    windows = np.lib.stride_tricks.sliding_window_view(numbers, length)
+    return np.where((windows > 0).all(axis=1), windows @ _FACTORS[:length], 0)
 
 
-def index_templates(templates: Mapping[str, str]) -> TemplateIndex:
-    """Winnow the templates; one of fewer than three words cannot be found and is left out."""
+def _winnowed(runs: list[int]) -> set[int]:
+    """The places of the runs with the lowest hash among ``WINNOW`` neighbours."""
+    ranks = [xxhash.xxh64_intdigest(str(r).encode()) for r in runs]
+    windows = (range(at, min(at + WINNOW, len(ranks))) for at in range(max(1, len(ranks) - WINNOW + 1)))
+    return {min(window, key=lambda i: (ranks[i], -i)) for window in windows}
+
+
+def index_templates(templates: Mapping[str, str | tuple[str, ...]]) -> TemplateIndex:
+    """Index the names of notices, and winnowed word triples of other templates."""
     numbers: dict[bytes, int] = {}
-    texts, places = {}, defaultdict(list)
-    for name, text in templates.items():
-        words = [numbers.setdefault(w, len(numbers) + 1) for w in license_words(text)]
-        triples = _triples(np.array(words, dtype=np.int64)).tolist()
-        if not triples:
-            continue
-        texts[name] = words
-        ranks = [xxhash.xxh64_intdigest(str(t).encode()) for t in triples]
-        for at in range(max(1, len(ranks) - WINNOW + 1)):
-            window = range(at, min(at + WINNOW, len(ranks)))
-            lowest = min(window, key=lambda i: (ranks[i], -i))
-            if (name, lowest) not in places[triples[lowest]]:
-                places[triples[lowest]].append((name, lowest))
-    return TemplateIndex(numbers, texts, dict(places))
+    found, places = [], defaultdict(lambda: defaultdict(list))
+    for license_, wordings in templates.items():
+        for wording in (wordings,) if isinstance(wordings, str) else wordings:
+            before, name, after = (license_words(part) for part in (*re.split("[{}]", wording), "", "")[:3])
+            words = [numbers.setdefault(w, len(numbers) + 1) for w in before + name + after]
+            if not words:
+                continue
+            length = min(SHINGLE, len(name) or SHINGLE)
+            runs = _runs(np.array(words, dtype=np.int64), length).tolist()
+            if not runs:
+                continue
+            chosen = {len(before)} if name else _winnowed(runs)
+            for at in sorted(chosen):
+                places[length][runs[at]].append((len(found), at))
+            found.append(Template(license_, words, slice(len(before), len(before) + len(name)) if name else None))
+    if b"license" in numbers:
+        numbers.setdefault(b"licence", numbers[b"license"])
+    return TemplateIndex(numbers, found, {length: dict(runs) for length, runs in places.items()})
 
 
 def align(template: list[int], words: list[int], start: int, band: int = BAND) -> tuple[int, int, int]:
@@ -128,21 +192,27 @@ def find_licenses(text: str | None, index: TemplateIndex, least_coverage: float)
     """License, coverage, matched words and word range of each passage; of overlapping ones the longest match."""
     get = index.numbers.get
     numbers = [get(w, 0) for w in license_words(text)]
-    triples = _triples(np.array(numbers, dtype=np.int64))
     starts = defaultdict(set)
-    for at in np.flatnonzero(triples).tolist():
-        for name, place in index.places.get(int(triples[at]), ()):
-            starts[name].add(at - place)
+    for length, places in index.places.items():
+        runs = _runs(np.array(numbers, dtype=np.int64), length)
+        for at in np.flatnonzero(runs).tolist():
+            for number, place in places.get(int(runs[at]), ()):
+                starts[number].add(at - place)
     found = []
-    for name, begun in starts.items():
-        template, last = index.templates[name], None
+    for number, begun in starts.items():
+        template, last = index.templates[number], None
+        words, name = template.words, template.name
         for start in sorted(begun):
-            if last is not None and start - last <= BAND // 2:
+            if name:
+                named = slice(start + name.start, start + name.stop)
+                if numbers[named] != words[name]:
+                    continue
+            elif last is not None and start - last <= BAND // 2:
                 continue
             last = start
-            matched, first, end = align(template, numbers, start)
-            if matched >= least_coverage * len(template):
-                found.append((name, matched / len(template), matched, first, end))
+            matched, first, end = align(words, numbers, start)
+            if matched >= least_coverage * len(words) and (not name or first <= named.start and named.stop <= end):
+                found.append((template.license, matched / len(words), matched, first, end))
     kept: list[tuple[str, float, int, int, int]] = []
     taken_to = -1
     for passage in sorted(found, key=lambda p: (p[3], -p[2], p[0])):
@@ -155,7 +225,9 @@ def find_licenses(text: str | None, index: TemplateIndex, least_coverage: float)
     return kept
 
 
-def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, least_coverage: float = LEAST_COVERAGE
+) -> DataFrame:
     """One row per license passage in ``docs`` (``doc_id``, ``text``), with the columns of ``FOUND``.
 
     ``coverage`` is the share of the template's words that match in order, ``start`` and ``end``

@@ -170,6 +170,29 @@ def test_licenses_are_found_with_coverage_and_span(spark):
     assert (found[1].license, found[1].coverage, found[1].start, found[1].end) == ("MIT notice", 1.0, 1, 6)
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0 notice"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0 notice"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0 notice"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0 notice"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0 notice"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0 notice"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0 notice"),
+        ("This work is licensed under the GNU Lesser General Public License v2.1", "LGPL-2.1 notice"),
+        ("This work is licensed under the GNU General Public License.", "GPL notice"),
+        ("Licensed under the Mozilla Public License, Version 2.0.", "MPL-2.0 notice"),
+        ("Licensed under the Apache License 2.0", "Apache-2.0 notice"),
+        ("Released under the BSD License.", "BSD notice"),
+        ("Released under the Sample License.", None),
+    ],
+)
+def test_notices_are_told_from_their_siblings(text, expected):
+    found = licenses.find_licenses(f"some words {text} More words", licenses.index_templates(licenses.TEMPLATES), 0.8)
+    assert [f[0] for f in found] == ([expected] if expected else [])
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     rng = random.Random(4)
     made_up_insults = ["grobnik", "zorfbag"]  # invented for the test
