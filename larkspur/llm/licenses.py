@@ -2,8 +2,9 @@
 
 A notice is told from its siblings by the license's name, variant and version alone, so these
 words have to be there exactly; their occurrences are the places where a notice can be.  Other
-templates are indexed by winnowed fingerprints: of every few neighbouring word triples the one
-with the lowest hash.  A banded alignment around each such place then measures what matches.
+templates are indexed by runs of words short enough that every passage with the least coverage
+keeps one intact; of long templates, winnowing takes only some of the runs.  A banded alignment
+around each such place then measures what really matches.
 """
 
 from __future__ import annotations
@@ -137,8 +138,8 @@ def _winnowed(runs: list[int]) -> set[int]:
     return {min(window, key=lambda i: (ranks[i], -i)) for window in windows}
 
 
-def index_templates(templates: Mapping[str, str | tuple[str, ...]]) -> TemplateIndex:
-    """Index the names of notices, and winnowed word triples of other templates."""
+def index_templates(templates: Mapping[str, str | tuple[str, ...]], least_coverage: float = LEAST_COVERAGE) -> TemplateIndex:
+    """Index the templates so that every passage with ``least_coverage`` holds an indexed run."""
     numbers: dict[bytes, int] = {}
     found, places = [], defaultdict(lambda: defaultdict(list))
     for license_, wordings in templates.items():
@@ -147,11 +148,15 @@ def index_templates(templates: Mapping[str, str | tuple[str, ...]]) -> TemplateI
             words = [numbers.setdefault(w, len(numbers) + 1) for w in before + name + after]
             if not words:
                 continue
-            length = min(SHINGLE, len(name) or SHINGLE)
+            # Lost words and as many added ones as the band allows cut a passage into pieces; the longest has this many words.
+            lost = int(len(words) * (1 - least_coverage) + 1e-9)
+            intact = len(name) or -(-(len(words) - lost) // (lost + 1 + BAND))
+            length = max(1, min(SHINGLE, intact))
             runs = _runs(np.array(words, dtype=np.int64), length).tolist()
-            if not runs:
-                continue
-            chosen = {len(before)} if name else _winnowed(runs)
+            if name:
+                chosen = {len(before)}
+            else:
+                chosen = _winnowed(runs) if intact >= SHINGLE + WINNOW - 1 else set(range(len(runs)))
             for at in sorted(chosen):
                 places[length][runs[at]].append((len(found), at))
             found.append(Template(license_, words, slice(len(before), len(before) + len(name)) if name else None))
@@ -234,7 +239,7 @@ def scan_licenses(
     the range of the document's words.  NULL and empty texts hold none; repeated rows repeat
     their passages.
     """
-    index = index_templates(templates)
+    index = index_templates(templates, least_coverage)
     names = [field.split()[0] for field in FOUND.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

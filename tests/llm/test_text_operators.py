@@ -193,6 +193,13 @@ def test_notices_are_told_from_their_siblings(text, expected):
     assert [f[0] for f in found] == ([expected] if expected else [])
 
 
+def test_short_notices_are_found_with_a_word_lost():
+    made_up = licenses.TEMPLATES | {"Sample": "Take whatever seems useful"}
+    index = licenses.index_templates(made_up, 0.75)
+    for text, expected in (("Released under MIT License", "MIT notice"), ("Take whatever looks useful", "Sample")):
+        assert [f[0] for f in licenses.find_licenses(text, index, 0.75)] == [expected]
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     rng = random.Random(4)
     made_up_insults = ["grobnik", "zorfbag"]  # invented for the test
