@@ -1,14 +1,18 @@
-"""Score documents by a smoothed bigram model held in compact Elias-Fano tries.
+"""Score documents by a smoothed n-gram model held in compact Elias-Fano tries.
 
 Documents are packed into blocks of word numbers.  A block asks for what it needs, once per
-distinct word or pair: its questions, with its own training counts, go to shards that hold a
-range of the words or contexts.  A shard sums the counts of all blocks, builds its part of the
-model and answers in the order asked.  No task ever holds the whole model, and words or pairs
-cross the network once for each block, not for each occurrence.
+distinct word or n-gram: its questions, with its own training counts, go to shards.  A shard sums
+the counts of all blocks, builds its part of the model and answers in the order asked.  No task
+ever holds the whole model, and n-grams cross the network once for each block, not for each
+occurrence.  The number of shards grows with the corpus.
 
-A trie level keeps, for all its contexts in turn, the sorted successors.  Adding each context's
-base makes them one rising sequence, which Elias-Fano coding stores in a few bits an entry.  A
-successor is looked up relative to its context's base, in a file mapped into memory.
+Each level of the trie numbers its entries, and these numbers are the contexts of the next level.
+A level keeps, for all its contexts in turn, the sorted successors.  Adding each context's base
+makes them one rising sequence, which Elias-Fano coding stores in a few bits an entry, in a file
+mapped into memory; a second such sequence points to where each context's successors begin.
+
+The successors of a context stand in one shard, unless it is so frequent that they could fill
+it: then they are spread over all shards, and their kinds are summed for each context afterwards.
 
 Words are told apart by 64-bit hashes.
 """
@@ -18,6 +22,7 @@ from __future__ import annotations
 import tempfile
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -34,14 +39,15 @@ from larkspur.sources.tables import read_table
 
 BLOCK_TOKENS = 1_000_000
 SHARD_TOKENS = 2_000_000
-MOST_SHARDS = 256
+ORDER = 2
 PRIOR = 0.1
 HELD_OUT_SHARE = 10
-# Probabilities are kept as one byte on a logarithmic scale, rounded down; 0 stands for none.
-_STEP = 0.03
-_RANK_BITS = 24
+# Words and n-grams are numbered by shard and place in it; the highest number is the start of a text.
+_PLACE_BITS = 32
+_START = 2**63 - 1
 # No word holds white space, so this stands for the end of a text alone.
 _END = b"\n"
+_ANSWER = "block long, shard long, numbers binary, totals binary, kinds binary, contexts array<long>, context_kinds array<long>"
 _BLOCK = "block long, ids binary, known binary, held binary, lengths binary, tokens binary, hashes binary, n long"
 
 
@@ -66,6 +72,11 @@ class EliasFano:
             file.flush()
             return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
 
+    def values(self) -> np.ndarray:
+        """The whole sequence."""
+        high = np.flatnonzero(np.unpackbits(self.high)) - np.arange(len(self.low))
+        return (high << self.low_bits) | self.low
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value in the sequence, -1 where it is missing."""
         gaps = np.flatnonzero(np.unpackbits(self.high) == 0)
@@ -96,15 +107,6 @@ def expand(data: bytes, kind: str, rising: bool = False) -> np.ndarray:
     return np.cumsum(values, dtype=kind) if rising else values
 
 
-def quantise(shares: np.ndarray) -> np.ndarray:
-    codes = 255 - np.ceil(-np.log10(np.maximum(shares, 1e-9)) / _STEP)
-    return np.where(shares > 0, np.clip(codes, 1, 255), 0).astype(np.uint8)
-
-
-def restored(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, 10 ** ((codes.astype(float) - 255) * _STEP), 0.0)
-
-
 def is_held_out(doc_id: int | None) -> bool:
     return zlib.crc32(("" if doc_id is None else str(doc_id)).encode()) % HELD_OUT_SHARE == 0
 
@@ -154,9 +156,10 @@ def _read(row, *names: str) -> list[np.ndarray]:
     return [expand(row[n], kinds[n], rising=n == "hashes") for n in names]
 
 
-def _slices(shards: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    bounds = np.searchsorted(shards, np.arange(n_shards + 1))
-    return ((s, slice(a, b)) for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if a < b)
+def _slices(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each shard in a rising array, and where it stands there."""
+    present, begin = np.unique(shards, return_index=True)
+    return ((s, slice(a, b)) for s, a, b in zip(present.tolist(), begin, [*begin[1:], len(shards)], strict=True))
 
 
 def count_words(blocks: DataFrame, n_shards: int, path: str) -> DataFrame:
@@ -171,7 +174,7 @@ def count_words(blocks: DataFrame, n_shards: int, path: str) -> DataFrame:
                 held, lengths, tokens, hashes = _read(row, "held", "lengths", "tokens", "hashes")
                 counts = np.bincount(tokens[~np.repeat(held, lengths)], minlength=len(hashes)).astype(np.uint32)
                 shards = ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
-                parts = [(s, row["block"], squeeze(hashes[p], True), squeeze(counts[p])) for s, p in _slices(shards, n_shards)]
+                parts = [(s, row["block"], squeeze(hashes[p], True), squeeze(counts[p])) for s, p in _slices(shards)]
                 yield pd.DataFrame(parts, columns=["shard", "block", "hashes", "counts"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
@@ -179,7 +182,7 @@ def count_words(blocks: DataFrame, n_shards: int, path: str) -> DataFrame:
         words, place = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.bincount(place, np.concatenate([expand(c, "u4") for c in rows["counts"]])).astype(np.int64)
         shard = int(rows["shard"].iloc[0])
-        numbers, cuts = (place + (shard << _RANK_BITS)).astype(np.uint32), np.cumsum([len(a) for a in asked])[:-1]
+        numbers, cuts = place + (shard << _PLACE_BITS), np.cumsum([len(a) for a in asked])[:-1]
         told = zip(rows["block"], np.split(numbers, cuts), np.split(totals[place], cuts), strict=True)
         out = [(b, shard, squeeze(n, True), squeeze(c), 0, 0) for b, n, c in told]
         out.append((None, shard, b"", b"", int(totals.sum()), int((totals > 0).sum())))
@@ -193,61 +196,135 @@ def count_words(blocks: DataFrame, n_shards: int, path: str) -> DataFrame:
     return blocks.sparkSession.read.parquet(path)
 
 
-def _joined(rows: pd.DataFrame, column: str, kind: str) -> np.ndarray:
-    return np.concatenate([expand(data, kind, rising=column == "numbers") for data in rows.sort_values("shard")[column]])
+def _joined(rows: pd.DataFrame, column: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.int64), *(expand(data, "i8", column == "numbers") for data in rows[column].dropna())])
 
 
-def _pairs(row, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct pairs ``context * 2**32 + successor``, each token's pair, and whether it is for training."""
-    held, lengths, tokens = _read(row, "held", "lengths", "tokens")
-    after = numbers[tokens].astype(np.uint64)
-    before = np.empty_like(after)
-    before[1:] = after[:-1]
-    before[np.cumsum(lengths) - lengths] = np.uint64(2**32 - 1)
-    pairs, place = np.unique((before << np.uint64(32)) | after, return_inverse=True)
-    return pairs, place, ~np.repeat(held, lengths)
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values.astype(np.uint64) ^ (values.astype(np.uint64) >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(29))
 
 
-def _shard_of(contexts: np.ndarray, n_shards: int) -> np.ndarray:
-    return (contexts.astype(np.uint64) * np.uint64(2654435761) >> np.uint64(7)) % np.uint64(n_shards)
+@dataclass(frozen=True)
+class Grams:
+    """A block's distinct n-grams in the order of their shards, and the one that ends at each token (-1 for none).
 
+    Those of frequent contexts go to shards from ``n_shards`` on, which hold nothing else.
+    """
 
-def build_level(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, EliasFano, np.ndarray, np.ndarray]:
-    """A trie level from distinct sorted pairs: contexts, successors, their places, shares and what is left over.
-
-    Smoothing is by Witten and Bell: a context with ``t`` different successors in ``n``
-    occurrences leaves ``t / (n + t)`` to the words' own frequencies.
+    contexts: np.ndarray
+    successors: np.ndarray
+    shards: np.ndarray
+    place: np.ndarray
+    before: np.ndarray
+    context_counts: np.ndarray
+
+
+def block_grams(row: dict, answers: pd.DataFrame, order: int, n_shards: int, split_at: int) -> list[Grams]:
+    """The block's n-grams of 2 to ``order`` words, from the answers about all shorter ones."""
+    lengths, tokens = _read(row, "lengths", "tokens")
+    first = np.cumsum(lengths) - lengths
+    answers = answers.sort_values("shard")
+    about = answers[answers["level"] == 1]
+    words, counts = _joined(about, "numbers"), _joined(about, "totals")
+    # A text starts as often as it ends.
+    numbers, counts = np.append(words, _START), np.append(counts, counts[tokens[lengths[0] - 1]])
+    place, start, found = tokens.astype(np.int64), len(words), []
+    for level in range(2, order + 1):
+        before = np.roll(place, 1)
+        before[first] = start
+        there = np.flatnonzero(before >= 0)
+        distinct, at = np.unique(before[there] * len(words) + tokens[there], return_inverse=True)
+        context, successor = np.divmod(distinct, len(words))
+        shards = _mixed(numbers[context])
+        spread = _mixed(shards ^ _mixed(words[successor]))
+        frequent = counts[context] > split_at
+        shards = (np.where(frequent, spread, shards) % np.uint64(n_shards)).astype(np.int64) + frequent * n_shards
+        ordered = np.argsort(shards.astype(np.uint16) if 2 * n_shards <= 2**16 else shards, kind="stable")
+        back = np.empty_like(ordered)
+        back[ordered] = np.arange(len(ordered))
+        place = np.full(len(tokens), -1)
+        place[there] = back[at]
+        found.append(Grams(numbers[context[ordered]], words[successor[ordered]], shards[ordered], place, before, counts))
+        if level < order:
+            about, start = answers[answers["level"] == level], -1
+            numbers, counts = _joined(about, "numbers"), _joined(about, "totals")
+    return found
+
+
+def build_level(entries: np.ndarray, n_contexts: int, n_successors: int) -> tuple[EliasFano, EliasFano]:
+    """A trie level from sorted entries ``context * n_successors + successor``: these, and where each context's begin."""
+    begin = np.searchsorted(entries, np.arange(n_contexts + 1) * n_successors)
+    return EliasFano(entries, max(1, n_contexts * n_successors)), EliasFano(begin, len(entries) + 1)
+
+
+def answer_grams(rows: pd.DataFrame, n_shards: int, numbered: bool) -> pd.DataFrame:
+    """Sum the n-gram counts of all blocks, build the level and look every asked n-gram up in it.
+
+    Shards of frequent contexts add a row with the NULL block that has the kinds of successors they hold.
     """
-    contexts, at = np.unique(pairs >> np.uint64(32), return_inverse=True)
-    successors, relative = np.unique(pairs & np.uint64(2**32 - 1), return_inverse=True)
-    kinds, total = np.bincount(at, minlength=len(contexts)), np.bincount(at, counts, len(contexts))
-    entries = EliasFano(at * max(len(successors), 1) + relative, max(1, len(contexts) * len(successors)))
-    return contexts, successors, entries, quantise(counts / (total + kinds)[at]), quantise(kinds / (total + kinds))
-
-
-def answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sum the pair counts of all blocks, build the level and look every asked pair up in it."""
-    asked = [expand(p, "u8", True) for p in rows["pairs"]]
-    distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([expand(c, "u4") for c in rows["counts"]]), len(distinct))
-    trained = counts > 0
-    contexts, successors, entries, shares, rest = build_level(distinct[trained], counts[trained])
-    told, left = np.zeros(len(distinct), dtype=np.uint8), np.full(len(distinct), 255, dtype=np.uint8)
-    if len(contexts):
-        before, after = distinct >> np.uint64(32), distinct & np.uint64(2**32 - 1)
-        base = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-        offset = np.minimum(np.searchsorted(successors, after), len(successors) - 1)
-        known = contexts[base] == before
-        found = entries.find(base * len(successors) + offset)
-        told = np.where(known & (successors[offset] == after) & (found >= 0), shares[found], 0).astype(np.uint8)
-        left = np.where(known, rest[base], 255).astype(np.uint8)
-    cuts = np.cumsum([len(a) for a in asked])[:-1]
-    split = zip(rows["block"], np.split(told[place], cuts), np.split(left[place], cuts), strict=True)
-    shard = int(rows["shard"].iloc[0])
-    return pd.DataFrame([(b, shard, squeeze(t), squeeze(r)) for b, t, r in split], columns=["block", "shard", "told", "rest"])
-
-
-def score_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    asked = [expand(c, "i8", True) for c in rows["contexts"]]
+    contexts, at = np.unique(np.concatenate(asked), return_inverse=True)
+    successors, relative = np.unique(np.concatenate([expand(s, "i8") for s in rows["successors"]]), return_inverse=True)
+    distinct, place = np.unique(at * len(successors) + relative, return_inverse=True)
+    counts = np.bincount(place, np.concatenate([expand(c, "u4") for c in rows["counts"]]), len(distinct)).astype(np.int64)
+    trained = counts[counts > 0]
+    entries, pointers = build_level(distinct[counts > 0], len(contexts), len(successors))
+    found = entries.find(distinct)
+    totals = np.where(found >= 0, np.append(trained, 0)[found], 0)
+    kinds = np.diff(pointers.values())
+    shard, cuts = int(rows["shard"].iloc[0]), np.cumsum([len(a) for a in asked])[:-1]
+    split = shard >= n_shards
+    told = zip(rows["block"], rows["frequent"], *(np.split(v, cuts) for v in (place, totals[place], kinds[at])), strict=True)
+    out = [
+        (b, shard, squeeze(p + (shard << _PLACE_BITS), True) if numbered else None, squeeze(t), squeeze(k * (not split)), f, None)
+        for b, f, p, t, k in told
+    ]
+    if split:
+        out.append((None, shard, None, None, None, contexts, kinds))
+    return pd.DataFrame(out, columns=[f.split()[0] for f in _ANSWER.split(", ")]).astype({"block": "Int64"})
+
+
+def count_grams(blocks: DataFrame, answers: DataFrame, level: int, order: int, n_shards: int, split_at: int, path: str) -> DataFrame:
+    """Answer each block's n-grams of ``level`` words with their numbers, training counts and their contexts' kinds."""
+
+    def ask(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = rows.iloc[0]
+        grams = block_grams(row, answers, level, n_shards, split_at)[-1]
+        held, lengths = _read(row, "held", "lengths")
+        counted = grams.place[~np.repeat(held, lengths) & (grams.place >= 0)]
+        counts = np.bincount(counted, minlength=len(grams.shards)).astype(np.uint32)
+        # One of the shards that a frequent context is spread over passes the block's wish for its kinds on.
+        ordinary = np.searchsorted(grams.shards, n_shards)
+        frequent, first = np.unique(grams.contexts[ordinary:], return_index=True)
+        by_place = np.argsort(first)
+        frequent, first = frequent[by_place], first[by_place] + ordinary
+        parts = []
+        for shard, p in _slices(grams.shards):
+            wished = frequent[slice(*np.searchsorted(first, [p.start, p.stop]))]
+            sent = squeeze(grams.contexts[p], True), squeeze(grams.successors[p]), squeeze(counts[p])
+            parts.append((shard, row["block"], *sent, wished))
+        return pd.DataFrame(parts, columns=["shard", "block", "contexts", "successors", "counts", "frequent"])
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        return answer_grams(rows, n_shards, level < order)
+
+    asked = blocks.select("block", "held", "lengths", "tokens").groupBy("block").cogroup(answers.groupBy("block"))
+    asked = asked.applyInPandas(
+        ask, "shard long, block long, contexts binary, successors binary, counts binary, frequent array<long>"
+    )
+    asked.groupBy("shard").applyInPandas(answer, _ANSWER).write.parquet(path)
+    told = blocks.sparkSession.read.parquet(path)
+    kinds = told.where("block is null").select(F.explode(F.arrays_zip("contexts", "context_kinds")).alias("c"))
+    kinds = kinds.groupBy(F.col("c.contexts").alias("context")).agg(F.sum("c.context_kinds").alias("n"))
+    wished = told.where("block is not null").select("block", F.explode("contexts").alias("context"))
+    wished = wished.join(kinds, "context").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("c"))
+    wished = wished.select("block", F.col("c.context").alias("contexts"), F.col("c.n").alias("context_kinds"))
+    told = told.where("block is not null").drop("contexts", "context_kinds")
+    return told.unionByName(wished, allowMissingColumns=True).withColumn("level", F.lit(level))
+
+
+def score_documents(docs: DataFrame, folder: str | None = None, order: int = 2, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Score every text under a model learnt from the documents that are not held out.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row per row: ``doc_id``, ``held_out``,
@@ -255,45 +332,44 @@ def score_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     ``train_tokens``, ``base_score`` (by smoothed word frequencies alone) and ``score``, both
     log10 probabilities of the whole text.  NULL and empty texts are a lone end.  Rows without
     a ``doc_id`` are held out.
+
+    ``score`` takes up to ``order - 1`` preceding words into account.  Smoothing is by Witten and
+    Bell: a context with ``t`` different successors in ``n`` occurrences leaves ``t / (n + t)`` to
+    the context that is a word shorter, and the shortest to the words' own frequencies.
     """
     spark = docs.sparkSession
     folder = folder or work_area(spark, "language-model")
     blocks = pack_blocks(docs, f"{folder}/blocks")
     tokens = blocks.agg(F.sum("n")).first()[0] or 0
-    n_shards = max(1, min(MOST_SHARDS, -(-tokens // SHARD_TOKENS)))
+    n_shards, split_at = max(1, -(-tokens // shard_tokens)), shard_tokens // 4
     words = count_words(blocks, n_shards, f"{folder}/words")
     sums = words.where("block is null").agg(F.sum("n_tokens"), F.sum("n_words")).first()
     train_tokens, vocabulary = (int(x or 0) for x in sums)
-    words = words.where("block is not null").select("block", "shard", "numbers", "counts")
-
-    def ask(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = rows.iloc[0]
-        pairs, place, training = _pairs(row, _joined(answers, "numbers", "u4"))
-        counts = np.bincount(place[training], minlength=len(pairs)).astype(np.uint32)
-        shards = _shard_of(pairs >> np.uint64(32), n_shards).astype(np.int64)
-        order = np.argsort(shards, kind="stable")
-        pairs, counts, shards = pairs[order], counts[order], shards[order]
-        parts = [
-            (s, row["block"], squeeze(pairs[p], True), squeeze(counts[p])) for s, p in _slices(shards, n_shards)
-        ]
-        return pd.DataFrame(parts, columns=["shard", "block", "pairs", "counts"])
-
-    asked = blocks.groupBy("block").cogroup(words.groupBy("block"))
-    asked = asked.applyInPandas(ask, "shard long, block long, pairs binary, counts binary")
-    told = asked.groupBy("shard").applyInPandas(answer_pairs, "block long, shard long, told binary, rest binary")
-    answers = words.select("*", F.lit(None).cast("binary").alias("told"), F.lit(None).cast("binary").alias("rest")).unionByName(
-        told.select("*", F.lit(None).cast("binary").alias("numbers"), F.lit(None).cast("binary").alias("counts"))
-    )
+    words = words.where("block is not null")
+    answers = words.select("block", "shard", "numbers", F.col("counts").alias("totals"), F.lit(1).alias("level"))
+    for level in range(2, order + 1):
+        told = count_grams(blocks, answers, level, order, n_shards, split_at, f"{folder}/{level}")
+        answers = answers.unionByName(told, allowMissingColumns=True)
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row, about_words = rows.iloc[0], answers["told"].isna()
+        row = rows.iloc[0]
         ids, known_id, held, lengths, tokens = _read(row, "ids", "known", "held", "lengths", "tokens")
-        counts = _joined(answers[about_words], "counts", "i8")[tokens]
-        pairs, place, _ = _pairs(row, _joined(answers[about_words], "numbers", "u4"))
-        back = np.argsort(np.argsort(_shard_of(pairs >> np.uint64(32), n_shards), kind="stable"))[place]
-        told = restored(_joined(answers[~about_words], "told", "u1"))[back]
-        rest = restored(_joined(answers[~about_words], "rest", "u1"))[back]
+        answers = answers.sort_values("shard")
+        counts = _joined(answers[answers["level"] == 1], "totals")[tokens]
         alone = (counts + PRIOR) / (train_tokens + PRIOR * (vocabulary + 1))
+        chance = alone.copy()
+        for level, grams in enumerate(block_grams(row, answers, order, n_shards, split_at), 2):
+            about = answers[answers["level"] == level]
+            summed, about = about[about["totals"].isna()], about[about["totals"].notna()]
+            totals, kinds = _joined(about, "totals"), _joined(about, "kinds")
+            if len(summed):
+                contexts, n_kinds = summed["contexts"].iloc[0], summed["context_kinds"].iloc[0]
+                split = grams.shards >= n_shards
+                kinds[split] = n_kinds[np.searchsorted(contexts, grams.contexts[split])]
+            there = np.flatnonzero(grams.before >= 0)
+            there = there[grams.context_counts[grams.before[there]] > 0]
+            n, at = grams.context_counts[grams.before[there]], grams.place[there]
+            chance[there] = (totals[at] + kinds[at] * chance[there]) / (n + kinds[at])
         first = np.cumsum(lengths) - lengths
         return pd.DataFrame(
             {
@@ -303,14 +379,15 @@ def score_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
                 "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
                 "train_tokens": train_tokens,
                 "base_score": np.add.reduceat(np.log10(alone), first),
-                "score": np.add.reduceat(np.log10(told + rest * alone), first),
+                "score": np.add.reduceat(np.log10(chance), first),
             }
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    blocks = blocks.drop("hashes", "n")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model of the corpus."""
-    return score_documents(read_table(spark, data_dir, "documents"))
+    return score_documents(read_table(spark, data_dir, "documents"), order=ORDER)

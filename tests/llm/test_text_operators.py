@@ -155,6 +155,37 @@ def test_scores_agree_with_a_plain_bigram_model(spark):
         assert abs(row.score - sum(map(log10, model))) <= 0.031 * len(text)
 
 
+def plain_scores(texts, trained, order):
+    """Witten-Bell smoothed log10 probabilities, by dictionaries."""
+    counts, grams, kinds = Counter(w for t in trained for w in t), Counter(), Counter()
+    for text in trained:
+        padded = [None, *text]
+        grams.update(tuple(padded[i - n + 1 : i + 1]) for n in range(2, order + 1) for i in range(n - 1, len(padded)))
+    total = Counter()
+    for gram, n in grams.items():
+        total[gram[:-1]] += n
+        kinds[gram[:-1]] += 1
+    for text in texts:
+        padded, score = [None, *text], 0
+        for i in range(1, len(padded)):
+            p = (counts[padded[i]] + 0.1) / (sum(counts.values()) + 0.1 * (len(counts) + 1))
+            for n in range(2, min(order, i + 1) + 1):
+                gram = tuple(padded[i - n + 1 : i + 1])
+                if before := total[gram[:-1]]:
+                    p = (grams[gram] + kinds[gram[:-1]] * p) / (before + kinds[gram[:-1]])
+            score += log10(p)
+        yield score
+
+
+@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 20), (2, 10_000_000)])
+def test_scores_do_not_depend_on_the_number_of_shards(spark, order, shard_tokens):
+    texts = made_up_texts(80)
+    rows = language_model.score_documents(documents(spark, texts), order=order, shard_tokens=shard_tokens).collect()
+    tokens = [[*lowered(texts[r.doc_id or 0]).encode().split(), b"\n"] for r in rows]
+    expected = plain_scores(tokens, [t for r, t in zip(rows, tokens, strict=True) if not r.held_out], order)
+    assert [r.score for r in rows] == pytest.approx(list(expected))
+
+
 def test_elias_fano_finds_what_it_holds():
     values = np.unique(np.random.default_rng(2).integers(0, 10_000, size=900))
     found = language_model.EliasFano(values, 10_000).find(np.arange(10_000))
