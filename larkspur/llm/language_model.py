@@ -39,7 +39,7 @@ from larkspur.sources.tables import read_table
 
 BLOCK_TOKENS = 1_000_000
 SHARD_TOKENS = 2_000_000
-ORDER = 2
+ORDER = 3
 PRIOR = 0.1
 HELD_OUT_SHARE = 10
 # Words and n-grams are numbered by shard and place in it; the highest number is the start of a text.

@@ -177,7 +177,7 @@ def plain_scores(texts, trained, order):
         yield score
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 20), (2, 10_000_000)])
+@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 20), (3, 400), (3, 10_000_000)])
 def test_scores_do_not_depend_on_the_number_of_shards(spark, order, shard_tokens):
     texts = made_up_texts(80)
     rows = language_model.score_documents(documents(spark, texts), order=order, shard_tokens=shard_tokens).collect()
