@@ -132,6 +132,20 @@ def proximity_matches(phrases: DataFrame, shifted: DataFrame, slop: int) -> Data
     return found.join(broadcast_if_small(windows), "item_key").where(F.exists("windows", complete)).select("doc_id", "item_key").distinct()
 
 
+def meetings_by_document(meetings: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The meeting points of each document, ``met_id``, with their phrases.
+
+    They are marked for broadcast by their own number: few documents can have very many of them.
+    """
+    found = (
+        meetings.join(broadcast_if_small(phrases), "item_key")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item_start", "item_ids", "item_words", "width", "windows")).alias("meetings"))
+        .withColumnRenamed("doc_id", "met_id")
+    )
+    return F.broadcast(found) if meetings.count() <= BROADCAST_MEETINGS else found
+
+
 def _spans(doc_words: Column, meeting: Column) -> Column:
     """The document spans ``[start, end)`` of the item's windows that stand there word for word."""
     width = meeting["width"]
@@ -179,13 +193,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     exact_meetings(phrases, shifted_postings(phrases, terms, postings)).write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
-    candidates = (
-        meetings.join(broadcast_if_small(phrases), "item_key")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_start", "item_ids", "item_words", "width", "windows")).alias("meetings"))
-        .withColumnRenamed("doc_id", "met_id")
-    )
-    candidates = broadcast_if_small(candidates, known_bound=meetings.count(), limit=BROADCAST_MEETINGS)
+    candidates = meetings_by_document(meetings, phrases)
 
     def judged(doc_words: Column) -> Column:
         matches = F.filter(

@@ -9,6 +9,7 @@ from math import log10
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from larkspur.llm import decontamination, language_model, licenses, mixing, simhash, toxicity
 
@@ -64,6 +65,17 @@ def test_contamination_of_empty_tables(spark):
     assert decontamination.contamination(docs.limit(0), items).count() == 0
 
 
+@pytest.mark.parametrize(("most", "sent"), [(100, True), (99, False)])
+def test_a_document_with_many_meeting_points_is_not_broadcast(spark, monkeypatch, most, sent):
+    monkeypatch.setattr(decontamination, "BROADCAST_MEETINGS", most)
+    phrases = decontamination.benchmark_phrases(spark.createDataFrame([(9, "word")], "item_id long, text string"))
+    phrases = phrases.withColumn("windows", F.array(F.struct(F.lit(0).alias("start"), F.array(F.lit(0)).alias("places"))))
+    meetings = spark.range(100).select(F.lit(1).alias("doc_id"), F.col("id").alias("item_start")).crossJoin(phrases.select("item_key"))
+    found = decontamination.meetings_by_document(meetings, phrases)
+    assert found._jdf.queryExecution().analyzed().toString().startswith("ResolvedHint") == sent
+    assert [len(r.meetings) for r in found.collect()] == [100]
+
+
 @pytest.mark.parametrize(("slop", "expected"), [(0, {1}), (1, {1, 2}), (5, {1, 2, 3})])
 def test_proximity_matches_allow_displaced_terms(spark, tmp_path, slop, expected):
     docs = [(1, "x alpha beta gamma"), (2, "alpha y beta gamma"), (3, "alpha y y y y gamma beta"), (4, "gamma " + "y " * 30 + "alpha beta")]
