@@ -17,6 +17,7 @@ from larkspur.plans.publishing import publish_if_clean
 from larkspur.sources import drops as dr
 from larkspur.sources.dictionary import load_dictionary
 from larkspur.sources.files import read_csv, work_area, write_parquet
+from larkspur.sources.split_csv import parse_files
 from larkspur.sources.tables import CSV_DROPS, read_table
 
 OUTPUT_COLUMNS = (
@@ -124,15 +125,13 @@ def enrich_files(spark: SparkSession, input_path: str, dictionary_path: str, tar
     """Cleanse CSV files and publish them as ``<target>.snappy.parquet`` and ``<target>.csv``.
 
     ``input_path`` is a file or a folder with subfolders, ``dictionary_path`` a headed CSV file
-    of codes and names.  Each file is parsed by its own header, so Spark reads it as one value.
-    Records with a wrong field count go to ``<target>_set_aside.snappy.parquet``.  Nothing is
+    of codes and names.  Each file is parsed by its own header, and large files are read by many
+    tasks.  Records with a wrong field count go to ``<target>_set_aside.snappy.parquet``.  Nothing is
     published when a check fails.  Returns the published Parquet rows.
     """
     codes = load_dictionary(read_csv(spark, dictionary_path))
-    files = spark.read.option("recursiveFileLookup", "true").text(input_path, wholetext=True)
-    bodies = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
     records = work_area(spark, "parsed")
-    dr.parse_bodies(bodies).write.parquet(records)
+    parse_files(spark, input_path).write.parquet(records)
     parsed = spark.read.parquet(records)
     cleansed = enrich(parsed.where("well_formed").select(*dr.PERSON_FIELDS), codes)
     base, _, name = target.rpartition("/")
@@ -141,6 +140,11 @@ def enrich_files(spark: SparkSession, input_path: str, dictionary_path: str, tar
     return spark.read.parquet(result.paths["parquet"])
 
 
+def large_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed records of one large CSV file, whose reading is divided among many tasks."""
+    return parse_files(spark, path).where("well_formed").select("record_no", *dr.PERSON_FIELDS)
+
+
 def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery month: landed person rows and records against the records parsed from
     that month's delivered files (latest arrivals), with the records set aside.

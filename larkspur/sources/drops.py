@@ -92,11 +92,16 @@ def _placed_fields(bodies: DataFrame, records: Column, keep, columns, number: st
         F.try_element_at("_parsed", F.lit(1)).alias("_header"),
         F.posexplode(F.slice("_parsed", 2, F.greatest(F.size("_parsed") - 1, F.lit(0)))).alias("_pos", "_fields"),
     )
+    return place_fields(rows.withColumn(number, (F.col("_pos") + 1).cast("bigint")), keep, columns, number, strict)
+
+
+def place_fields(rows: DataFrame, keep, columns, number: str, strict: bool = True) -> DataFrame:
+    """Records with their ``_fields`` placed under the names of their file's ``_header``."""
     well_formed = F.size("_fields") == F.size("_header")
     values = [_field_by_name(F.col("_header"), F.col("_fields"), c) for c in columns]
     return rows.select(
         *keep,
-        (F.col("_pos") + 1).cast("bigint").alias(number),
+        number,
         F.size("_fields").alias("field_count"),
         F.size("_header").alias("header_count"),
         *([well_formed.alias("well_formed")] if strict else []),
