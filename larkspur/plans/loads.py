@@ -8,6 +8,7 @@ person or version are then combined from the monthly partitions in one pass.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from larkspur.operators.joins import broadcast_if_small
 from larkspur.operators.records import dedupe_records
 from larkspur.plans.people import dictionary, people
 from larkspur.sources.files import work_area
+from larkspur.sources.versions import read_current, read_versions, remove_rows, replace_parts, seen_until, undo
 
 MONTH = "load_month"
 
@@ -53,23 +55,19 @@ def delivery_months(landed: DataFrame) -> list[str]:
 def load_months(
     landed: DataFrame, months: Iterable[str], path: str, prepare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Replace the partitions of ``months`` in the table at ``path`` by ``prepare`` of their rows.
+    """Replace ``months`` in the versioned table at ``path`` by ``prepare`` of their rows, in one step.
 
     ``landed`` comes from :func:`split_by_month`.  Several months load in one job, with the same
     result as one run for each.  A month without rows is refused before anything is written,
-    because writing no rows would silently keep its old partition.  Returns the whole table.
+    because an empty delivery is more likely a fault than news.  Returns the whole table.
     """
     months = list(months)
     batch = landed.where(F.col(MONTH).isin(months))
     if missing := sorted(set(months) - set(delivery_months(batch))):
         raise EmptyMonthError(f"no input rows for {', '.join(missing)}")
     prepared = prepare(batch)
-    _replace_months(prepared, path)
-    return read_months(landed.sparkSession, path, prepared.schema)
-
-
-def _replace_months(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+    replace_parts(prepared, path, MONTH, months)
+    return read_current(landed.sparkSession, path, MONTH, prepared.schema)
 
 
 def _load_all(spark: SparkSession, data_dir: str, path: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -115,25 +113,64 @@ def person_history(spark: SparkSession, data_dir: str, monthly_path: str | None
     return version_records(monthly.drop(MONTH))
 
 
+def catch_up(
+    landed: DataFrame, run_at: dt.datetime, path: str, prepare: Callable[[DataFrame], DataFrame]
+) -> list[tuple[dt.datetime, str, int, int]]:
+    """The scheduled run at ``run_at``: load every month with rows received since the run before.
+
+    The lake's log keeps the time until which a load has seen its input, in the same step that
+    makes the load current.  A run that is repeated therefore finds nothing new, and one after a
+    missed or stopped run does that one's work too.  Returns, for each month loaded, the time of
+    the run, the month, its new rows and its rows in the lake.  ``run_at`` needs a time zone.
+    """
+    before, until = seen_until(landed.sparkSession, path), int(run_at.timestamp())
+    seen = landed.where(F.col("received_at") < F.timestamp_seconds(F.lit(until)))
+    is_new = F.lit(True) if before is None else F.col("received_at") >= F.timestamp_seconds(F.lit(before))
+    counts = seen.groupBy(MONTH).agg(F.count_if(is_new).alias("new_rows"), F.count("*").alias("row_count"))
+    news = counts.where("new_rows > 0").orderBy(MONTH).collect()
+    if news:
+        months = [r[MONTH] for r in news]
+        replace_parts(prepare(seen.where(F.col(MONTH).isin(months))), path, MONTH, months, until)
+    return [(run_at, *r) for r in news]
+
+
+def catch_up_months(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """All monthly runs, at 00:00 UTC on the first of a month, until every landed row is in the lake.
+
+    Months in which nothing was received need no run.
+    """
+    codes = dictionary(spark, data_dir)
+    landed = split_by_month(people(spark, data_dir), work_area(spark, "landed"))
+    path = lake_path or work_area(spark, "catch-up-lake")
+    # The UTC day, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    starts = sorted(r[0] for r in landed.select(F.add_months(F.trunc(day, "month"), 1)).distinct().collect())
+    runs = [dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc) for d in starts]
+    loaded = [row for run_at in runs for row in catch_up(landed, run_at, path, lambda rows: enrich(rows, codes))]
+    return spark.createDataFrame(loaded, "run_at timestamp, load_month string, new_rows long, row_count long")
+
+
+def undo_month(spark: SparkSession, path: str, month: str, columns: StructType) -> DataFrame:
+    """Return readers to the load before a month's current one, and list all loads of the lake.
+
+    Fails, changing nothing, if the month has no other load.  Returns ``load_month, load_no,
+    row_count, named_states`` (rows with a state) and ``is_current`` for every complete load.
+    """
+    undo(spark, path, month)
+    rows = read_versions(spark, path, MONTH, columns)
+    return rows.groupBy(MONTH, F.col("version").alias("load_no")).agg(
+        F.count("*").alias("row_count"), F.count("state").alias("named_states"), F.bool_or(F.col("version_state") == "current").alias("is_current")
+    )
+
+
 def erase_persons(lake: DataFrame, path: str, requests: DataFrame, key: str = "person_id") -> DataFrame:
-    """Remove every row of the requested persons from the monthly lake at ``path``.
+    """Remove every row of the requested persons from the monthly lake at ``path``, earlier loads included.
 
     ``lake`` is the lake's table and ``requests`` holds ids in its column ``key``; repeated and
-    unknown ids do no harm.  Only months that hold a requested person are written again, from a
-    copy of their other rows, so a run that stops half-way is put right by running it again.  A
-    month left without rows keeps an empty folder, which readers do not see.
+    unknown ids do no harm.  Only months that hold a requested person are written again.  Readers
+    see each month whole at any time, and a run that stops half-way is put right by running it again.
     """
     spark = lake.sparkSession
     wanted = broadcast_if_small(requests.select(key).distinct())
-    held = delivery_months(lake.join(wanted, key, "left_semi"))
-    if not held:
-        return lake
-    kept_path = work_area(spark, "kept")
-    lake.where(F.col(MONTH).isin(held)).join(wanted, key, "left_anti").write.partitionBy(MONTH).parquet(kept_path)
-    kept = read_months(spark, kept_path, lake.schema)
-    _replace_months(kept, path)
-    for month in sorted(set(held) - set(delivery_months(kept))):
-        # Partitioned once more, because a plain write of no rows would leave a file without rows.
-        nothing = kept.limit(0).drop(MONTH)
-        nothing.write.mode("overwrite").partitionBy("drop_month").parquet(f"{path}/{MONTH}={month}")
-    return read_months(spark, path, lake.schema)
+    remove_rows(spark, path, MONTH, lake.schema, wanted, key, work_area(spark, "kept"))
+    return read_current(spark, path, MONTH, lake.schema)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from larkspur.operators.checks import ChecksFailed, cleansing_checks, run_checks
 from larkspur.operators.cleansing import enrich
@@ -18,6 +19,18 @@ from larkspur.operators.joins import broadcast_if_small
 from larkspur.operators.records import RECORD_KEY, quarantine_reasons
 from larkspur.plans.people import dictionary, people
 from larkspur.sources.files import publish, read_csv, work_area, write_csv, write_parquet
+from larkspur.sources.versions import read_current, replace_parts
+
+QUARANTINE = StructType(
+    [
+        StructField("person_id", LongType()),
+        StructField("source_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("state", StringType()),
+        StructField("start_date", StringType()),
+        StructField("reasons", ArrayType(StringType())),
+    ]
+)
 
 
 def csv_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -109,19 +122,29 @@ def checked_publish(spark: SparkSession, data_dir: str, base_uri: str | None = N
     return result.report
 
 
+_WHOLE = "part"
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The current quarantine table of a path."""
+    return read_current(spark, path, _WHOLE, QUARANTINE).drop(_WHOLE)
+
+
+def _replace_quarantine(rows: DataFrame, path: str) -> None:
+    replace_parts(rows.select(*QUARANTINE.names).withColumn(_WHOLE, F.lit("all")), path, _WHOLE, ["all"])
+
+
 def split_quarantine(df: DataFrame, dictionary_, quarantine_path: str, clean_path: str, mode: str = "errorifexists") -> dict:
     """Write rows with an unknown state or an invalid start date to a quarantine table, with
     their reasons, and cleanse the other rows into the clean table.
 
     The quarantine table has a few narrow columns, so it is written by a narrow scan of its own.
+    It keeps its earlier versions and is read by :func:`read_quarantine`.
     """
     tagged = quarantine_reasons(df, dictionary_)
-    bad = tagged.where(F.size("reasons") > 0).select(
-        "person_id", "source_file", "line_no", "state", "start_date", "reasons"
-    )
     good = enrich(tagged.where(F.size("reasons") == 0).drop("reasons"), dictionary_)
-    write_parquet(bad, quarantine_path, mode)
     write_parquet(good, clean_path, mode)
+    _replace_quarantine(tagged.where(F.size("reasons") > 0), quarantine_path)
     return {"quarantine": quarantine_path, "clean": clean_path}
 
 
@@ -131,27 +154,26 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, base_uri: str | None
     paths = split_quarantine(
         people(spark, data_dir), dictionary(spark, data_dir), f"{base}/quarantine", f"{base}/clean"
     )
-    return spark.read.parquet(paths["quarantine"])
+    return read_quarantine(spark, paths["quarantine"])
 
 
 def release_quarantine(landed: DataFrame, dictionary_, quarantine_path: str, clean_path: str) -> DataFrame:
     """Judge quarantined rows again by a newer dictionary and move those now clean to the clean table.
 
-    The quarantine names records; their full rows come from ``landed``.  The new quarantine table
-    is stored beside the old one first, then the released rows are added, then the old table is
-    replaced.  A run that stopped in between is put right by running it again: records that the
-    clean table already holds are not added twice.  Returns the released rows, cleansed.
+    The quarantine names records; their full rows come from ``landed``.  The released rows are
+    added first, and then a new version of the quarantine table replaces the old one in one step.
+    A run that stopped in between is put right by running it again: records that the clean table
+    already holds are not added twice.  Returns the released rows, cleansed.
     """
     spark = landed.sparkSession
     staged = work_area(spark, "release")
-    columns = spark.read.parquet(quarantine_path).columns
-    write_parquet(quarantine_reasons(spark.read.parquet(quarantine_path).drop("reasons"), dictionary_), f"{staged}/judged")
-    judged = spark.read.parquet(f"{staged}/judged").select(*columns)
+    write_parquet(quarantine_reasons(read_quarantine(spark, quarantine_path).drop("reasons"), dictionary_), f"{staged}/judged")
+    judged = spark.read.parquet(f"{staged}/judged")
     free = judged.where(F.size("reasons") == 0).select(*RECORD_KEY).distinct()
     new = free.join(spark.read.parquet(clean_path).select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
     rows = landed.join(broadcast_if_small(new), list(RECORD_KEY), "left_semi").select(*landed.columns)
     released = enrich(rows, dictionary_)
     write_parquet(released, f"{staged}/released")
     write_parquet(spark.read.parquet(f"{staged}/released"), clean_path, mode="append")
-    write_parquet(judged.where(F.size("reasons") > 0), quarantine_path, mode="overwrite")
+    _replace_quarantine(judged.where(F.size("reasons") > 0), quarantine_path)
     return spark.read.parquet(f"{staged}/released")

@@ -110,7 +110,7 @@ def test_quarantine_and_release(spark, landing, scratch):
     old = load_dictionary(spark.createDataFrame([("ME", "Maine")], "state_abbr string, state_name string"))
     paths = {"quarantine_path": f"{scratch}/quarantine", "clean_path": f"{scratch}/clean"}
     publishing.split_quarantine(rows, old, **paths)
-    held = spark.read.parquet(paths["quarantine_path"])
+    held = publishing.read_quarantine(spark, paths["quarantine_path"])
     assert sorted((r.person_id, r.line_no, r.reasons) for r in held.collect()) == [
         (1, 1, ["unknown_state"]),
         (1, 1, ["unknown_state"]),
@@ -123,7 +123,7 @@ def test_quarantine_and_release(spark, landing, scratch):
     assert sorted((r.person_id, r.state) for r in released.collect()) == [(1, "Ohio"), (1, "Ohio"), (5, "Ohio")]
     expected = publishing.split_quarantine(rows, full, f"{scratch}/full-quarantine", f"{scratch}/full-clean")
     for _ in range(2):
-        assert _sorted(spark.read.parquet(paths["quarantine_path"])) == _sorted(spark.read.parquet(expected["quarantine"]))
+        assert _sorted(publishing.read_quarantine(spark, paths["quarantine_path"])) == _sorted(publishing.read_quarantine(spark, expected["quarantine"]))
         assert _sorted(spark.read.parquet(paths["clean_path"])) == _sorted(spark.read.parquet(expected["clean"]))
         assert publishing.release_quarantine(rows, full, **paths).count() == 0
 
