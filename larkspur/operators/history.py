@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.ranking import row_numbers
+from larkspur.operators.ranking import ordered_position, row_numbers
 
 LATEST_ORDER = ("received_at", "source_file", "line_no")
 # Most records one key may have for its versions to be numbered by a window in one task.
@@ -62,3 +62,19 @@ def version_records(
         following, F.col(key).eqNullSafe(F.col("_nk")) & (F.col("version") == F.col("_nv")), "left"
     )
     return joined.select(*records.columns, "version", "valid_to", F.col("_nv").isNull().alias("is_current"))
+
+
+def versions_as_of(versions: DataFrame, events: DataFrame, at: str, key: str = "person_id", work_dir: str | None = None) -> DataFrame:
+    """The version of each event's key that was in force at the event's time ``at``.
+
+    ``versions`` comes from :func:`version_records`, and ``events`` has a unique ``event_id``.  The
+    version in force is the last one received at or before ``at``.  Its number is how many versions
+    precede the event in the common order of time, which :func:`ordered_position` finds without
+    gathering a key in one task.  Returns ``event_id`` and ``version``, 0 if there was none yet.
+    """
+    order = ["_at", "_event", "source_file", "line_no", "event_id"]
+    past = versions.select(key, F.col("received_at").alias("_at"), F.lit(0).alias("_event"), "source_file", "line_no", F.lit(1).alias("_n"))
+    asked = events.select(key, F.col(at).alias("_at"), F.lit(1).alias("_event"), "event_id", F.lit(0).alias("_n"))
+    merged = past.unionByName(asked, allowMissingColumns=True)
+    placed = ordered_position(merged, order, [key], "_n", "version", work_dir)
+    return placed.where("_event = 1").select("event_id", F.col("version").cast("int").alias("version"))

@@ -27,7 +27,10 @@ from larkspur.operators import checks as chk
 from larkspur.operators import profile, records, sampling
 from larkspur.operators.cleansing import enrich, normalize_dates, swap_codes, swap_codes_map
 from larkspur.operators.cleansing import reformat_postcode as add_postcode_pl
+from larkspur.operators.suggestions import suggest_codes
+from larkspur.operators.summaries import profile_ranges, summarize
 from larkspur.sources.dictionary import Dictionary, load_dictionary
+from larkspur.sources.drops import PERSON_FIELDS
 from larkspur.sources.files import work_area
 from larkspur.sources.tables import PERSON_ROWS, STATE_CODES, read_table
 
@@ -405,3 +408,27 @@ def person_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """One identity for all person ids that stand for the same name and birthdate."""
     return records.link_persons(people(spark, data_dir), work_area(spark, "identities"))
+
+
+def suggest_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unknown state value the dictionary entries that it most likely means."""
+    return suggest_codes(people(spark, data_dir), read_table(spark, data_dir, STATE_CODES), "state", "state_abbr", "state_name")
+
+
+def year_profile(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The landed columns over the year up to each delivery month, from one stored summary per month and column."""
+    path = path or work_area(spark, "monthly-summaries")
+    summarize(people(spark, data_dir), PERSON_FIELDS, "drop_month").write.parquet(path)
+    summaries = spark.read.parquet(path)
+    months = summaries.select("drop_month").distinct()
+    number = F.substring("drop_month", 1, 4).cast("int") * 12 + F.substring("drop_month", 6, 2).cast("int")
+    numbered = months.withColumn("_no", number)
+    before = numbered.select(F.col("drop_month").alias("year_to"), F.explode(F.sequence(F.col("_no") - 11, F.col("_no"))).alias("_no"))
+    profiles = profile_ranges(summaries, before.join(numbered, "_no").drop("_no"), "drop_month", "year_to")
+    return profiles.withColumnRenamed("year_to", "drop_month")
+
+
+def sample_for_totals(spark: SparkSession, data_dir: str, n: int = 1_000, seed: int = 42) -> DataFrame:
+    """A weighted sample of records from which the text delivered per month, or for any other group, can be estimated."""
+    amounts = people(spark, data_dir).select("source_file", "line_no", "drop_month", char_length("bio").cast("bigint").alias("amount"))
+    return sampling.sample_for_totals(amounts.dropDuplicates(["source_file", "line_no"]), "amount", n, seed)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PERSON_ROWS = "person_rows"
 CSV_DROPS = "csv_drops"
+REGISTRATIONS = "registrations"
 STATE_CODES = "state_codes"
 
 
