@@ -11,19 +11,30 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from larkspur.operators.cleansing import enrich
-from larkspur.operators.history import latest_records, version_records
+from larkspur.operators.history import LATEST_ORDER, latest_records, version_records
 from larkspur.operators.joins import broadcast_if_small
 from larkspur.operators.records import dedupe_records
 from larkspur.plans.people import dictionary, people
+from larkspur.sources.drops import PERSON_FIELDS
 from larkspur.sources.files import work_area
 from larkspur.sources.versions import read_current, read_versions, remove_rows, replace_parts, seen_until, undo
 
 MONTH = "load_month"
+# Parts of the current person table; a merge writes those again that hold one of its persons.
+BUCKETS = 64
+_BUCKET = "bucket"
+CHANGE = StructType(
+    [
+        StructField("is_current", BooleanType()),
+        StructField("change", StringType()),
+        StructField("changed_columns", ArrayType(StringType())),
+    ]
+)
 
 
 class EmptyMonthError(ValueError):
@@ -113,6 +124,54 @@ def person_history(spark: SparkSession, data_dir: str, monthly_path: str | None
     return version_records(monthly.drop(MONTH))
 
 
+def merge_months(landed: DataFrame, months: Iterable[str], path: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the latest record of every person in ``months`` into the person table at ``path``.
+
+    The table is stored in buckets of ``person_id``, and only buckets that hold a person of these
+    months are written again, all in one step.  They also keep each month's changes.  Several
+    months merge in one job, with the same result as one run for each in ascending order.
+    """
+    spark = landed.sparkSession
+    latest = latest_records(landed.where(F.col(MONTH).isin(list(months))), [MONTH, "person_id"])
+    news = prepare(latest).withColumn(_BUCKET, F.pmod(F.xxhash64("person_id"), F.lit(BUCKETS)).cast("string"))
+    staged = work_area(spark, "merge")
+    news.write.parquet(staged)
+    news = spark.read.parquet(staged)
+    touched = [r[0] for r in news.select(_BUCKET).distinct().collect()]
+    stored = StructType([*news.schema.fields, *CHANGE.fields])
+    before = read_current(spark, path, _BUCKET, stored).where(F.col(_BUCKET).isin(touched) & F.col("is_current"))
+    # The stored row comes first, without a month, and the months follow in order.
+    rows = before.withColumn(MONTH, F.lit(None).cast("string")).drop(*CHANGE.names).unionByName(news)
+    in_order = Window.partitionBy("person_id").orderBy(F.col(MONTH).asc_nulls_first())
+    age = F.struct(*LATEST_ORDER)
+    seen = F.max(age).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    winners = rows.withColumn("_seen", seen).where(F.col("_seen").isNull() | (age > F.col("_seen"))).drop("_seen")
+    fields = F.struct(*PERSON_FIELDS)
+    last = F.lag(fields).over(in_order)
+    differs = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_last")[c]), F.lit(c)) for c in PERSON_FIELDS]), lambda c: c.isNotNull())
+    change = F.when(F.col(MONTH).isNotNull(), F.when(F.col("_last").isNull(), "new").otherwise("replaced"))
+    merged = winners.withColumns({"_last": last, "is_current": F.lead(F.lit(1)).over(in_order).isNull()}).withColumns(
+        {"change": change, "changed_columns": F.when(change == "replaced", differs)}
+    )
+    replace_parts(merged.select(*stored.names), path, _BUCKET, touched)
+
+
+def person_changes(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """All stored changes of the person table at ``path``, one row per month and person that it changed."""
+    stored = StructType([*columns.fields, *CHANGE.fields])
+    changes = read_versions(spark, path, _BUCKET, stored).where(F.col("change").isNotNull())
+    return changes.select(*[c for c in columns.names if c != MONTH], "change", "changed_columns")
+
+
+def people_change_feed(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Per delivery month, the persons that are new or changed in the current person table, and how."""
+    codes = dictionary(spark, data_dir)
+    landed = split_by_month(people(spark, data_dir), work_area(spark, "landed"))
+    path, months = table_path or work_area(spark, "person-table"), delivery_months(landed)
+    merge_months(landed, months, path, lambda rows: enrich(rows, codes))
+    return person_changes(spark, path, enrich(landed, codes).schema)
+
+
 def catch_up(
     landed: DataFrame, run_at: dt.datetime, path: str, prepare: Callable[[DataFrame], DataFrame]
 ) -> list[tuple[dt.datetime, str, int, int]]:

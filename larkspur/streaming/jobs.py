@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -119,15 +119,20 @@ def dedupe_stream(spark: SparkSession, landing: str, output: str, checkpoint: st
     _run(writer, checkpoint)
 
 
-def _earlier_names(spark: SparkSession, names_path: str, batch_id: int):
-    """File names loaded by batches before ``batch_id``, or None before the first load."""
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table under ``path``, or None if nothing has been written there."""
     try:
-        names = spark.read.parquet(names_path)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return names.where(F.col("batch_id") < batch_id).select("file_name")
+
+
+def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote under ``path``, or None before the first one."""
+    stored = _stored(spark, path)
+    return stored.where(F.col("batch_id") < batch_id) if stored else None
 
 
 def incremental_load_stream(
@@ -152,9 +157,9 @@ def incremental_load_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         earliest = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        seen = _earlier_names(session, names_path, batch_id)
+        seen = _earlier_batches(session, names_path, batch_id)
         if seen is not None:
-            earliest = earliest.join(seen, "file_name", "left_anti")
+            earliest = earliest.join(seen.select("file_name"), "file_name", "left_anti")
         earliest.write.mode("overwrite").parquet(f"{names_path}/batch_id={batch_id}")
         loaded = session.read.parquet(f"{names_path}/batch_id={batch_id}")
         bodies = (
@@ -190,3 +195,70 @@ def read_incremental_malformed(spark: SparkSession, output: str) -> DataFrame:
 def read_incremental_checks(spark: SparkSession, output: str) -> DataFrame:
     """The per-batch check reports of :func:`incremental_load_stream`."""
     return spark.read.parquet(f"{output}/checks")
+
+
+def month_close_stream(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    """Count each delivery month's records as they stream in, and close every month in time.
+
+    A month closes at 00:00 UTC on the first day of the second month after it.  Records received
+    by then go to ``<output>/open`` as bare keys, later ones whole and once each to
+    ``<output>/late``.  When the stream has seen rows from after a month's close, the month is
+    counted.  Whether a record is late depends on itself alone, so the stream keeps no state but
+    its progress.  Should rows arrive out of order, a month that gains records is counted again.
+    Each batch replaces what an earlier attempt at it wrote.
+    """
+    rows = _landed(spark, landing, PERSON_ROW_SCHEMA, files_per_batch)
+    record = ["source_file", "line_no"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        is_late = F.col("received_at") >= month_close("drop_month")
+        late = batch.where(is_late).dropDuplicates(record)
+        seen = _earlier_batches(session, f"{output}/late", batch_id)
+        if seen is not None:
+            late = late.join(seen.select(*record), record, "left_anti").select(*batch.columns)
+        late.write.mode("overwrite").parquet(f"{output}/late/batch_id={batch_id}")
+        in_time = batch.where(~is_late).select("drop_month", *record, "person_id", "received_at")
+        in_time.write.mode("overwrite").partitionBy("drop_month").parquet(f"{output}/open/batch_id={batch_id}")
+        seen_until = batch.agg(F.max("received_at").cast("double")).first()[0]
+        if seen_until is not None:
+            close_months(session, output, F.timestamp_seconds(F.lit(seen_until)))
+
+    _run(rows.writeStream.foreachBatch(process), checkpoint)
+
+
+def month_close(month: str) -> Column:
+    """The instant at which a delivery month (``yyyy-MM``) closes."""
+    day = F.add_months(F.to_date(F.concat(month, F.lit("-01"))), 2)
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+
+
+def close_months(spark: SparkSession, output: str, until: Column | None = None) -> None:
+    """Count the months that closed by ``until`` (all if it is None) and have records not counted yet."""
+    kept = "source_file string, line_no long, person_id long, received_at timestamp, batch_id int, drop_month string"
+    records = spark.read.schema(kept).parquet(f"{output}/open")
+    months = records.groupBy("drop_month").agg(F.max("batch_id").alias("counted_to"))
+    if until is not None:
+        months = months.where(month_close("drop_month") <= until)
+    counted = _stored(spark, f"{output}/closed")
+    if counted is not None:
+        months = months.join(F.broadcast(counted.select("drop_month", "counted_to")), ["drop_month", "counted_to"], "left_anti")
+    due = records.join(F.broadcast(months), "drop_month")
+    once = due.groupBy("drop_month", "counted_to", "person_id", "source_file", "line_no").agg(F.lit(1).alias("n"))
+    persons = once.groupBy("drop_month", "counted_to", "person_id").agg(F.count("*").alias("records"))
+    counts = persons.groupBy("drop_month", "counted_to").agg(F.sum("records").alias("records"), F.count("*").alias("persons"))
+    counts.write.mode("append").parquet(f"{output}/closed")
+
+
+def read_closed_months(spark: SparkSession, output: str) -> DataFrame:
+    """The counts of all closed months: ``drop_month, closes_at, records, persons``."""
+    counts = spark.read.parquet(f"{output}/closed").groupBy("drop_month")
+    latest = counts.agg(*[F.max_by(c, "counted_to").alias(c) for c in ("records", "persons")])
+    return latest.select("drop_month", month_close("drop_month").alias("closes_at"), "records", "persons")
+
+
+def read_late_records(spark: SparkSession, output: str) -> DataFrame:
+    """The records received after their month had closed, each once."""
+    return spark.read.schema(PERSON_ROW_SCHEMA).parquet(f"{output}/late")
