@@ -261,4 +261,4 @@ def read_closed_months(spark: SparkSession, output: str) -> DataFrame:
 
 def read_late_records(spark: SparkSession, output: str) -> DataFrame:
     """The records received after their month had closed, each once."""
-    return spark.read.schema(PERSON_ROW_SCHEMA).parquet(f"{output}/late")
+    return spark.read.schema(PERSON_ROW_SCHEMA).parquet(f"{output}/late").drop("batch_id")
