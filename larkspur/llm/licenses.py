@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.license_texts import LICENSE_TEXTS
 from larkspur.sources.tables import read_table
 
 _CREATIVE_COMMONS = {
@@ -31,6 +32,22 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _GNU = {"GPL": "GNU General", "LGPL": "GNU Lesser General", "AGPL": "GNU Affero General"}
+# Versions of the GNU licenses with the dates that their titles give.
+_GNU_TITLES = {
+    ("GPL", "1"): "February 1989",
+    ("GPL", "2"): "June 1991",
+    ("GPL", "3"): "29 June 2007",
+    ("LGPL", "2"): "June 1991",
+    ("LGPL", "2.1"): "February 1999",
+    ("LGPL", "3"): "29 June 2007",
+    ("AGPL", "3"): "19 November 2007",
+}
+# Short identifiers by which source files name their license.
+_IDENTIFIERS = (
+    "0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 "
+    "EPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only "
+    "LGPL-3.0-or-later MIT MIT-0 MPL-2.0 Unlicense Zlib"
+).split()
 _VERSIONED = {
     "Apache": ("Apache License", ("1.0", "1.1", "2.0")),
     "MPL": ("Mozilla Public License", ("1.0", "1.1", "2.0")),
@@ -64,25 +81,22 @@ def _notices() -> dict[str, tuple[str, ...]]:
                 f"Licensed under {{CC {code} {version}}}.",
                 f"This work is licensed under a {{Creative Commons {full} {version}}} International License.",
             )
+    found["MIT notice"] += ("{The MIT License} (MIT)",)
+    for (short, version), date in _GNU_TITLES.items():
+        name = "GNU Library General" if (short, version) == ("LGPL", "2") else _GNU[short]
+        found[f"{short}-{version if '.' in version else version + '.0'} title"] = (f"{{{name} Public License Version {version}}}, {date}",)
+    for identifier in _IDENTIFIERS:
+        found[f"{identifier} identifier"] = (f"{{SPDX-License-Identifier: {identifier}}}",)
     return found
 
 
-# Notices and opening passages of widely used public licenses, in one or more wordings.  Braces
-# hold the words that tell a license from its siblings.
-TEMPLATES: dict[str, str | tuple[str, ...]] = _notices() | {
+# Whole texts, titles, headers and notices of widely used public licenses, in one or more wordings.
+# Braces hold the words that tell a license from its siblings.
+TEMPLATES: dict[str, str | tuple[str, ...]] = _notices() | LICENSE_TEXTS | {
     "Apache-2.0 header": (
         'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"
-    ),
 } | {
     f"{short} header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
@@ -193,29 +207,36 @@ def align(template: list[int], words: list[int], start: int, band: int = BAND) -
     return best[1], best[2], best[3]
 
 
-def find_licenses(text: str | None, index: TemplateIndex, least_coverage: float) -> list[tuple[str, float, int, int, int]]:
-    """License, coverage, matched words and word range of each passage; of overlapping ones the longest match."""
-    get = index.numbers.get
-    numbers = [get(w, 0) for w in license_words(text)]
+def candidate_starts(numbers: list[int], index: TemplateIndex) -> dict[int, set[int]]:
+    """For each template that shares an indexed run with a text: where it would begin there."""
     starts = defaultdict(set)
     for length, places in index.places.items():
         runs = _runs(np.array(numbers, dtype=np.int64), length)
         for at in np.flatnonzero(runs).tolist():
             for number, place in places.get(int(runs[at]), ()):
                 starts[number].add(at - place)
+    return starts
+
+
+def find_licenses(text: str | None, index: TemplateIndex, least_coverage: float) -> list[tuple[str, float, int, int, int]]:
+    """License, coverage, matched words and word range of each passage; of overlapping ones the longest match."""
+    get = index.numbers.get
+    numbers = [get(w, 0) for w in license_words(text)]
     found = []
-    for number, begun in starts.items():
+    for number, begun in candidate_starts(numbers, index).items():
         template, last = index.templates[number], None
         words, name = template.words, template.name
+        # Each word lost moves the rest of a passage by one.
+        band = max(BAND, int(len(words) * (1 - least_coverage)))
         for start in sorted(begun):
             if name:
                 named = slice(start + name.start, start + name.stop)
                 if numbers[named] != words[name]:
                     continue
-            elif last is not None and start - last <= BAND // 2:
+            elif last is not None and start - last <= band // 2:
                 continue
             last = start
-            matched, first, end = align(words, numbers, start)
+            matched, first, end = align(words, numbers, start, band)
             if matched >= least_coverage * len(words) and (not name or first <= named.start and named.stop <= end):
                 found.append((template.license, matched / len(words), matched, first, end))
     kept: list[tuple[str, float, int, int, int]] = []

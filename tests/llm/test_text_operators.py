@@ -229,6 +229,11 @@ def test_licenses_are_found_with_coverage_and_span(spark):
         ("Licensed under the Apache License 2.0", "Apache-2.0 notice"),
         ("Released under the BSD License.", "BSD notice"),
         ("Released under the Sample License.", None),
+        ("The MIT License (MIT)", "MIT notice"),
+        ("SPDX-License-Identifier: MIT", "MIT identifier"),
+        ("SPDX-License-Identifier: MIT-0", "MIT-0 identifier"),
+        ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "GPL-3.0 title"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", None),
     ],
 )
 def test_notices_are_told_from_their_siblings(text, expected):
@@ -236,6 +241,28 @@ def test_notices_are_told_from_their_siblings(text, expected):
     assert [f[0] for f in found] == ([expected] if expected else [])
 
 
+def test_passages_are_those_of_aligning_every_template_everywhere(monkeypatch):
+    rng = random.Random(7)
+    index = licenses.index_templates(licenses.TEMPLATES)
+    texts = []
+    for license_, text in licenses.LICENSE_TEXTS.items():
+        for loss in (0.0, 0.08, 0.5):
+            words = [w for w in text.split() if rng.random() >= loss]
+            texts.append((license_ if loss < 0.5 else None, " ".join(rng.choices(WORDS, k=9) + words + rng.choices(WORDS, k=9))))
+    found = [licenses.find_licenses(text, index, 0.8) for _, text in texts]
+    assert [[f[0] for f in passages] for passages in found] == [[license_] if license_ else [] for license_, _ in texts]
+    everywhere = lambda numbers, _: {n: set(range(-3, len(numbers))) for n in range(len(index.templates))}
+    monkeypatch.setattr(licenses, "candidate_starts", everywhere)
+    for (_, text), passages in list(zip(texts, found, strict=True))[::4]:
+        assert licenses.find_licenses(text, index, 0.8) == passages
+
+
+def test_long_texts_are_winnowed():
+    index = licenses.index_templates({"MIT": licenses.TEMPLATES["MIT"]})
+    runs = sum(map(len, index.places[licenses.SHINGLE].values()))
+    assert runs < 0.75 * len(index.templates[0].words)
+
+
 def test_short_notices_are_found_with_a_word_lost():
     made_up = licenses.TEMPLATES | {"Sample": "Take whatever seems useful"}
     index = licenses.index_templates(made_up, 0.75)
