@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.filtering import drop_rows
 from larkspur.llm.text import ascii_lower, cased_words, words
 from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.files import work_area
@@ -250,9 +251,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated documents; the columns stay as they are.
-
-    Documents without a ``doc_id`` are kept: a verdict could not be traced back to them.
-    """
-    bad = contamination(docs, items).where(is_contaminated()).select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["bad_id"], "left_anti")
+    """``docs`` without the contaminated rows; the columns stay as they are."""
+    return drop_rows(docs, lambda rows: contamination(rows, items).where(is_contaminated()))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.text import spaced_word_count
+from larkspur.llm.text import set_aside, spaced_word_count
 from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.files import work_area
 from larkspur.sources.tables import read_table
@@ -182,8 +182,9 @@ def mix(
     spark = docs.sparkSession
     folder = folder or work_area(spark, "mixing")
     order = F.xxhash64("doc_id", F.lit(seed))
-    sized = docs.drop(*DECISIONS).withColumns(
-        {"size": spaced_word_count(F.col("text")), "_order": order, "_slot": F.pmod(order, F.lit(SLOTS))}
+    kept, restored = set_aside(docs, DECISIONS)
+    sized = docs.select(
+        *kept, "doc_id", "source", spaced_word_count(F.col("text")).alias("size"), order.alias("_order"), F.pmod(order, F.lit(SLOTS)).alias("_slot")
     )
     sized.groupBy("source", F.col("_slot").alias("slot")).agg(F.sum("size").alias("size")).write.parquet(f"{folder}/slots")
     sources, dealt = plan_shards(spark.read.parquet(f"{folder}/slots"), weights, share, most_repeats, block_words)
@@ -206,7 +207,7 @@ def mix(
             F.col("copies") * F.col("size")
             + F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, p: total + p["end"] - p["start"]),
         )
-        .select(*[c for c in docs.columns if c not in DECISIONS], *DECISIONS)
+        .select(*restored, *DECISIONS)
     )
 
 

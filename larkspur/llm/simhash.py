@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.components import merge
+from larkspur.llm.filtering import drop_rows
 from larkspur.llm.text import spaced_words
 from larkspur.operators.components import connected_components
 from larkspur.sources.files import work_area
@@ -187,12 +188,8 @@ def near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document of each group of near-duplicates.
-
-    Rows without a ``doc_id`` stay; rows that share one stay or go together.
-    """
-    copies = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """``docs`` with only one row of each group of near-duplicates, equal rows included."""
+    return drop_rows(docs, lambda rows: near_duplicates(rows).where("doc_id != component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

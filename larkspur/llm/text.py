@@ -5,7 +5,7 @@ Only the letters A-Z are lower-cased, so other alphabets keep their case on ever
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -36,6 +36,15 @@ def spaced_word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(SPACE_FREE)), F.lit(0)).cast("bigint")
 
 
+def set_aside(df: DataFrame, replaced: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
+    """Columns under names that no calculation uses, and how to select them back.
+
+    Those in ``replaced`` are left out.
+    """
+    kept = [c for c in df.columns if c not in replaced]
+    return [df[c].alias(f"kept-{i}") for i, c in enumerate(kept)], [F.col(f"kept-{i}").alias(c) for i, c in enumerate(kept)]
+
+
 def spaced_words(text: str | None) -> list[bytes]:
     """The white-space-separated words of a text as UTF-8, with A-Z lower-cased.
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.filtering import drop_rows
 from larkspur.sources.tables import read_table
 
 CATEGORIES = ("quality", "toxic")
@@ -174,10 +175,9 @@ def classify(docs: DataFrame, chain: Chain) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without those judged toxic; the columns stay as they are, and rows without ``doc_id`` stay."""
-    toxic = classify(docs, fit_chain(docs, labels)).where(F.col("p_toxic") > threshold)
-    toxic = toxic.select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    """``docs`` without the rows judged toxic; the columns stay as they are."""
+    chain = fit_chain(docs, labels)
+    return drop_rows(docs, lambda rows: classify(rows, chain).where(F.col("p_toxic") > threshold))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.text import ascii_lower
+from larkspur.llm.text import ascii_lower, set_aside
 from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.tables import read_table
 
@@ -106,7 +106,8 @@ def judge_urls(
     """
     spark = pages.sparkSession
     added = ("host", "path", "rule", "blocked_word", "verdict")
-    judged = pages.drop(*added).withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
+    kept, restored = set_aside(pages, added)
+    judged = pages.select(*kept, host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     addresses = judged.select(F.concat("host", "path").alias("address"))
     fitting = longest_matches(addresses, address_rules(spark, rules)).withColumnRenamed("verdict", "rule_verdict")
     words = longest_matches(addresses, host_word_rules(spark, blocked_words)).select("address", F.col("rule").alias("blocked_word"))
@@ -115,7 +116,7 @@ def judge_urls(
     return (
         judged.join(found, F.concat("host", "path") == F.col("address"), "left")
         .withColumn("verdict", decided)
-        .select(*[c for c in pages.columns if c not in added], *added)
+        .select(*restored, *added)
     )
 
 
