@@ -23,6 +23,8 @@ from larkspur.sources.tables import read_table
 
 WINDOW_WORDS = 13
 RAREST_TERMS = 2
+# How many words out of place the terms of a proximity match may be.
+SLOP = 2
 # A document is contaminated when at least one word in so many lies in a benchmark window.
 HIT_SHARE = 20
 # Most meeting points that travel to every executor with their item's words, about 1 kB each.
@@ -134,14 +136,15 @@ def proximity_matches(phrases: DataFrame, shifted: DataFrame, slop: int) -> Data
 
 
 def meetings_by_document(meetings: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The meeting points of each document, ``met_id``, with their phrases.
+    """The phrases that each document may hold, ``met_id``, each once with all its possible starts.
 
-    They are marked for broadcast by their own number: few documents can have very many of them.
+    They are marked for broadcast by the number of starts: few documents can have very many of them.
     """
+    starts = meetings.groupBy("doc_id", "item_key").agg(F.collect_list("item_start").alias("item_starts"))
     found = (
-        meetings.join(broadcast_if_small(phrases), "item_key")
+        starts.join(broadcast_if_small(phrases), "item_key")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_start", "item_ids", "item_words", "width", "windows")).alias("meetings"))
+        .agg(F.collect_list(F.struct("item_starts", "item_ids", "item_words", "width", "windows")).alias("meetings"))
         .withColumnRenamed("doc_id", "met_id")
     )
     return F.broadcast(found) if meetings.count() <= BROADCAST_MEETINGS else found
@@ -151,13 +154,16 @@ def _spans(doc_words: Column, meeting: Column) -> Column:
     """The document spans ``[start, end)`` of the item's windows that stand there word for word."""
     width = meeting["width"]
 
-    def holds(window: Column) -> Column:
-        at = meeting["item_start"] + window["start"]
-        there = F.slice(doc_words, F.greatest(at, F.lit(0)) + 1, width)
-        return (at >= 0) & (there == F.slice(meeting["item_words"], window["start"] + 1, width))
+    def at_start(item_start: Column) -> Column:
+        def holds(window: Column) -> Column:
+            at = item_start + window["start"]
+            there = F.slice(doc_words, F.greatest(at, F.lit(0)) + 1, width)
+            return (at >= 0) & (there == F.slice(meeting["item_words"], window["start"] + 1, width))
 
-    starts = F.transform(F.filter(meeting["windows"], holds), lambda w: meeting["item_start"] + w["start"])
-    return F.transform(starts, lambda s: F.struct(s.alias("start"), (s + width).alias("end")))
+        starts = F.transform(F.filter(meeting["windows"], holds), lambda w: item_start + w["start"])
+        return F.transform(starts, lambda s: F.struct(s.alias("start"), (s + width).alias("end")))
+
+    return F.flatten(F.transform(meeting["item_starts"], at_start))
 
 
 def _covered(spans: Column) -> Column:
@@ -171,13 +177,17 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, empty, add, lambda total: total["covered"])
 
 
-def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, folder: str | None = None) -> DataFrame:
+def contamination(
+    docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, slop: int | None = None, folder: str | None = None
+) -> DataFrame:
     """Which benchmark windows each document repeats.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other
     columns are ignored.  Returns one row per row of ``docs``: ``doc_id``, ``n_words``,
     ``n_hit`` (words inside any matching window), ``item_ids`` (items with matching windows,
-    ascending as text) and ``spans`` (the matching windows as word positions).
+    ascending as text) and ``spans`` (the matching windows as word positions).  With ``slop``
+    there is also ``near_item_ids``: items of which some window's rarest terms are there, each at
+    most ``slop`` words out of place (see :func:`proximity_matches`).
 
     NULL and empty texts have no words and match nothing.  Rows that share a ``doc_id``, or
     have none, are judged one by one.  A matching item without an id marks words but is not
@@ -191,10 +201,14 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     postings = write_postings(docs, terms, f"{folder}/postings")
     search_windows(phrases, terms, postings).write.parquet(f"{folder}/windows")
     phrases = spark.read.parquet(f"{folder}/windows")
-    exact_meetings(phrases, shifted_postings(phrases, terms, postings)).write.parquet(f"{folder}/meetings")
+    shifted_postings(phrases, terms, postings).write.parquet(f"{folder}/shifted")
+    shifted = spark.read.parquet(f"{folder}/shifted")
+    exact_meetings(phrases, shifted).write.parquet(f"{folder}/meetings")
     meetings = spark.read.parquet(f"{folder}/meetings")
 
     candidates = meetings_by_document(meetings, phrases)
+    met_ids = broadcast_if_small(meetings.select(F.col("doc_id").alias("met_id")).distinct())
+    same_id = F.col("doc_id").eqNullSafe(F.col("met_id"))
 
     def judged(doc_words: Column) -> Column:
         matches = F.filter(
@@ -204,9 +218,11 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
         return F.struct(F.size(doc_words).cast("bigint").alias("n_words"), matches.alias("matches"))
 
     # The one-element array binds the words once for all meeting points of the document.
+    # Only the texts of documents with meeting points are looked at again, or moved at all.
     met = (
         docs.select("doc_id", "text")
-        .join(candidates, F.col("doc_id").eqNullSafe(F.col("met_id")))
+        .join(met_ids, same_id, "left_semi")
+        .join(candidates, same_id)
         .select("doc_id", F.inline(F.transform(F.array(words(F.col("text"))), judged)))
         .select(
             "doc_id",
@@ -216,10 +232,9 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
         )
         .select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "item_ids", "spans")
     )
-    met_ids = broadcast_if_small(meetings.select(F.col("doc_id").alias("met_id")).distinct())
     clean = (
         postings.join(F.broadcast(terms.where(F.col("term") == END)), "term_id")
-        .join(met_ids, F.col("doc_id").eqNullSafe(F.col("met_id")), "left_anti")
+        .join(met_ids, same_id, "left_anti")
         .select(
             "doc_id",
             F.col("position").cast("bigint").alias("n_words"),
@@ -228,7 +243,15 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
             F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
         )
     )
-    return met.unionByName(clean)
+    found = met.unionByName(clean)
+    if slop is None:
+        return found
+    near = proximity_matches(phrases, shifted, slop).join(broadcast_if_small(phrases.select("item_key", "item_ids")), "item_key")
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")).cast("array<string>")))
+    near = near.groupBy(F.col("doc_id").alias("met_id")).agg(ids.alias("near_item_ids"))
+    nothing = F.array().cast("array<string>")
+    joined = found.join(broadcast_if_small(near), same_id, "left").drop("met_id")
+    return joined.withColumn("near_item_ids", F.coalesce("near_item_ids", nothing))
 
 
 def is_contaminated() -> Column:
@@ -236,8 +259,8 @@ def is_contaminated() -> Column:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's share of words that repeat benchmark windows, and the verdict."""
-    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """Each document's share of words that repeat benchmark windows, the verdict, and items that are nearly there."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), slop=SLOP)
     return found.select(
         "doc_id",
         "n_words",
@@ -247,6 +270,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         is_contaminated().alias("contaminated"),
         "item_ids",
         "spans",
+        "near_item_ids",
     )
 
 

@@ -9,6 +9,8 @@ are taken whole but for the two at the run's ends.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +27,7 @@ MOST_REPEATS = 2
 # Blocks are the unit of rounding; runs of blocks keep texts together, so small blocks cost nothing.
 BLOCK_WORDS = 8
 SHARD_WORDS = 250_000
-SLOTS = 4096
+LEAST_SLOTS = 4_096
 SEED = 20240501
 
 DECISIONS = ("size", "source_size", "target", "taken", "copies", "spans")
@@ -103,18 +105,18 @@ def _deal_shards(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def plan_shards(
-    slots: DataFrame, weights: tuple[float, ...], share: float, most_repeats: int, block_words: int
+    slots: DataFrame, n_slots: int, weights: tuple[float, ...], share: float, most_repeats: int, block_words: int
 ) -> tuple[DataFrame, DataFrame]:
     """Targets per source, and quotas of blocks per source and shard, from words per source and slot.
 
     A slot is a fixed part of a source's documents; neighbouring slots make up a shard.
     """
     totals = slots.groupBy("source").agg(F.sum("size").alias("source_size"))
-    n_shards = F.greatest(F.least(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(SLOTS)), F.lit(1))
+    n_shards = F.greatest(F.least(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(n_slots)), F.lit(1))
     sources = source_targets(totals, weights, share, most_repeats).withColumn("n_shards", n_shards)
     shards = (
         slots.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-        .groupBy("source", shard_of(F.col("slot")).alias("shard"))
+        .groupBy("source", shard_of(F.col("slot"), n_slots).alias("shard"))
         .agg(F.sum("size").alias("shard_size"))
         .withColumn("blocks", F.ceil(F.col("shard_size") / block_words))
         .withColumn("most_blocks", F.col("blocks") * most_repeats)
@@ -136,8 +138,8 @@ def plan_shards(
     return sources, dealt
 
 
-def shard_of(slot: Column) -> Column:
-    return F.floor(slot * F.col("n_shards") / SLOTS)
+def shard_of(slot: Column, n_slots: int) -> Column:
+    return F.floor(slot * F.col("n_shards") / n_slots)
 
 
 def _taken_spans(seed: int) -> Column:
@@ -181,13 +183,15 @@ def mix(
     """
     spark = docs.sparkSession
     folder = folder or work_area(spark, "mixing")
+    # With the square root of the documents, neither a source's shards nor a shard's documents get too many.
+    n_slots = max(LEAST_SLOTS, isqrt(docs.count()))
     order = F.xxhash64("doc_id", F.lit(seed))
     kept, restored = set_aside(docs, DECISIONS)
     sized = docs.select(
-        *kept, "doc_id", "source", spaced_word_count(F.col("text")).alias("size"), order.alias("_order"), F.pmod(order, F.lit(SLOTS)).alias("_slot")
+        *kept, "doc_id", "source", spaced_word_count(F.col("text")).alias("size"), order.alias("_order"), F.pmod(order, F.lit(n_slots)).alias("_slot")
     )
     sized.groupBy("source", F.col("_slot").alias("slot")).agg(F.sum("size").alias("size")).write.parquet(f"{folder}/slots")
-    sources, dealt = plan_shards(spark.read.parquet(f"{folder}/slots"), weights, share, most_repeats, block_words)
+    sources, dealt = plan_shards(spark.read.parquet(f"{folder}/slots"), n_slots, weights, share, most_repeats, block_words)
     sources.write.parquet(f"{folder}/sources")
     dealt.write.parquet(f"{folder}/shards")
     sources = spark.read.parquet(f"{folder}/sources").withColumnRenamed("source", "_name")
@@ -197,7 +201,7 @@ def mix(
     stream = Window.partitionBy("source", "_shard").orderBy("_order", "doc_id", "size")
     return (
         sized.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("_name")))
-        .withColumn("_at", shard_of(F.col("_slot")))
+        .withColumn("_at", shard_of(F.col("_slot"), n_slots))
         .join(broadcast_if_small(shards), F.col("source").eqNullSafe(F.col("_of")) & (F.col("_at") == F.col("_shard")))
         .withColumn("_offset", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .withColumn("copies", F.when(F.col("size") > 0, F.floor(F.col("_shard_quota") / F.col("_blocks"))).otherwise(0))

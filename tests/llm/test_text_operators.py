@@ -87,6 +87,30 @@ def test_proximity_matches_allow_displaced_terms(spark, tmp_path, slop, expected
     assert {r.doc_id for r in decontamination.proximity_matches(phrases, shifted, slop).collect()} == expected
 
 
+def test_contamination_is_the_same_without_broadcasts(spark, monkeypatch):
+    texts = made_up_texts(50)
+    items = [(1, " ".join(texts[3].split()[:15])), (2, "ba"), (3, texts[0]), (4, texts[4].replace(" ", " word ", 1))]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, texts)
+    found = sorted(map(repr, decontamination.contamination(docs, items, slop=1).collect()))
+    monkeypatch.setattr(decontamination, "BROADCAST_MEETINGS", 0)
+    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda df: df)
+    assert sorted(map(repr, decontamination.contamination(docs, items, slop=1).collect())) == found
+    near = {r.doc_id: r.near_item_ids for r in decontamination.contamination(docs, items, slop=1).collect()}
+    assert "4" in near[4] and "1" in near[3] and near[len(texts) - 5] == []
+
+
+@pytest.mark.parametrize("slots", [1, 7])
+def test_mix_keeps_its_targets_with_any_number_of_slots(spark, monkeypatch, slots):
+    monkeypatch.setattr(mixing, "LEAST_SLOTS", slots)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 50)
+    rows = mixing.mix(documents(spark, made_up_texts(90))).collect()
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2 * mixing.BLOCK_WORDS
+        assert all(r.taken <= 2 * r.size for r in own)
+
+
 def test_near_duplicates_agree_with_all_pairs(spark):
     texts = made_up_texts(120)
     prints = []
