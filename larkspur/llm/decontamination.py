@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.filtering import drop_rows
+from larkspur.llm.filtering import drop_texts
 from larkspur.llm.text import ascii_lower, cased_words, words
 from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.files import work_area
@@ -276,4 +276,4 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the contaminated rows; the columns stay as they are."""
-    return drop_rows(docs, lambda rows: contamination(rows, items).where(is_contaminated()))
+    return drop_texts(docs, lambda rows: contamination(rows, items).where(is_contaminated()))

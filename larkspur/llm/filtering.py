@@ -1,4 +1,7 @@
-"""Dropping judged documents row by row, whether or not their ids are unique or known."""
+"""Dropping documents by what is judged of their texts, whether or not their ids are unique or known.
+
+A text is named by its 64-bit hash, so neither the documents nor their texts need to be moved.
+"""
 
 from __future__ import annotations
 
@@ -11,17 +14,27 @@ from larkspur.operators.joins import broadcast_if_small
 from larkspur.sources.files import work_area
 
 
-def drop_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs`` without the rows that ``judge`` returns; the columns stay as they are.
+def named_by_text(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of every row, with the text's hash as ``doc_id``."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
+
+
+def stored_keys(found: DataFrame, label: str) -> DataFrame:
+    """``found`` with its ``doc_id`` as ``text_key``, computed once."""
+    path = work_area(found.sparkSession, label)
+    found.withColumnRenamed("doc_id", "text_key").write.parquet(path)
+    return found.sparkSession.read.parquet(path)
+
+
+def by_text(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose text is (``left_semi``) or is not (``left_anti``) among ``keys``."""
+    keys = broadcast_if_small(keys.select("text_key"))
+    return docs.join(keys, F.xxhash64(docs["text"]) == keys["text_key"], how)
+
+
+def drop_texts(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose text ``judge`` returns; the columns stay as they are.
 
-    ``judge`` gets ``doc_id`` and ``text``, where ``doc_id`` is a number of its own for every row,
-    and returns the numbers of the rows to drop.  The numbered rows are stored first, so that a
-    repeated task gives a row the same number.
+    ``judge`` gets and returns rows with a ``doc_id`` that names the text.
     """
-    path, number = work_area(docs.sparkSession, "numbered"), "_row"
-    while number in docs.columns:
-        number += "_"
-    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
-    dropped = judge(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number))
-    return rows.join(broadcast_if_small(dropped), number, "left_anti").select(*docs.columns)
+    return by_text(docs, stored_keys(judge(named_by_text(docs)).select("doc_id").distinct(), "dropped"), "left_anti")

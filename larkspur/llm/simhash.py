@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.components import merge
-from larkspur.llm.filtering import drop_rows
+from larkspur.llm.filtering import by_text, named_by_text, stored_keys
 from larkspur.llm.text import spaced_words
 from larkspur.operators.components import connected_components
 from larkspur.sources.files import work_area
@@ -188,8 +188,21 @@ def near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with only one row of each group of near-duplicates, equal rows included."""
-    return drop_rows(docs, lambda rows: near_duplicates(rows).where("doc_id != component_id"))
+    """``docs`` with only one row of each group of near-duplicates, equal rows included.
+
+    The text with the lowest hash stays.  Only rows whose text occurs several times are moved, to
+    keep one of them.
+    """
+    groups = near_duplicates(named_by_text(docs)).groupBy("doc_id")
+    judged = groups.agg(F.first("component_id").alias("kept_id"), F.count("*").alias("n"))
+    marked = stored_keys(judged.where("doc_id != kept_id or n > 1"), "repeated")
+    single = by_text(docs, marked, "left_anti")
+    repeated = by_text(docs, marked.where("text_key = kept_id"), "left_semi")
+    key = "text_key"
+    while key in docs.columns:
+        key += "_"
+    one = repeated.withColumn(key, F.xxhash64("text")).dropDuplicates([key]).drop(key)
+    return single.unionByName(one)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.filtering import drop_rows
+from larkspur.llm.filtering import drop_texts
 from larkspur.sources.tables import read_table
 
 CATEGORIES = ("quality", "toxic")
@@ -177,7 +177,7 @@ def classify(docs: DataFrame, chain: Chain) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows judged toxic; the columns stay as they are."""
     chain = fit_chain(docs, labels)
-    return drop_rows(docs, lambda rows: classify(rows, chain).where(F.col("p_toxic") > threshold))
+    return drop_texts(docs, lambda rows: classify(rows, chain).where(F.col("p_toxic") > threshold))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
