@@ -13,7 +13,8 @@ RENAMED = {"parse_date_multi": people.parse_date_multi_form}
 
 
 def _job(name):
-    return RENAMED.get(name) or next(getattr(m, name) for m in (deliveries, loads, people, publishing, registrations) if hasattr(m, name))
+    jobs = (getattr(m, name, None) for m in (deliveries, loads, people, publishing, registrations))
+    return RENAMED.get(name) or next(job for job in jobs if job and job.__module__.startswith("larkspur.plans."))
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
