@@ -2,7 +2,7 @@
 
 Documents are packed into blocks of word numbers.  A block asks for what it needs, once per
 distinct word or n-gram: its questions, with its own training counts, go to shards.  A shard sums
-the counts of all blocks, builds its part of the model and answers in the order asked.  No task
+the counts of all blocks, builds its part of the trie and answers from it in the order asked.  No task
 ever holds the whole model, and n-grams cross the network once for each block, not for each
 occurrence.  The number of shards grows with the corpus.
 
@@ -10,6 +10,9 @@ Each level of the trie numbers its entries, and these numbers are the contexts o
 A level keeps, for all its contexts in turn, the sorted successors.  Adding each context's base
 makes them one rising sequence, which Elias-Fano coding stores in a few bits an entry, in a file
 mapped into memory; a second such sequence points to where each context's successors begin.
+Beside them stand, as 16-bit codes, each successor's probability and each context's weight for
+the context that is a word shorter.  A score walks down the levels: the number found in one is
+the context whose successors are searched in the next.
 
 The successors of a context stand in one shard, unless it is so frequent that they could fill
 it: then they are spread over all shards, and their kinds are summed for each context afterwards.
@@ -41,56 +44,97 @@ BLOCK_TOKENS = 1_000_000
 SHARD_TOKENS = 2_000_000
 ORDER = 3
 PRIOR = 0.1
+CODES_PER_DECADE = 1024
 HELD_OUT_SHARE = 10
 # Words and n-grams are numbered by shard and place in it; the highest number is the start of a text.
 _PLACE_BITS = 32
 _START = 2**63 - 1
 # No word holds white space, so this stands for the end of a text alone.
 _END = b"\n"
-_ANSWER = "block long, shard long, numbers binary, totals binary, kinds binary, contexts array<long>, context_kinds array<long>"
+_ANSWER = "block long, shard long, numbers binary, totals binary, chances binary, weights binary, contexts array<long>, context_kinds array<long>"
 _BLOCK = "block long, ids binary, known binary, held binary, lengths binary, tokens binary, hashes binary, n long"
 
 
+def _mapped(values: np.ndarray) -> np.ndarray:
+    """``values`` in a mapped file that goes with its last use."""
+    if not len(values):
+        return values
+    with tempfile.TemporaryFile() as file:
+        values.tofile(file)
+        file.flush()
+        return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
+
+
 class EliasFano:
     """A rising sequence of numbers below ``universe``: low bits as they are, high bits in unary."""
 
     def __init__(self, values: np.ndarray, universe: int):
         self.low_bits = min(32, max(0, int(universe // max(len(values), 1)).bit_length() - 1))
-        high = values >> self.low_bits
         bits = np.zeros(len(values) + int(universe >> self.low_bits) + 2, dtype=bool)
-        bits[high + np.arange(len(values))] = True
-        self.low = self._mapped((values & ((1 << self.low_bits) - 1)).astype(np.uint32 if self.low_bits > 16 else np.uint16))
-        self.high = self._mapped(np.packbits(bits))
-
-    @staticmethod
-    def _mapped(values: np.ndarray) -> np.ndarray:
-        """``values`` in a mapped file that goes with its last use."""
-        if not len(values):
-            return values
-        with tempfile.TemporaryFile() as file:
-            values.tofile(file)
-            file.flush()
-            return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
+        bits[(values >> self.low_bits) + np.arange(len(values))] = True
+        self.low = _mapped((values & ((1 << self.low_bits) - 1)).astype(np.uint32 if self.low_bits > 16 else np.uint16))
+        self.high = _mapped(np.packbits(bits))
+
+    def _high_parts(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self.high)) - np.arange(len(self.low))
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        high = np.flatnonzero(np.unpackbits(self.high)) - np.arange(len(self.low))
-        return (high << self.low_bits) | self.low
-
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value in the sequence, -1 where it is missing."""
-        gaps = np.flatnonzero(np.unpackbits(self.high) == 0)
-        high, low = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
-        start = np.where(high > 0, gaps[high - 1] - high + 1, 0)
-        stop = last = gaps[high] - high
-        while (open_ := start < stop).any():
-            middle = (start + stop) // 2
-            less = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            start, stop = np.where(less, middle + 1, start), np.where(open_ & ~less, middle, stop)
-        if not len(self.low):
-            return np.full(len(values), -1)
-        there = (start < last) & (self.low[np.minimum(start, len(self.low) - 1)] == low)
-        return np.where(there, start, -1)
+        return (self._high_parts() << self.low_bits) | self.low
+
+    def find(self, values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The place of each value between its ``start`` and ``stop`` in the sequence, -1 where it is missing."""
+        high = self._high_parts()
+        found, start, stop = np.full(len(values), -1), start.copy(), stop.copy()
+        open_ = np.flatnonzero(start < stop)
+        while len(open_):
+            middle = (start[open_] + stop[open_]) // 2
+            there = (high[middle] << self.low_bits) | self.low[middle]
+            less, same = there < values[open_], there == values[open_]
+            found[open_[same]] = middle[same]
+            start[open_[less]] = middle[less] + 1
+            stop[open_[~less]] = middle[~less]
+            open_ = open_[~same & (start[open_] < stop[open_])]
+        return found
+
+
+def encode_chances(chances: np.ndarray) -> np.ndarray:
+    """Probabilities as 16-bit codes in equal steps of their logarithm; 0 stands for none."""
+    with np.errstate(divide="ignore"):
+        steps = np.rint(-np.log10(chances) * CODES_PER_DECADE) + 1
+    return np.where(chances > 0, np.minimum(steps, 2**16 - 1), 0).astype(np.uint16)
+
+
+def decode_chances(codes: np.ndarray) -> np.ndarray:
+    return np.where(codes > 0, 10 ** ((1 - codes.astype(np.float64)) / CODES_PER_DECADE), 0)
+
+
+def shorter_weights(totals: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Codes of what contexts leave to shorter ones, by occurrences and different successors; unknown ones leave all."""
+    return encode_chances(np.where(totals > 0, kinds / np.maximum(totals + kinds, 1), 1.0))
+
+
+class Level:
+    """A trie level: the successors of each context with their probabilities, and the contexts' weights for shorter ones.
+
+    ``entries`` are ``context * n_successors + successor`` in rising order, ``counts`` how often
+    each occurs and ``totals`` how often each context does.
+    """
+
+    def __init__(self, entries: np.ndarray, counts: np.ndarray, totals: np.ndarray, n_successors: int):
+        self.n_successors = n_successors
+        begin = np.searchsorted(entries, np.arange(len(totals) + 1) * n_successors)
+        self.kinds = np.diff(begin)
+        self.entries = EliasFano(entries, max(1, len(totals) * n_successors))
+        self.pointers = EliasFano(begin, len(entries) + 1)
+        self.chances = _mapped(encode_chances(counts / np.repeat(totals, self.kinds)))
+        self.weights = _mapped(shorter_weights(totals, self.kinds))
+
+    def look_up(self, contexts: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of the successors' probabilities after their contexts, and of the contexts' weights."""
+        begin = self.pointers.values()
+        found = self.entries.find(contexts * self.n_successors + successors, begin[contexts], begin[contexts + 1])
+        return np.where(found >= 0, np.append(self.chances, np.uint16(0))[found], np.uint16(0)), self.weights[contexts]
 
 
 def squeeze(values: np.ndarray, rising: bool = False) -> bytes:
@@ -197,7 +241,8 @@ def count_words(blocks: DataFrame, n_shards: int, path: str) -> DataFrame:
 
 
 def _joined(rows: pd.DataFrame, column: str) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype=np.int64), *(expand(data, "i8", column == "numbers") for data in rows[column].dropna())])
+    kind = "u2" if column in ("chances", "weights") else "i8"
+    return np.concatenate([np.zeros(0, dtype=kind), *(expand(data, kind, column == "numbers") for data in rows[column].dropna())])
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -209,15 +254,14 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 class Grams:
     """A block's distinct n-grams in the order of their shards, and the one that ends at each token (-1 for none).
 
-    Those of frequent contexts go to shards from ``n_shards`` on, which hold nothing else.
+    ``totals`` tells how often their contexts occur in training.  Those of frequent contexts go to shards from ``n_shards`` on, which hold nothing else.
     """
 
     contexts: np.ndarray
     successors: np.ndarray
     shards: np.ndarray
+    totals: np.ndarray
     place: np.ndarray
-    before: np.ndarray
-    context_counts: np.ndarray
 
 
 def block_grams(row: dict, answers: pd.DataFrame, order: int, n_shards: int, split_at: int) -> list[Grams]:
@@ -245,21 +289,16 @@ def block_grams(row: dict, answers: pd.DataFrame, order: int, n_shards: int, spl
         back[ordered] = np.arange(len(ordered))
         place = np.full(len(tokens), -1)
         place[there] = back[at]
-        found.append(Grams(numbers[context[ordered]], words[successor[ordered]], shards[ordered], place, before, counts))
+        context, successor = context[ordered], successor[ordered]
+        found.append(Grams(numbers[context], words[successor], shards[ordered], counts[context], place))
         if level < order:
             about, start = answers[answers["level"] == level], -1
             numbers, counts = _joined(about, "numbers"), _joined(about, "totals")
     return found
 
 
-def build_level(entries: np.ndarray, n_contexts: int, n_successors: int) -> tuple[EliasFano, EliasFano]:
-    """A trie level from sorted entries ``context * n_successors + successor``: these, and where each context's begin."""
-    begin = np.searchsorted(entries, np.arange(n_contexts + 1) * n_successors)
-    return EliasFano(entries, max(1, n_contexts * n_successors)), EliasFano(begin, len(entries) + 1)
-
-
 def answer_grams(rows: pd.DataFrame, n_shards: int, numbered: bool) -> pd.DataFrame:
-    """Sum the n-gram counts of all blocks, build the level and look every asked n-gram up in it.
+    """Sum the n-gram counts of all blocks, build the level and answer every asked n-gram from it.
 
     Shards of frequent contexts add a row with the NULL block that has the kinds of successors they hold.
     """
@@ -268,25 +307,33 @@ def answer_grams(rows: pd.DataFrame, n_shards: int, numbered: bool) -> pd.DataFr
     successors, relative = np.unique(np.concatenate([expand(s, "i8") for s in rows["successors"]]), return_inverse=True)
     distinct, place = np.unique(at * len(successors) + relative, return_inverse=True)
     counts = np.bincount(place, np.concatenate([expand(c, "u4") for c in rows["counts"]]), len(distinct)).astype(np.int64)
-    trained = counts[counts > 0]
-    entries, pointers = build_level(distinct[counts > 0], len(contexts), len(successors))
-    found = entries.find(distinct)
-    totals = np.where(found >= 0, np.append(trained, 0)[found], 0)
-    kinds = np.diff(pointers.values())
     shard, cuts = int(rows["shard"].iloc[0]), np.cumsum([len(a) for a in asked])[:-1]
-    split = shard >= n_shards
-    told = zip(rows["block"], rows["frequent"], *(np.split(v, cuts) for v in (place, totals[place], kinds[at])), strict=True)
-    out = [
-        (b, shard, squeeze(p + (shard << _PLACE_BITS), True) if numbered else None, squeeze(t), squeeze(k * (not split)), f, None)
-        for b, f, p, t, k in told
-    ]
+    split, context = shard >= n_shards, distinct // len(successors)
+    if split:
+        totals = np.zeros(len(contexts), dtype=np.int64)
+        totals[at] = np.concatenate([expand(t, "i8") for t in rows["totals"]])
+    else:
+        totals = np.bincount(context, counts, len(contexts)).astype(np.int64)
+    level = Level(distinct[counts > 0], counts[counts > 0], totals, len(successors))
+    chances, weights = level.look_up(context, distinct % len(successors))
+    if split:
+        weights = np.zeros_like(weights)
+    answers = (place, counts[place], chances[place], weights[place])
+    told = zip(rows["block"], rows["frequent"], *(np.split(a, cuts) for a in answers), strict=True)
+    out = []
+    for block, frequent, numbers, n, c, w in told:
+        next_level = (squeeze(numbers + (shard << _PLACE_BITS), True), squeeze(n)) if numbered else (None, None)
+        out.append((block, shard, *next_level, squeeze(c), squeeze(w), frequent, None))
     if split:
-        out.append((None, shard, None, None, None, contexts, kinds))
+        out.append((None, shard, None, None, None, None, contexts, level.kinds))
     return pd.DataFrame(out, columns=[f.split()[0] for f in _ANSWER.split(", ")]).astype({"block": "Int64"})
 
 
 def count_grams(blocks: DataFrame, answers: DataFrame, level: int, order: int, n_shards: int, split_at: int, path: str) -> DataFrame:
-    """Answer each block's n-grams of ``level`` words with their numbers, training counts and their contexts' kinds."""
+    """Answer each block's n-grams of ``level`` words with their probabilities and their contexts' weights.
+
+    Below the last level their numbers and training counts come too, as contexts of the next.
+    """
 
     def ask(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = rows.iloc[0]
@@ -303,15 +350,16 @@ def count_grams(blocks: DataFrame, answers: DataFrame, level: int, order: int, n
         for shard, p in _slices(grams.shards):
             wished = frequent[slice(*np.searchsorted(first, [p.start, p.stop]))]
             sent = squeeze(grams.contexts[p], True), squeeze(grams.successors[p]), squeeze(counts[p])
-            parts.append((shard, row["block"], *sent, wished))
-        return pd.DataFrame(parts, columns=["shard", "block", "contexts", "successors", "counts", "frequent"])
+            # A shard with a part of a context's successors cannot sum how often the context occurs.
+            parts.append((shard, row["block"], *sent, squeeze(grams.totals[p]) if shard >= n_shards else None, wished))
+        return pd.DataFrame(parts, columns=["shard", "block", "contexts", "successors", "counts", "totals", "frequent"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         return answer_grams(rows, n_shards, level < order)
 
     asked = blocks.select("block", "held", "lengths", "tokens").groupBy("block").cogroup(answers.groupBy("block"))
     asked = asked.applyInPandas(
-        ask, "shard long, block long, contexts binary, successors binary, counts binary, frequent array<long>"
+        ask, "shard long, block long, contexts binary, successors binary, counts binary, totals binary, frequent array<long>"
     )
     asked.groupBy("shard").applyInPandas(answer, _ANSWER).write.parquet(path)
     told = blocks.sparkSession.read.parquet(path)
@@ -335,7 +383,8 @@ def score_documents(docs: DataFrame, folder: str | None = None, order: int = 2,
 
     ``score`` takes up to ``order - 1`` preceding words into account.  Smoothing is by Witten and
     Bell: a context with ``t`` different successors in ``n`` occurrences leaves ``t / (n + t)`` to
-    the context that is a word shorter, and the shortest to the words' own frequencies.
+    the context that is a word shorter, and the shortest to the words' own frequencies.  Both
+    parts are rounded to ``1 / CODES_PER_DECADE`` of a decade, as the trie holds them.
     """
     spark = docs.sparkSession
     folder = folder or work_area(spark, "language-model")
@@ -360,16 +409,16 @@ def score_documents(docs: DataFrame, folder: str | None = None, order: int = 2,
         chance = alone.copy()
         for level, grams in enumerate(block_grams(row, answers, order, n_shards, split_at), 2):
             about = answers[answers["level"] == level]
-            summed, about = about[about["totals"].isna()], about[about["totals"].notna()]
-            totals, kinds = _joined(about, "totals"), _joined(about, "kinds")
+            summed, about = about[about["chances"].isna()], about[about["chances"].notna()]
+            found, weights = _joined(about, "chances"), _joined(about, "weights")
             if len(summed):
                 contexts, n_kinds = summed["contexts"].iloc[0], summed["context_kinds"].iloc[0]
                 split = grams.shards >= n_shards
-                kinds[split] = n_kinds[np.searchsorted(contexts, grams.contexts[split])]
-            there = np.flatnonzero(grams.before >= 0)
-            there = there[grams.context_counts[grams.before[there]] > 0]
-            n, at = grams.context_counts[grams.before[there]], grams.place[there]
-            chance[there] = (totals[at] + kinds[at] * chance[there]) / (n + kinds[at])
+                weights[split] = shorter_weights(grams.totals[split], n_kinds[np.searchsorted(contexts, grams.contexts[split])])
+            found, weights = decode_chances(found), decode_chances(weights)
+            there = np.flatnonzero(grams.place >= 0)
+            at = grams.place[there]
+            chance[there] = (1 - weights[at]) * found[at] + weights[at] * chance[there]
         first = np.cumsum(lengths) - lengths
         return pd.DataFrame(
             {

@@ -169,29 +169,24 @@ def test_mix_meets_targets_and_takes_the_words_it_says(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_scores_agree_with_a_plain_bigram_model(spark):
+def test_counts_and_base_scores_agree_with_plain_sums(spark):
     texts = made_up_texts(80)
     rows = language_model.score_documents(documents(spark, texts)).collect()
     tokens = [(r.doc_id, [*lowered(texts[r.doc_id or 0]).encode().split(), b"\n"]) for r in rows]
     trained = [t for i, t in tokens if i is not None and zlib.crc32(str(i).encode()) % 10]
-    counts, pairs = Counter(w for t in trained for w in t), Counter(p for t in trained for p in zip([None, *t], t, strict=False))
-    total, kinds = Counter(), Counter()
-    for (before, _), n in pairs.items():
-        total[before] += n
-        kinds[before] += 1
+    counts = Counter(w for t in trained for w in t)
     n_train, size = sum(counts.values()), len(counts)
     for row, (_, text) in zip(rows, tokens, strict=True):
-        alone = [(counts[w] + 0.1) / (n_train + 0.1 * (size + 1)) for w in text]
-        model = [
-            (pairs[b, w] + kinds[b] * p) / (total[b] + kinds[b]) if b in total else p
-            for b, w, p in zip([None, *text], text, alone, strict=False)
-        ]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(text), sum(counts[w] > 0 for w in text), n_train)
-        assert row.base_score == pytest.approx(sum(map(log10, alone)))
-        assert abs(row.score - sum(map(log10, model))) <= 0.031 * len(text)
+        assert row.base_score == pytest.approx(sum(log10((counts[w] + 0.1) / (n_train + 0.1 * (size + 1))) for w in text))
 
 
-def plain_scores(texts, trained, order):
+def rounded(chance):
+    """A probability as the trie stores it."""
+    return 10 ** (round(log10(chance) * language_model.CODES_PER_DECADE) / language_model.CODES_PER_DECADE) if chance else 0
+
+
+def plain_scores(texts, trained, order, rounded=rounded):
     """Witten-Bell smoothed log10 probabilities, by dictionaries."""
     counts, grams, kinds = Counter(w for t in trained for w in t), Counter(), Counter()
     for text in trained:
@@ -208,7 +203,8 @@ def plain_scores(texts, trained, order):
             for n in range(2, min(order, i + 1) + 1):
                 gram = tuple(padded[i - n + 1 : i + 1])
                 if before := total[gram[:-1]]:
-                    p = (grams[gram] + kinds[gram[:-1]] * p) / (before + kinds[gram[:-1]])
+                    shorter = rounded(kinds[gram[:-1]] / (before + kinds[gram[:-1]]))
+                    p = (1 - shorter) * rounded(grams[gram] / before) + shorter * p
             score += log10(p)
         yield score
 
@@ -218,14 +214,32 @@ def test_scores_do_not_depend_on_the_number_of_shards(spark, order, shard_tokens
     texts = made_up_texts(80)
     rows = language_model.score_documents(documents(spark, texts), order=order, shard_tokens=shard_tokens).collect()
     tokens = [[*lowered(texts[r.doc_id or 0]).encode().split(), b"\n"] for r in rows]
-    expected = plain_scores(tokens, [t for r, t in zip(rows, tokens, strict=True) if not r.held_out], order)
-    assert [r.score for r in rows] == pytest.approx(list(expected))
+    trained = [t for r, t in zip(rows, tokens, strict=True) if not r.held_out]
+    assert [r.score for r in rows] == pytest.approx(list(plain_scores(tokens, trained, order)))
+    for row, text, exact in zip(rows, tokens, plain_scores(tokens, trained, order, float), strict=True):
+        assert abs(row.score - exact) <= 0.001 * len(text)
 
 
 def test_elias_fano_finds_what_it_holds():
     values = np.unique(np.random.default_rng(2).integers(0, 10_000, size=900))
-    found = language_model.EliasFano(values, 10_000).find(np.arange(10_000))
+    sequence, wanted = language_model.EliasFano(values, 10_000), np.arange(10_000)
+    found = sequence.find(wanted, np.zeros(10_000, dtype=int), np.full(10_000, len(values)))
     assert (np.flatnonzero(found >= 0) == values).all() and (found[values] == np.arange(len(values))).all()
+    assert (sequence.values() == values).all()
+    beyond = sequence.find(values, np.arange(len(values)) + 1, np.full(len(values), len(values)))
+    assert (beyond == -1).all()
+
+
+def test_a_trie_level_answers_probabilities_and_an_empty_one_leaves_all_to_shorter_contexts():
+    # Context 0 is followed by 1 (three times) and 4 (once), context 2 by 0; context 1 is unknown.
+    contexts, successors = np.array([0, 0, 0, 1, 2]), np.array([1, 4, 2, 1, 0])
+    level = language_model.Level(np.array([1, 4, 10]), np.array([3, 1, 2]), np.array([4, 0, 2]), 5)
+    chances, weights = map(language_model.decode_chances, level.look_up(contexts, successors))
+    assert chances == pytest.approx([3 / 4, 1 / 4, 0, 0, 1], rel=0.002)
+    assert weights == pytest.approx([2 / 6, 2 / 6, 2 / 6, 1, 1 / 3], rel=0.002)
+    nothing = np.zeros(0, dtype=int)
+    chances, weights = map(language_model.decode_chances, language_model.Level(nothing, nothing, np.zeros(3, dtype=int), 5).look_up(contexts, successors))
+    assert not chances.any() and (weights == 1).all()
 
 
 def test_licenses_are_found_with_coverage_and_span(spark):
