@@ -1,5 +1,7 @@
 """Chat, address, embedding and token-file operators over small made-up rows, odd ones included."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,23 @@ def test_longest_fitting_address_rule_wins(spark):
     assert all((r.rule, r.verdict) == urls[r.url][1:] for r in found)
 
 
+def test_indexed_rules_fit_as_all_rules_run_on_all_addresses(spark):
+    rng = np.random.default_rng(8)
+    hosts = ["org", "example.org", "a.example.org", "free-movies.com", "movies-free.com", "m.casino.net", "casinos.net", "é.com", ""]
+    paths = ["", "/", "/en/1", "/en/21", "/fr/casino", "/de/x/en/1", "//"]
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(200)]
+    texts = (("org/", "allow"), ("org/en/1", "block"), ("org/en/2", "allow"), ("com/", "block"), ("com/", "allow"), ("", "block"))
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    rules = [*url_filter.address_rules(texts), *url_filter.host_word_rules(("casino", "free-movies"))]
+    for row in url_filter.judge_urls(pages, texts, ("casino", "free-movies")).collect():
+        fitting = sorted((-len(r.text), r) for r in rules if re.match(r.pattern, row.host + row.path))
+        rule = next(r for _, r in fitting if not r.of_host)
+        words = [r.text for _, r in fitting if r.of_host]
+        assert (row.rule, row.verdict, row.blocked_word) == (rule.text, rule.verdict, words[0] if words else None)
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+    assert {r.verdict for r in url_filter.judge_urls(pages, (), ()).collect()} == {"allow"}
+
+
 def test_embedding_links_agree_with_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 40)
     monkeypatch.setattr(embedding_dedup, "SLICE_VECTORS", 15)
