@@ -44,7 +44,7 @@ BLOCK_TOKENS = 1_000_000
 SHARD_TOKENS = 2_000_000
 ORDER = 3
 PRIOR = 0.1
-CODES_PER_DECADE = 1024
+CODES_PER_DECADE = 128
 HELD_OUT_SHARE = 10
 # Words and n-grams are numbered by shard and place in it; the highest number is the start of a text.
 _PLACE_BITS = 32
@@ -245,6 +245,10 @@ def _joined(rows: pd.DataFrame, column: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=kind), *(expand(data, kind, column == "numbers") for data in rows[column].dropna())])
 
 
+def _first_of_run(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=-1) != 0
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values.astype(np.uint64) ^ (values.astype(np.uint64) >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return values ^ (values >> np.uint64(29))
@@ -254,7 +258,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 class Grams:
     """A block's distinct n-grams in the order of their shards, and the one that ends at each token (-1 for none).
 
-    ``totals`` tells how often their contexts occur in training.  Those of frequent contexts go to shards from ``n_shards`` on, which hold nothing else.
+    ``totals`` tells how often their contexts occur in training, if frequent.  Those of frequent
+    contexts go to shards from ``n_shards`` on, which hold nothing else.
     """
 
     contexts: np.ndarray
@@ -297,7 +302,7 @@ def block_grams(row: dict, answers: pd.DataFrame, order: int, n_shards: int, spl
     return found
 
 
-def answer_grams(rows: pd.DataFrame, n_shards: int, numbered: bool) -> pd.DataFrame:
+def answer_grams(rows: pd.DataFrame, n_shards: int, split_at: int, numbered: bool) -> pd.DataFrame:
     """Sum the n-gram counts of all blocks, build the level and answer every asked n-gram from it.
 
     Shards of frequent contexts add a row with the NULL block that has the kinds of successors they hold.
@@ -318,12 +323,13 @@ def answer_grams(rows: pd.DataFrame, n_shards: int, numbered: bool) -> pd.DataFr
     chances, weights = level.look_up(context, distinct % len(successors))
     if split:
         weights = np.zeros_like(weights)
-    answers = (place, counts[place], chances[place], weights[place])
-    told = zip(rows["block"], rows["frequent"], *(np.split(a, cuts) for a in answers), strict=True)
+    # The next level needs to know how often its contexts occur only where that splits them.
+    answers = (place, np.where(counts > split_at, counts, 0)[place], chances[place], weights[place])
+    told = zip(rows["block"], rows["frequent"], asked, *(np.split(a, cuts) for a in answers), strict=True)
     out = []
-    for block, frequent, numbers, n, c, w in told:
+    for block, frequent, a, numbers, n, c, w in told:
         next_level = (squeeze(numbers + (shard << _PLACE_BITS), True), squeeze(n)) if numbered else (None, None)
-        out.append((block, shard, *next_level, squeeze(c), squeeze(w), frequent, None))
+        out.append((block, shard, *next_level, squeeze(c), squeeze(w[_first_of_run(a)]), frequent, None))
     if split:
         out.append((None, shard, None, None, None, None, contexts, level.kinds))
     return pd.DataFrame(out, columns=[f.split()[0] for f in _ANSWER.split(", ")]).astype({"block": "Int64"})
@@ -332,7 +338,8 @@ def answer_grams(rows: pd.DataFrame, n_shards: int, numbered: bool) -> pd.DataFr
 def count_grams(blocks: DataFrame, answers: DataFrame, level: int, order: int, n_shards: int, split_at: int, path: str) -> DataFrame:
     """Answer each block's n-grams of ``level`` words with their probabilities and their contexts' weights.
 
-    Below the last level their numbers and training counts come too, as contexts of the next.
+    Weights come once for each run of n-grams with the same context.  Below the last level the
+    n-grams' numbers come too, as contexts of the next, and how often the frequent ones occur.
     """
 
     def ask(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -355,9 +362,10 @@ def count_grams(blocks: DataFrame, answers: DataFrame, level: int, order: int, n
         return pd.DataFrame(parts, columns=["shard", "block", "contexts", "successors", "counts", "totals", "frequent"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        return answer_grams(rows, n_shards, level < order)
+        return answer_grams(rows, n_shards, split_at, level < order)
 
-    asked = blocks.select("block", "held", "lengths", "tokens").groupBy("block").cogroup(answers.groupBy("block"))
+    asked = blocks.select("block", "held", "lengths", "tokens").groupBy("block")
+    asked = asked.cogroup(answers.select("block", "shard", "level", "numbers", "totals").groupBy("block"))
     asked = asked.applyInPandas(
         ask, "shard long, block long, contexts binary, successors binary, counts binary, totals binary, frequent array<long>"
     )
@@ -410,7 +418,8 @@ def score_documents(docs: DataFrame, folder: str | None = None, order: int = 2,
         for level, grams in enumerate(block_grams(row, answers, order, n_shards, split_at), 2):
             about = answers[answers["level"] == level]
             summed, about = about[about["chances"].isna()], about[about["chances"].notna()]
-            found, weights = _joined(about, "chances"), _joined(about, "weights")
+            run = np.cumsum(_first_of_run(grams.contexts) | _first_of_run(grams.shards)) - 1
+            found, weights = _joined(about, "chances"), _joined(about, "weights")[run]
             if len(summed):
                 contexts, n_kinds = summed["contexts"].iloc[0], summed["context_kinds"].iloc[0]
                 split = grams.shards >= n_shards

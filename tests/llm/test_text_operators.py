@@ -217,7 +217,7 @@ def test_scores_do_not_depend_on_the_number_of_shards(spark, order, shard_tokens
     trained = [t for r, t in zip(rows, tokens, strict=True) if not r.held_out]
     assert [r.score for r in rows] == pytest.approx(list(plain_scores(tokens, trained, order)))
     for row, text, exact in zip(rows, tokens, plain_scores(tokens, trained, order, float), strict=True):
-        assert abs(row.score - exact) <= 0.001 * len(text)
+        assert abs(row.score - exact) <= len(text) / language_model.CODES_PER_DECADE
 
 
 def test_elias_fano_finds_what_it_holds():
@@ -235,8 +235,8 @@ def test_a_trie_level_answers_probabilities_and_an_empty_one_leaves_all_to_short
     contexts, successors = np.array([0, 0, 0, 1, 2]), np.array([1, 4, 2, 1, 0])
     level = language_model.Level(np.array([1, 4, 10]), np.array([3, 1, 2]), np.array([4, 0, 2]), 5)
     chances, weights = map(language_model.decode_chances, level.look_up(contexts, successors))
-    assert chances == pytest.approx([3 / 4, 1 / 4, 0, 0, 1], rel=0.002)
-    assert weights == pytest.approx([2 / 6, 2 / 6, 2 / 6, 1, 1 / 3], rel=0.002)
+    assert chances == pytest.approx([3 / 4, 1 / 4, 0, 0, 1], rel=1.2 / language_model.CODES_PER_DECADE)
+    assert weights == pytest.approx([2 / 6, 2 / 6, 2 / 6, 1, 1 / 3], rel=1.2 / language_model.CODES_PER_DECADE)
     nothing = np.zeros(0, dtype=int)
     chances, weights = map(language_model.decode_chances, language_model.Level(nothing, nothing, np.zeros(3, dtype=int), 5).look_up(contexts, successors))
     assert not chances.any() and (weights == 1).all()
