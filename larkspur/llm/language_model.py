@@ -75,26 +75,28 @@ class EliasFano:
         self.low = _mapped((values & ((1 << self.low_bits) - 1)).astype(np.uint32 if self.low_bits > 16 else np.uint16))
         self.high = _mapped(np.packbits(bits))
 
-    def _high_parts(self) -> np.ndarray:
-        return np.flatnonzero(np.unpackbits(self.high)) - np.arange(len(self.low))
-
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        return (self._high_parts() << self.low_bits) | self.low
+        high = np.flatnonzero(np.unpackbits(self.high)) - np.arange(len(self.low))
+        return (high << self.low_bits) | self.low
 
     def find(self, values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """The place of each value between its ``start`` and ``stop`` in the sequence, -1 where it is missing."""
-        high = self._high_parts()
-        found, start, stop = np.full(len(values), -1), start.copy(), stop.copy()
-        open_ = np.flatnonzero(start < stop)
+        gaps = np.flatnonzero(np.unpackbits(self.high) == 0)
+        high, low = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
+        # Only the low bits tell entries between two gaps apart.
+        start = np.maximum(start, np.where(high > 0, gaps[high - 1] - high + 1, 0))
+        stop = np.minimum(stop, gaps[high] - high)
+        found, open_ = np.full(len(values), -1), np.flatnonzero(start < stop)
+        start, stop, low = start[open_], stop[open_], low[open_]
         while len(open_):
-            middle = (start[open_] + stop[open_]) // 2
-            there = (high[middle] << self.low_bits) | self.low[middle]
-            less, same = there < values[open_], there == values[open_]
+            middle = (start + stop) // 2
+            there = self.low[middle]
+            same, less = there == low, there < low
             found[open_[same]] = middle[same]
-            start[open_[less]] = middle[less] + 1
-            stop[open_[~less]] = middle[~less]
-            open_ = open_[~same & (start[open_] < stop[open_])]
+            start, stop = np.where(less, middle + 1, start), np.where(less, stop, middle)
+            left = np.flatnonzero(~same & (start < stop))
+            open_, start, stop, low = open_[left], start[left], stop[left], low[left]
         return found
 
 
@@ -105,8 +107,11 @@ def encode_chances(chances: np.ndarray) -> np.ndarray:
     return np.where(chances > 0, np.minimum(steps, 2**16 - 1), 0).astype(np.uint16)
 
 
+_DECODED = np.append(0, 10 ** (-np.arange(2**16 - 1) / CODES_PER_DECADE))
+
+
 def decode_chances(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, 10 ** ((1 - codes.astype(np.float64)) / CODES_PER_DECADE), 0)
+    return _DECODED[codes]
 
 
 def shorter_weights(totals: np.ndarray, kinds: np.ndarray) -> np.ndarray:
