@@ -9,6 +9,7 @@ person or version are then combined from the monthly partitions in one pass.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,8 @@ from larkspur.sources.files import work_area
 from larkspur.sources.versions import read_current, read_versions, remove_rows, replace_parts, seen_until, undo
 
 MONTH = "load_month"
+# Rows that one task cleanses in a scheduled run; its few months often lie in one file each.
+ROWS_PER_TASK = 50_000
 # Parts of the current person table; a merge writes those again that hold one of its persons.
 BUCKETS = 64
 _BUCKET = "bucket"
@@ -186,10 +189,13 @@ def catch_up(
     seen = landed.where(F.col("received_at") < F.timestamp_seconds(F.lit(until)))
     is_new = F.lit(True) if before is None else F.col("received_at") >= F.timestamp_seconds(F.lit(before))
     counts = seen.groupBy(MONTH).agg(F.count_if(is_new).alias("new_rows"), F.count("*").alias("row_count"))
-    news = counts.where("new_rows > 0").orderBy(MONTH).collect()
+    news = sorted(counts.where("new_rows > 0").collect())
     if news:
         months = [r[MONTH] for r in news]
-        replace_parts(prepare(seen.where(F.col(MONTH).isin(months))), path, MONTH, months, until)
+        batch = seen.where(F.col(MONTH).isin(months))
+        if (tasks := math.ceil(sum(r["row_count"] for r in news) / ROWS_PER_TASK)) > 1:
+            batch = batch.repartition(tasks)
+        replace_parts(prepare(batch), path, MONTH, months, until)
     return [(run_at, *r) for r in news]
 
 

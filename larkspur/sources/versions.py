@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -41,7 +41,7 @@ class Version(NamedTuple):
 
 def _steps(spark: SparkSession, path: str) -> list:
     try:
-        return spark.read.schema(_STEP).parquet(f"{path}/log").orderBy("step", "part").collect()
+        return sorted(spark.read.schema(_STEP).parquet(f"{path}/log").collect(), key=lambda s: (s["step"], s["part"]))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return []
@@ -83,9 +83,11 @@ def replace_parts(rows: DataFrame, path: str, part: str, parts: Iterable[str], s
     ``part`` names the column that holds the part of a row; ``parts`` has all of its values.
     ``seen_until`` may record how much of the input the load has seen.
     """
-    spark, run = rows.sparkSession, uuid.uuid4().hex[:12]
-    rows.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(part, RUN).parquet(f"{path}/data")
-    written = {r[0] for r in _read(spark, path, part, rows.schema).where(F.col(RUN) == run).select(part).distinct().collect()}
+    spark, run, seen = rows.sparkSession, uuid.uuid4().hex[:12], Observation()
+    # The parts are noted while they are written, so a load's cost doesn't grow with the loads before it.
+    noted = rows.withColumn(RUN, F.lit(run)).observe(seen, F.collect_set(F.col(part).cast("string")).alias("parts"))
+    noted.write.mode("append").partitionBy(part, RUN).parquet(f"{path}/data")
+    written = set(seen.get["parts"])
     _record(spark, path, [("add", p, run, p in written) for p in sorted(parts)], seen_until)
 
 

@@ -106,3 +106,14 @@ def test_runs_catch_up_with_late_rows_and_missed_runs(spark, scratch, monkeypatc
     assert run(4) == [("2024-02", 4, 4), ("2024-03", 1, 1)]
     assert run(5) == [("2024-01", 1, 5)] and run(4) == []
     assert _people(versions.read_current(spark, path, loads.MONTH, landed.schema)) == _people(landed)
+
+
+def test_a_scheduled_run_shares_a_month_among_tasks_and_reads_no_earlier_load(spark, scratch, monkeypatch):
+    landed, path = _landed(spark, scratch), f"{scratch}/lake"
+    monkeypatch.setattr(loads, "ROWS_PER_TASK", 2, raising=False)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, versions, "_read", 1)
+        loads.catch_up(landed, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), path, lambda rows: rows)
+    lake = versions.read_current(spark, path, loads.MONTH, landed.schema)
+    assert _people(lake) == Counter({("2024-01", 1): 2, ("2024-01", 2): 1, ("2024-01", 3): 1})
+    assert len(lake.inputFiles()) == 2
