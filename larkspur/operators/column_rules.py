@@ -1,7 +1,8 @@
 """Columns that nearly determine another, found in the data level by level.
 
 Counts of value combinations are taken for all sets of columns of one size in one pass.  Sets that
-already hold a rule, or that nearly identify rows, are not looked at again with more columns.
+already hold a rule, or that nearly identify rows, are not looked at again with more columns.  Only
+sets with few enough combinations to hold a rule are taken apart to count what breaks it.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ def column_rules(df: DataFrame, folder: str, tolerance: float = TOLERANCE) -> tu
     total = rows.count()
     most, rules, broken = tolerance * total, [], []
     near_keys: set[tuple[str, ...]] = {()} if total <= 1 else set()
+    distinct: dict[tuple[str, ...], int] = {(): 1}
     for size in range(1, len(names) + 1):
         wanted = []
         holds_key = lambda columns: any(set(k) <= set(columns) for k in near_keys)
@@ -62,6 +64,12 @@ def column_rules(df: DataFrame, folder: str, tolerance: float = TOLERANCE) -> tu
         # The other sets are counted to know whether they nearly identify rows.
         sets = sorted({some for some, _ in wanted} | {s for s in combinations(names, size) if not holds_key(s)})
         counts = _count_sets(rows, sets, f"{folder}/{size}")
+        distinct |= {sets[r["columns"]]: r["count"] for r in counts.groupBy("columns").count().collect()}
+        near_keys |= {some for some in sets if total - distinct[some] <= most}
+        # Each value of X has one combination with Y that may stay; every other one costs a row or more.
+        wanted = [(some, y) for some, y in wanted if distinct[some] - distinct[tuple(c for c in some if c != y)] <= most]
+        if not wanted:
+            continue
         places = [(sets.index(some), some.index(y)) for some, y in wanted]
         split = _left_out(counts, sets, places)
         groups = split.groupBy("columns", "place", "known").agg(F.max("n").alias("most"))
@@ -71,8 +79,6 @@ def column_rules(df: DataFrame, folder: str, tolerance: float = TOLERANCE) -> tu
                 determinant = tuple(c for c in some if c != y)
                 rules.append((determinant, y, total - kept.get((i, place), 0)))
                 broken.append(_breaking(split, i, place, determinant, y))
-        distinct = counts.groupBy("columns").count().collect()
-        near_keys |= {sets[r["columns"]] for r in distinct if total - r["count"] <= most}
     found = spark.createDataFrame([(",".join(d), y, n) for d, y, n in rules], "determinant string, dependent string, breaks long")
     schema = "determinant string, dependent string, known array<string>, value string, n long"
     return found, reduce(DataFrame.unionByName, broken, spark.createDataFrame([], schema))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from larkspur.functions.dates import parse_date_form
+from larkspur.operators import column_rules as rules_module
 from larkspur.operators.column_rules import column_rules
 from larkspur.operators.differences import compare_tables
 from larkspur.plans import people, registrations
@@ -43,6 +44,20 @@ def test_rules_agree_with_all_sets_of_columns(spark, scratch):
     assert column_rules(df.limit(0), f"{scratch}/none")[1].count() == 0
 
 
+def test_only_possible_rules_are_taken_apart(spark, scratch, monkeypatch):
+    original, asked = rules_module._left_out, []
+
+    def watching(counts, sets, wanted):
+        asked.extend((sets[i], sets[i][place]) for i, place in wanted)
+        return original(counts, sets, wanted)
+
+    monkeypatch.setattr(rules_module, "_left_out", watching)
+    rows = [(i % 7, i % 5, i % 7 // 2) for i in range(210)]
+    found, _ = column_rules(spark.createDataFrame(rows, "a int, b int, c int"), f"{scratch}/rules")
+    assert {tuple(r) for r in found.collect()} == {("a", "c", 0)} == _expected_rules(rows, ["a", "b", "c"], 0.01)
+    assert asked == [(("a", "c"), "c")]
+
+
 def test_registered_rules_agree_with_all_sets_of_columns(spark, data_root):
     rows = registrations.registrations(spark, f"{data_root}/sf0.001").drop("registration_id")
     found = registrations.column_rules(spark, f"{data_root}/sf0.001")
