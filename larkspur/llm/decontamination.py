@@ -136,34 +136,39 @@ def proximity_matches(phrases: DataFrame, shifted: DataFrame, slop: int) -> Data
 
 
 def meetings_by_document(meetings: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The phrases that each document may hold, ``met_id``, each once with all its possible starts.
+    """The ``phrases`` that each document, ``met_id``, may hold, and its ``meetings``: a phrase's place in that list and a possible start.
 
-    They are marked for broadcast by the number of starts: few documents can have very many of them.
+    They are marked for broadcast by the number of meetings: few documents can have very many of them.
     """
+
+    def of_phrase(phrase: Column, place: Column) -> Column:
+        return F.transform(phrase["item_starts"], lambda s: F.struct(place.alias("phrase"), s.alias("item_start")))
+
     starts = meetings.groupBy("doc_id", "item_key").agg(F.collect_list("item_start").alias("item_starts"))
     found = (
         starts.join(broadcast_if_small(phrases), "item_key")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_starts", "item_ids", "item_words", "width", "windows")).alias("meetings"))
-        .withColumnRenamed("doc_id", "met_id")
+        .agg(F.collect_list(F.struct("item_starts", "item_ids", "item_words", "width", "windows")).alias("phrases"))
+        .select(
+            F.col("doc_id").alias("met_id"),
+            F.transform("phrases", lambda p: p.dropFields("item_starts")).alias("phrases"),
+            F.flatten(F.transform("phrases", of_phrase)).alias("meetings"),
+        )
     )
     return F.broadcast(found) if meetings.count() <= BROADCAST_MEETINGS else found
 
 
-def _spans(doc_words: Column, meeting: Column) -> Column:
+def _spans(doc_words: Column, phrase: Column, item_start: Column) -> Column:
     """The document spans ``[start, end)`` of the item's windows that stand there word for word."""
-    width = meeting["width"]
-
-    def at_start(item_start: Column) -> Column:
-        def holds(window: Column) -> Column:
-            at = item_start + window["start"]
-            there = F.slice(doc_words, F.greatest(at, F.lit(0)) + 1, width)
-            return (at >= 0) & (there == F.slice(meeting["item_words"], window["start"] + 1, width))
+    width = phrase["width"]
 
-        starts = F.transform(F.filter(meeting["windows"], holds), lambda w: item_start + w["start"])
-        return F.transform(starts, lambda s: F.struct(s.alias("start"), (s + width).alias("end")))
+    def holds(window: Column) -> Column:
+        at = item_start + window["start"]
+        there = F.slice(doc_words, F.greatest(at, F.lit(0)) + 1, width)
+        return (at >= 0) & (there == F.slice(phrase["item_words"], window["start"] + 1, width))
 
-    return F.flatten(F.transform(meeting["item_starts"], at_start))
+    starts = F.transform(F.filter(phrase["windows"], holds), lambda w: item_start + w["start"])
+    return F.transform(starts, lambda s: F.struct(s.alias("start"), (s + width).alias("end")))
 
 
 def _covered(spans: Column) -> Column:
@@ -211,23 +216,27 @@ def contamination(
     same_id = F.col("doc_id").eqNullSafe(F.col("met_id"))
 
     def judged(doc_words: Column) -> Column:
+        def spans(meeting: Column) -> Column:
+            return _spans(doc_words, F.col("phrases")[meeting["phrase"]], meeting["item_start"])
+
         matches = F.filter(
-            F.transform("meetings", lambda m: F.struct(m["item_ids"].alias("item_ids"), _spans(doc_words, m).alias("spans"))),
+            F.transform("meetings", lambda m: F.struct(m["phrase"].alias("phrase"), spans(m).alias("spans"))),
             lambda m: F.size(m["spans"]) > 0,
         )
         return F.struct(F.size(doc_words).cast("bigint").alias("n_words"), matches.alias("matches"))
 
+    matching_ids = F.transform(F.array_distinct("matches.phrase"), lambda p: F.col("ids")[p])
     # The one-element array binds the words once for all meeting points of the document.
     # Only the texts of documents with meeting points are looked at again, or moved at all.
     met = (
         docs.select("doc_id", "text")
         .join(met_ids, same_id, "left_semi")
         .join(candidates, same_id)
-        .select("doc_id", F.inline(F.transform(F.array(words(F.col("text"))), judged)))
+        .select("doc_id", F.col("phrases.item_ids").alias("ids"), F.inline(F.transform(F.array(words(F.col("text"))), judged)))
         .select(
             "doc_id",
             "n_words",
-            F.array_sort(F.array_distinct(F.flatten("matches.item_ids").cast("array<string>"))).alias("item_ids"),
+            F.array_sort(F.array_distinct(F.flatten(matching_ids).cast("array<string>"))).alias("item_ids"),
             F.array_sort(F.array_distinct(F.flatten("matches.spans"))).alias("spans"),
         )
         .select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "item_ids", "spans")
