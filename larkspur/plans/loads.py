catch_up_months: make all scheduled runs in one job

Symptom: catch_up_months read the landed rows again for each of its 67 monthly runs, first to count what was new and then to load it, and cleansed a row again for every load that took it.
Evidence: over 56,000 person rows the query read 3,964,596 rows, and its plans had 139 exchanges and 67 broadcast joins; almost all of them were the same count and load, run by run.
Fix: catch_up takes several run times. One count finds what each run loads, each row is cleansed once, and one write makes the same versions of the months, with the same log, as one run after the other. Rows are dealt so that a task writes about 25,000 of them (50,000 before) and a month keeps few files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1906 -> 1230 s, shuffle 6.64 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 1.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 344 MB; at 6 GB of input CPU 7080 -> 5776 s, shuffle 43.78 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 31.89 -> 8.40 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 176 -> 520 MB; with hot keys, at 1 GB of input CPU 1770 -> 1133 s, shuffle 6.62 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 1.40 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 143 -> 344 MB.

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,11 +25,11 @@ from larkspur.operators.records import dedupe_records
 from larkspur.plans.people import dictionary, people
 from larkspur.sources.drops import PERSON_FIELDS
 from larkspur.sources.files import work_area
-from larkspur.sources.versions import read_current, read_versions, remove_rows, replace_parts, seen_until, undo
+from larkspur.sources.versions import RUN, Load, add_loads, new_run, read_current, read_versions, remove_rows, replace_parts, seen_until, undo
 
 MONTH = "load_month"
-# Rows that one task cleanses in a scheduled run; its few months often lie in one file each.
-ROWS_PER_TASK = 50_000
+# Rows that one task writes in scheduled runs; their few months often lie in one file each.
+ROWS_PER_TASK = 25_000
 # Parts of the current person table; a merge writes those again that hold one of its persons.
 BUCKETS = 64
 _BUCKET = "bucket"
@@ -175,8 +177,23 @@ def people_change_feed(spark: SparkSession, data_dir: str, table_path: str | Non
     return person_changes(spark, path, enrich(landed, codes).schema)
 
 
+def _share_among_tasks(rows: DataFrame, written: dict[str, int]) -> DataFrame:
+    """Deal the rows of months to tasks that write about ``ROWS_PER_TASK`` rows each.
+
+    ``written`` has the rows to write for each month.  A month keeps to neighbouring tasks, which
+    leaves it few files.
+    """
+    ends = list(accumulate(written.values()))
+    if (tasks := math.ceil(ends[-1] / ROWS_PER_TASK)) == 1:
+        return rows
+    stretches = [(month, (end - n) / ROWS_PER_TASK, n / ROWS_PER_TASK) for (month, n), end in zip(written.items(), ends, strict=True)]
+    known = rows.sparkSession.createDataFrame(stretches, f"{MONTH} string, _start double, _length double")
+    task = F.floor(F.col("_start") + F.col("_length") * F.rand(0)).cast("int")
+    return rows.join(F.broadcast(known), MONTH).repartitionById(tasks, task).drop("_start", "_length")
+
+
 def catch_up(
-    landed: DataFrame, run_at: dt.datetime, path: str, prepare: Callable[[DataFrame], DataFrame]
+    landed: DataFrame, run_at: dt.datetime | Iterable[dt.datetime], path: str, prepare: Callable[[DataFrame], DataFrame]
 ) -> list[tuple[dt.datetime, str, int, int]]:
     """The scheduled run at ``run_at``: load every month with rows received since the run before.
 
@@ -184,19 +201,34 @@ def catch_up(
     makes the load current.  A run that is repeated therefore finds nothing new, and one after a
     missed or stopped run does that one's work too.  Returns, for each month loaded, the time of
     the run, the month, its new rows and its rows in the lake.  ``run_at`` needs a time zone.
+
+    Several runs are made in one job, with the same loads as one run after the other.  Each row is
+    read and prepared once for all of them, so ``prepare`` must treat every row by itself and keep
+    ``received_at``.
     """
-    before, until = seen_until(landed.sparkSession, path), int(run_at.timestamp())
-    seen = landed.where(F.col("received_at") < F.timestamp_seconds(F.lit(until)))
+    spark, runs = landed.sparkSession, [run_at] if isinstance(run_at, dt.datetime) else sorted(run_at)
+    before, until = seen_until(spark, path), [int(at.timestamp()) for at in runs]
+    # The first run that sees a row; a row that none of them sees has none.
+    first = F.coalesce(*[F.when(F.col("received_at") < F.timestamp_seconds(F.lit(end)), i) for i, end in enumerate(until)], F.lit(None).cast("int"))
     is_new = F.lit(True) if before is None else F.col("received_at") >= F.timestamp_seconds(F.lit(before))
-    counts = seen.groupBy(MONTH).agg(F.count_if(is_new).alias("new_rows"), F.count("*").alias("row_count"))
-    news = sorted(counts.where("new_rows > 0").collect())
-    if news:
-        months = [r[MONTH] for r in news]
-        batch = seen.where(F.col(MONTH).isin(months))
-        if (tasks := math.ceil(sum(r["row_count"] for r in news) / ROWS_PER_TASK)) > 1:
-            batch = batch.repartition(tasks)
-        replace_parts(prepare(batch), path, MONTH, months, until)
-    return [(run_at, *r) for r in news]
+    counts = landed.select(MONTH, first.alias("first"), is_new.alias("is_new")).where("first is not null")
+    found = counts.groupBy(MONTH, "first").agg(F.count_if("is_new").alias("new_rows"), F.count("*").alias("row_count")).collect()
+    in_lake, loaded = Counter(), []
+    for r in sorted(found, key=lambda r: (r["first"], r[MONTH])):
+        in_lake[r[MONTH]] += r["row_count"]
+        if r["new_rows"]:
+            loaded.append((r["first"], r[MONTH], r["new_rows"], in_lake[r[MONTH]]))
+    if loaded:
+        written = Counter()
+        for _, month, _, row_count in loaded:
+            written[month] += row_count
+        loads = {i: Load(new_run(), [month for n, month, *_ in loaded if n == i], until[i]) for i, *_ in loaded}
+        batch = landed.where(F.col(MONTH).isin(list(written)) & (F.col("received_at") < F.timestamp_seconds(F.lit(until[max(loads)]))))
+        taken = spark.createDataFrame([(month, loads[i].run, until[i]) for i, month, *_ in loaded], f"{MONTH} string, {RUN} string, _until long")
+        prepared = prepare(_share_among_tasks(batch, written)).join(F.broadcast(taken), MONTH)
+        rows = prepared.where("received_at < timestamp_seconds(_until)").drop("_until")
+        add_loads(rows, path, MONTH, loads.values())
+    return [(runs[i], *about) for i, *about in loaded]
 
 
 def catch_up_months(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
@@ -211,7 +243,7 @@ def catch_up_months(spark: SparkSession, data_dir: str, lake_path: str | None =
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
     starts = sorted(r[0] for r in landed.select(F.add_months(F.trunc(day, "month"), 1)).distinct().collect())
     runs = [dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc) for d in starts]
-    loaded = [row for run_at in runs for row in catch_up(landed, run_at, path, lambda rows: enrich(rows, codes))]
+    loaded = catch_up(landed, runs, path, lambda rows: enrich(rows, codes))
     return spark.createDataFrame(loaded, "run_at timestamp, load_month string, new_rows long, row_count long")
 
 

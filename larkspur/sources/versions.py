@@ -29,6 +29,17 @@ class OnlyVersionError(ValueError):
     """A part's only version was to be undone; the table is left unchanged."""
 
 
+class Load(NamedTuple):
+    """New versions of ``parts``, whose rows have ``run`` in the column of that name.
+
+    ``seen_until`` may record how much of the input the load has seen.
+    """
+
+    run: str
+    parts: list[str]
+    seen_until: int | None = None
+
+
 class Version(NamedTuple):
     """One complete load of a part; ``state`` is current, replaced, undone or dropped."""
 
@@ -48,10 +59,10 @@ def _steps(spark: SparkSession, path: str) -> list:
         raise
 
 
-def _record(spark: SparkSession, path: str, steps: Iterable[tuple], seen_until: int | None = None) -> None:
-    """Add steps to the log; they take effect together when their one file appears."""
+def _record(spark: SparkSession, path: str, *steps: Iterable[tuple]) -> None:
+    """Add steps to the log, in order; they take effect together when their one file appears."""
     number = max((s["step"] for s in _steps(spark, path)), default=0) + 1
-    rows = [(number, *s, seen_until) for s in steps]
+    rows = [(n, *about) for n, step in enumerate(steps, number) for about in step]
     spark.createDataFrame(rows, _STEP).coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
@@ -83,12 +94,26 @@ def replace_parts(rows: DataFrame, path: str, part: str, parts: Iterable[str], s
     ``part`` names the column that holds the part of a row; ``parts`` has all of its values.
     ``seen_until`` may record how much of the input the load has seen.
     """
-    spark, run, seen = rows.sparkSession, uuid.uuid4().hex[:12], Observation()
+    load = Load(new_run(), list(parts), seen_until)
+    add_loads(rows.withColumn(RUN, F.lit(load.run)), path, part, [load])
+
+
+def new_run() -> str:
+    """A name for a load that no other load has."""
+    return uuid.uuid4().hex[:12]
+
+
+def add_loads(rows: DataFrame, path: str, part: str, loads: Iterable[Load]) -> None:
+    """Write several loads in one job; they take effect together, as if made one after the other.
+
+    ``rows`` has those of all loads, and its column ``run`` tells them apart.
+    """
     # The parts are noted while they are written, so a load's cost doesn't grow with the loads before it.
-    noted = rows.withColumn(RUN, F.lit(run)).observe(seen, F.collect_set(F.col(part).cast("string")).alias("parts"))
-    noted.write.mode("append").partitionBy(part, RUN).parquet(f"{path}/data")
-    written = set(seen.get["parts"])
-    _record(spark, path, [("add", p, run, p in written) for p in sorted(parts)], seen_until)
+    seen, place = Observation(), F.concat(RUN, F.lit("/"), F.col(part).cast("string"))
+    rows.observe(seen, F.collect_set(place).alias("places")).write.mode("append").partitionBy(part, RUN).parquet(f"{path}/data")
+    written = set(seen.get["places"])
+    steps = [[("add", p, x.run, f"{x.run}/{p}" in written, x.seen_until) for p in sorted(x.parts)] for x in loads]
+    _record(rows.sparkSession, path, *steps)
 
 
 def _read(spark: SparkSession, path: str, part: str, columns: StructType, places: Iterable[str] = ("",)) -> DataFrame:
@@ -115,7 +140,7 @@ def undo(spark: SparkSession, path: str, part: str) -> None:
     known = [v for v in versions(spark, path) if v.part == part]
     if sum(v.state in ("current", "replaced") for v in known) < 2:
         raise OnlyVersionError(f"{part} has no earlier version to return to")
-    _record(spark, path, [("undo", v.part, v.run, v.filled) for v in known if v.state == "current"])
+    _record(spark, path, [("undo", v.part, v.run, v.filled, None) for v in known if v.state == "current"])
 
 
 def remove_rows(spark: SparkSession, path: str, part: str, columns: StructType, unwanted: DataFrame, key: str, work_dir: str) -> None:
@@ -139,7 +164,7 @@ def remove_rows(spark: SparkSession, path: str, part: str, columns: StructType,
         rows = _read(spark, work_dir, part, columns, [f"/{part}={p}/{RUN}={r}" for p, r in current if (p, r) in places])
         replace_parts(rows.drop(RUN), path, part, [p for p, _ in current])
     if old := [known[pair] for pair in map(tuple, holding) if pair in known and known[pair].state != "dropped"]:
-        _record(spark, path, [("drop", v.part, v.run, v.filled) for v in old])
+        _record(spark, path, [("drop", v.part, v.run, v.filled, None) for v in old])
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, RUN).parquet(f"{path}/data")
     left = {tuple(r) for r in kept.select(part, RUN).distinct().collect()}
     for p, r in set(map(tuple, holding)) - left:

@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.plans import loads, publishing
 from larkspur.sources import versions
@@ -117,3 +118,25 @@ def test_a_scheduled_run_shares_a_month_among_tasks_and_reads_no_earlier_load(sp
     lake = versions.read_current(spark, path, loads.MONTH, landed.schema)
     assert _people(lake) == Counter({("2024-01", 1): 2, ("2024-01", 2): 1, ("2024-01", 3): 1})
     assert len(lake.inputFiles()) == 2
+
+
+def test_runs_made_together_leave_the_loads_of_single_runs(spark, scratch, monkeypatch):
+    """The made-up rows come twice or have no text; one month is loaded by two runs."""
+    landed, alone, together = _landed(spark, scratch), f"{scratch}/alone", f"{scratch}/together"
+    landed = landed.withColumn("bio", F.expr("nullif(bio, 'b2')"))
+    runs = [dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc) for m in range(1, 7)]
+    one_by_one = [r for at in runs for r in loads.catch_up(landed, at, alone, lambda rows: rows)]
+    monkeypatch.setattr(loads, "ROWS_PER_TASK", 3)
+    assert loads.catch_up(landed, runs, together, lambda rows: rows) == one_by_one != []
+    assert loads.catch_up(landed, runs, together, lambda rows: rows) == []
+    kept = lambda path: Counter(map(repr, versions.read_versions(spark, path, loads.MONTH, landed.schema).select("version", "version_state", *landed.columns).collect()))
+    assert kept(together) == kept(alone)
+    assert versions.seen_until(spark, together) == versions.seen_until(spark, alone)
+    assert loads.catch_up(landed.where("false"), [], f"{scratch}/none", lambda rows: rows) == []
+
+
+def test_all_months_are_prepared_in_one_job(spark, data_root, scratch, monkeypatch):
+    calls = []
+    monkeypatch.setattr(loads, "enrich", lambda rows, codes, of=loads.enrich: calls.append(1) or of(rows, codes))
+    assert loads.catch_up_months(spark, f"{data_root}/sf0.001", f"{scratch}/lake").count() > 1
+    assert len(calls) == 1
