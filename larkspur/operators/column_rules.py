column_rules: compute the rows once and count only sets that can hold a rule

Symptom: column_rules computed its input again for every size of column sets, stored the counts of all sets, and read them twice, with two more passes for each rule that it found.
Evidence: over 15,000 registrations the query read 4,365,847 rows, shuffled 62 MB and used 0.04 GB of disk; the stored counts of one size alone had 442,903 rows.
Fix: the rows are stored once as text. Sets are only counted for their number of combinations, and sets that a counted subset already rules out are left out. Row counts are stored for the few sets that can still hold a rule, and all rules of a size share one pass for the values that break them.
Effect: at 1 GB of input CPU 1019 -> 375 s, shuffle 7.55 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 0.27 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 742 -> 235 MB; at 6 GB of input CPU 6451 -> 1748 s, shuffle 31.62 -> 7.34 GB, spill 22.54 -> 4.06 GB, read 22.53 -> 1.63 GB, longest task 171 -> 49 s, peak JVM execution memory of a task 2298 -> 919 MB; with hot keys, at 1 GB of input CPU 1266 -> 539 s, shuffle 8.14 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 16.82 -> 0.72 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 742 -> 302 MB.

@@ -1,8 +1,9 @@
 """Columns that nearly determine another, found in the data level by level.
 
-Counts of value combinations are taken for all sets of columns of one size in one pass.  Sets that
-already hold a rule, or that nearly identify rows, are not looked at again with more columns.  Only
-sets with few enough combinations to hold a rule are taken apart to count what breaks it.
+The combinations of values are counted for all sets of columns of one size in one pass over the
+rows, which are stored once as text.  Sets that already hold a rule, that nearly identify rows or
+that have too many combinations for a rule are not looked at.  Only sets that can still hold one
+are counted row by row and taken apart to find what breaks it.
 """
 
 from __future__ import annotations
@@ -10,18 +11,17 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Share of the rows that may break a rule, or that may be removed to make a set of columns unique.
 TOLERANCE = 0.01
 
 
-def _count_sets(rows: DataFrame, sets: list[tuple[str, ...]], path: str) -> DataFrame:
-    """Store the rows of each combination of values: ``columns`` (a set's number), ``values`` and ``n``."""
+def _values_of_sets(rows: DataFrame, sets: list[tuple[str, ...]]) -> DataFrame:
+    """Each row's values for each set: ``columns`` (the set's number) and ``values``."""
     cells = [F.struct(F.lit(i).alias("columns"), F.array(*[F.col(c) for c in some]).alias("values")) for i, some in enumerate(sets)]
-    rows.select(F.inline(F.array(*cells))).groupBy("columns", "values").agg(F.count("*").alias("n")).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.select(F.inline(F.array(*cells)))
 
 
 def _left_out(counts: DataFrame, sets: list[tuple[str, ...]], wanted: list[tuple[int, int]]) -> DataFrame:
@@ -43,53 +43,69 @@ def column_rules(df: DataFrame, folder: str, tolerance: float = TOLERANCE) -> tu
     (``determinant``, ``dependent``, ``known`` as the determinant's values, ``value`` and ``n``).
     ``folder`` is a new folder for the counts.
     """
-    spark, names = df.sparkSession, df.columns
+    spark, names, seen = df.sparkSession, df.columns, Observation()
     # Values are compared as text, with a mark that keeps NULL apart.
-    rows = df.select(*[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(c) for c in names])
-    total = rows.count()
+    text = df.select(*[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(c) for c in names])
+    text.observe(seen, F.count("*").alias("rows")).write.parquet(f"{folder}/rows")
+    rows, total = spark.read.schema(text.schema).parquet(f"{folder}/rows"), seen.get["rows"]
     most, rules, broken = tolerance * total, [], []
     near_keys: set[tuple[str, ...]] = {()} if total <= 1 else set()
     distinct: dict[tuple[str, ...], int] = {(): 1}
+    # The fewest combinations that a set can have: its own number, or the greatest of a set within it.
+    fewest = dict(distinct)
+    holds_key = lambda columns: any(set(k) <= set(columns) for k in near_keys)
+    follows = lambda y, columns: any(y == dependent and set(d) <= set(columns) for d, dependent, _ in rules)
     for size in range(1, len(names) + 1):
-        wanted = []
-        holds_key = lambda columns: any(set(k) <= set(columns) for k in near_keys)
-        for some in combinations(names, size):
-            for y in some:
-                x = tuple(c for c in some if c != y)
-                known = any(set(d) <= set(x) and y == dependent for d, dependent, _ in rules)
-                if not known and not holds_key(x):
-                    wanted.append((some, y))
-        if not wanted:
+        of_size = list(combinations(names, size))
+        unknown = [(some, y, x) for some in of_size for y in some if not follows(y, x := _without(some, y)) and not holds_key(x)]
+        if not unknown:
             break
-        # The other sets are counted to know whether they nearly identify rows.
-        sets = sorted({some for some, _ in wanted} | {s for s in combinations(names, size) if not holds_key(s)})
-        counts = _count_sets(rows, sets, f"{folder}/{size}")
-        distinct |= {sets[r["columns"]]: r["count"] for r in counts.groupBy("columns").count().collect()}
-        near_keys |= {some for some in sets if total - distinct[some] <= most}
+        fewest |= {some: max(fewest[part] for part in combinations(some, size - 1)) for some in of_size}
         # Each value of X has one combination with Y that may stay; every other one costs a row or more.
-        wanted = [(some, y) for some, y in wanted if distinct[some] - distinct[tuple(c for c in some if c != y)] <= most]
+        wanted = [(some, y, x) for some, y, x in unknown if fewest[some] - distinct[x] <= most]
+        # Sets that may determine a further column are counted to know whether they nearly identify rows.
+        open_sets = {s for s in of_size if not holds_key(s) and any(y not in s and not follows(y, s) for y in names)}
+        sets = sorted({some for some, _, _ in wanted} | open_sets)
+        numbers = _values_of_sets(rows, sets).distinct().groupBy("columns").count().collect() if sets else []
+        counted = {sets[r["columns"]]: r["count"] for r in numbers}
+        distinct |= counted
+        fewest |= counted
+        near_keys |= {some for some in sets if total - distinct[some] <= most}
+        wanted = [(some, y, x) for some, y, x in wanted if distinct[some] - distinct[x] <= most]
         if not wanted:
             continue
-        places = [(sets.index(some), some.index(y)) for some, y in wanted]
-        split = _left_out(counts, sets, places)
-        groups = split.groupBy("columns", "place", "known").agg(F.max("n").alias("most"))
-        kept = {(r["columns"], r["place"]): r["kept"] for r in groups.groupBy("columns", "place").agg(F.sum("most").alias("kept")).collect()}
-        for (i, place), (some, y) in zip(places, wanted, strict=True):
-            if total - kept.get((i, place), 0) <= most:
-                determinant = tuple(c for c in some if c != y)
-                rules.append((determinant, y, total - kept.get((i, place), 0)))
-                broken.append(_breaking(split, i, place, determinant, y))
+        sets = sorted({some for some, _, _ in wanted})
+        _values_of_sets(rows, sets).groupBy("columns", "values").agg(F.count("*").alias("n")).write.parquet(f"{folder}/{size}")
+        places = [(sets.index(some), some.index(y)) for some, y, _ in wanted]
+        split = _left_out(spark.read.parquet(f"{folder}/{size}"), sets, places)
+        groups = split.groupBy("columns", "place", "known").agg(F.count("*").alias("values"), (F.sum("n") - F.max("n")).alias("breaks"))
+        groups.where("values > 1").drop("values").write.parquet(f"{folder}/{size}-several")
+        several = spark.read.parquet(f"{folder}/{size}-several")
+        breaks = {(r["columns"], r["place"]): r["breaks"] for r in several.groupBy("columns", "place").agg(F.sum("breaks").alias("breaks")).collect()}
+        inexact = []
+        for place, (_, y, x) in zip(places, wanted, strict=True):
+            if (n := breaks.get(place, 0)) <= most:
+                rules.append((x, y, n))
+                inexact += [(*place, ",".join(x), y)] if n else []
+        if inexact:
+            broken.append(_breaking(split, several, inexact))
     found = spark.createDataFrame([(",".join(d), y, n) for d, y, n in rules], "determinant string, dependent string, breaks long")
     schema = "determinant string, dependent string, known array<string>, value string, n long"
     return found, reduce(DataFrame.unionByName, broken, spark.createDataFrame([], schema))
 
 
-def _breaking(split: DataFrame, columns: int, place: int, determinant: tuple[str, ...], dependent: str) -> DataFrame:
-    """The determinant's values that occur with several values of the dependent column."""
-    own = split.where((F.col("columns") == columns) & (F.col("place") == place))
-    several = own.groupBy("known").agg(F.count("*").alias("values")).where("values > 1").select("known")
+def _without(columns: tuple[str, ...], left_out: str) -> tuple[str, ...]:
+    return tuple(c for c in columns if c != left_out)
+
+
+def _breaking(split: DataFrame, several: DataFrame, rules: list[tuple[int, int, str, str]]) -> DataFrame:
+    """The determinants' values that occur with ``several`` values of the dependent column.
+
+    ``rules`` has each rule's set and place in ``split``, its determinant and its dependent column.
+    """
+    asked = split.sparkSession.createDataFrame(rules, "columns int, place int, determinant string, dependent string")
+    own = several.drop("breaks").join(F.broadcast(asked), ["columns", "place"])
     plain = lambda v: F.when(v != "", F.substr(v, F.lit(2)))
-    return own.join(several, "known").select(
-        F.lit(",".join(determinant)).alias("determinant"), F.lit(dependent).alias("dependent"),
-        F.transform("known", plain).alias("known"), plain(F.col("value")).alias("value"), "n",
+    return split.join(own, ["columns", "place", "known"]).select(
+        "determinant", "dependent", F.transform("known", plain).alias("known"), plain(F.col("value")).alias("value"), "n"
     )

@@ -1,10 +1,12 @@
 """Jobs over registrations agree with brute force on small tables."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.functions.dates import parse_date_form
 from larkspur.operators import column_rules as rules_module
@@ -58,6 +60,44 @@ def test_only_possible_rules_are_taken_apart(spark, scratch, monkeypatch):
     assert asked == [(("a", "c"), "c")]
 
 
+def test_the_table_is_computed_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        read.add(1)
+        return value
+
+    rows = [(i % 7, i % 5, i % 7 // 2) for i in range(70)]
+    df = spark.createDataFrame(rows, "a int, b int, c int").withColumn("a", F.udf(noted, "int")("a"))
+    found, broken = column_rules(df, f"{scratch}/rules")
+    assert ({tuple(r) for r in found.collect()}, broken.count()) == ({("a", "c", 0)}, 0)
+    assert read.value == len(rows)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_rules_and_what_breaks_them_agree_on_odd_rows(spark, scratch, seed):
+    """Made-up rows with NULL, empty text and repeats; some rows break what the others keep to."""
+    draw, names = random.Random(seed), ["a", "b", "c", "d", "e"]
+    rows = []
+    for i in range(150):
+        a, b = draw.choice([None, "", "x", "y"]), draw.randrange(4)
+        odd = draw.random() < 0.04
+        rows.append((a, b, "odd" if odd else f"{a}{b}", None if b < 3 or odd else "", i // 2 if seed else 1))
+    df = spark.createDataFrame(rows, "a string, b int, c string, d string, e int")
+    found, broken = column_rules(df, f"{scratch}/rules", 0.06)
+    rules = {tuple(r) for r in found.collect()}
+    assert rules == _expected_rules(rows, names, 0.06)
+    expected = Counter()
+    for determinant, dependent, _ in rules:
+        x, groups = [names.index(c) for c in determinant.split(",") if c], defaultdict(Counter)
+        for r in rows:
+            groups[tuple(None if r[i] is None else str(r[i]) for i in x)][r[names.index(dependent)]] += 1
+        for known, values in groups.items():
+            if len(values) > 1:
+                expected.update((determinant, dependent, known, None if v is None else str(v), n) for v, n in values.items())
+    assert Counter((r.determinant, r.dependent, tuple(r.known), r.value, r.n) for r in broken.collect()) == expected != {}
+
+
 def test_registered_rules_agree_with_all_sets_of_columns(spark, data_root):
     rows = registrations.registrations(spark, f"{data_root}/sf0.001").drop("registration_id")
     found = registrations.column_rules(spark, f"{data_root}/sf0.001")
