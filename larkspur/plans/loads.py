people_change_feed: merge months without a stored copy of their rows

Symptom: people_change_feed wrote each month's latest rows to a scratch table and read them back twice, once to learn which buckets of the person table they touch and once to merge them.
Evidence: over 56,000 person rows the query read 333,019 rows in all, 109,904 of them from that copy.
Fix: the latest rows go straight into the merge. Only a merge into a table that already has rows looks up the touched buckets, from the landed person ids alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 975 -> 835 s, shuffle 4.75 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.29 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4143 -> 3118 s, shuffle 28.67 -> 27.72 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 13.56 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 998 -> 866 s, shuffle 4.73 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.29 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -25,7 +25,7 @@ from larkspur.operators.records import dedupe_records
 from larkspur.plans.people import dictionary, people
 from larkspur.sources.drops import PERSON_FIELDS
 from larkspur.sources.files import work_area
-from larkspur.sources.versions import RUN, Load, add_loads, new_run, read_current, read_versions, remove_rows, replace_parts, seen_until, undo
+from larkspur.sources.versions import RUN, Load, add_loads, new_run, read_current, read_versions, remove_rows, replace_parts, seen_until, undo, versions
 
 MONTH = "load_month"
 # Rows that one task writes in scheduled runs; their few months often lie in one file each.
@@ -136,13 +136,11 @@ def merge_months(landed: DataFrame, months: Iterable[str], path: str, prepare: C
     months are written again, all in one step.  They also keep each month's changes.  Several
     months merge in one job, with the same result as one run for each in ascending order.
     """
-    spark = landed.sparkSession
-    latest = latest_records(landed.where(F.col(MONTH).isin(list(months))), [MONTH, "person_id"])
-    news = prepare(latest).withColumn(_BUCKET, F.pmod(F.xxhash64("person_id"), F.lit(BUCKETS)).cast("string"))
-    staged = work_area(spark, "merge")
-    news.write.parquet(staged)
-    news = spark.read.parquet(staged)
-    touched = [r[0] for r in news.select(_BUCKET).distinct().collect()]
+    spark, batch = landed.sparkSession, landed.where(F.col(MONTH).isin(list(months)))
+    bucket = F.pmod(F.xxhash64("person_id"), F.lit(BUCKETS)).cast("string").alias(_BUCKET)
+    news = prepare(latest_records(batch, [MONTH, "person_id"])).select("*", bucket)
+    # A new table has no stored rows to look up, so only a later merge reads which buckets its persons are in.
+    touched = [r[0] for r in batch.select(bucket).distinct().collect()] if versions(spark, path) else [str(i) for i in range(BUCKETS)]
     stored = StructType([*news.schema.fields, *CHANGE.fields])
     before = read_current(spark, path, _BUCKET, stored).where(F.col(_BUCKET).isin(touched) & F.col("is_current"))
     # The stored row comes first, without a month, and the months follow in order.

@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from larkspur.plans import loads, publishing
+from larkspur.plans import loads, people, publishing
 from larkspur.sources import versions
 from larkspur.sources.dictionary import load_dictionary
+from larkspur.sources.drops import PERSON_FIELDS
 
 SCHEMA = "person_id long, bio string, received_at timestamp, drop_month string"
 
@@ -140,3 +142,27 @@ def test_all_months_are_prepared_in_one_job(spark, data_root, scratch, monkeypat
     monkeypatch.setattr(loads, "enrich", lambda rows, codes, of=loads.enrich: calls.append(1) or of(rows, codes))
     assert loads.catch_up_months(spark, f"{data_root}/sf0.001", f"{scratch}/lake").count() > 1
     assert len(calls) == 1
+
+
+def test_months_merged_together_or_one_by_one_give_the_same_changes(spark, data_root, scratch):
+    """The made-up changes to landed rows leave some texts out and bring some rows twice."""
+    codes = people.dictionary(spark, f"{data_root}/sf0.001")
+    rows = people.people(spark, f"{data_root}/sf0.001").withColumn("bio", F.expr("if(line_no % 3 = 0, null, bio)"))
+    landed = loads.split_by_month(rows.unionByName(rows.where("line_no % 5 = 0")), f"{scratch}/landed")
+    months, prepare = loads.delivery_months(landed), lambda found: loads.enrich(found, codes)
+    columns = prepare(landed).schema
+    changes = lambda path: Counter(map(repr, loads.person_changes(spark, path, columns).collect()))
+    loads.merge_months(landed, months, f"{scratch}/together", prepare)
+    for some in (months[:-2], months[-2:-1], months[-1:], months[-1:]):
+        loads.merge_months(landed, some, f"{scratch}/alone", prepare)
+    stored = StructType([*columns.fields, *loads.CHANGE.fields])
+    current = lambda path: Counter(map(repr, versions.read_current(spark, path, "bucket", stored).where("is_current").select(*PERSON_FIELDS, "source_file", "line_no").collect()))
+    assert current(f"{scratch}/together") == current(f"{scratch}/alone") != {}
+    assert changes(f"{scratch}/together") == changes(f"{scratch}/alone") != {}
+
+
+def test_a_new_person_table_is_written_without_a_copy_of_its_rows(spark, data_root, scratch, monkeypatch):
+    landed = loads.split_by_month(people.people(spark, f"{data_root}/sf0.001"), f"{scratch}/landed")
+    _stop_at(monkeypatch, loads, "work_area", 1)
+    loads.merge_months(landed, loads.delivery_months(landed), f"{scratch}/table", lambda rows: rows)
+    assert loads.person_changes(spark, f"{scratch}/table", landed.schema).count() > 0
