people_change_feed: let each merge task write few buckets

Symptom: merging months into the person table took most of people_change_feed's time, though it writes only 54,933 rows.
Evidence: the 8 tasks of the merge took 20 s together, 8 s of it CPU, and the scan of the table after it 11 s in 128 tasks. Each task held persons of all 64 buckets, so it wrote a file for every one of them, and the number of files grew with tasks times buckets.
Fix: rows go to tasks by bucket and person instead of by person alone, in the same one shuffle. A task takes a stretch of neighbouring buckets; the stored layout is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 975 -> 835 s, shuffle 4.75 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.29 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4143 -> 3118 s, shuffle 28.67 -> 27.72 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 13.56 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 998 -> 866 s, shuffle 4.73 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.29 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -33,6 +33,7 @@ ROWS_PER_TASK = 25_000
 # Parts of the current person table; a merge writes those again that hold one of its persons.
 BUCKETS = 64
 _BUCKET = "bucket"
+_TASK = "_task"
 CHANGE = StructType(
     [
         StructField("is_current", BooleanType()),
@@ -145,7 +146,11 @@ def merge_months(landed: DataFrame, months: Iterable[str], path: str, prepare: C
     before = read_current(spark, path, _BUCKET, stored).where(F.col(_BUCKET).isin(touched) & F.col("is_current"))
     # The stored row comes first, without a month, and the months follow in order.
     rows = before.withColumn(MONTH, F.lit(None).cast("string")).drop(*CHANGE.names).unionByName(news)
-    in_order = Window.partitionBy("person_id").orderBy(F.col(MONTH).asc_nulls_first())
+    # Each task takes a stretch of the buckets, so it writes few files; a person's rows stay together.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    within = F.pmod(F.xxhash64(F.lit(1), "person_id"), F.lit(1 << 20)) / (1 << 20)
+    rows = rows.withColumn(_TASK, F.floor((F.col(_BUCKET).cast("int") + within) * tasks / BUCKETS).cast("int")).repartitionById(tasks, F.col(_TASK))
+    in_order = Window.partitionBy(_TASK, "person_id").orderBy(F.col(MONTH).asc_nulls_first())
     age = F.struct(*LATEST_ORDER)
     seen = F.max(age).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     winners = rows.withColumn("_seen", seen).where(F.col("_seen").isNull() | (age > F.col("_seen"))).drop("_seen")

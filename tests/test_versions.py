@@ -166,3 +166,14 @@ def test_a_new_person_table_is_written_without_a_copy_of_its_rows(spark, data_ro
     _stop_at(monkeypatch, loads, "work_area", 1)
     loads.merge_months(landed, loads.delivery_months(landed), f"{scratch}/table", lambda rows: rows)
     assert loads.person_changes(spark, f"{scratch}/table", landed.schema).count() > 0
+
+
+def test_a_merge_writes_each_bucket_in_few_files(spark, data_root, scratch):
+    landed = loads.split_by_month(people.people(spark, f"{data_root}/sf0.001"), f"{scratch}/landed")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        loads.merge_months(landed, loads.delivery_months(landed), f"{scratch}/table", lambda rows: rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(loads.person_changes(spark, f"{scratch}/table", landed.schema).inputFiles()) <= tasks + loads.BUCKETS
